@@ -17,7 +17,10 @@ from marketbook.schemas import AMOUNT
 # Suffix the news provider expects after a B3 symbol.
 EXCHANGE_SUFFIX = ".SA"
 
-_EPOCH = F.lit(_dt.datetime(1970, 1, 1)).cast(T.TimestampNTZType())
+
+def epoch_start() -> Column:
+    """1970-01-01 00:00:00 as a zoneless timestamp."""
+    return as_timestamp("1970-01-01 00:00:00")
 
 
 def _col(c: Column | str) -> Column:
@@ -31,7 +34,7 @@ def exchange_symbol(ticker: Column | str, suffix: str = EXCHANGE_SUFFIX) -> Colu
 
 def epoch_to_timestamp(seconds: Column | str) -> Column:
     """Epoch seconds as a zoneless UTC wall time, independent of the session zone."""
-    return F.timestamp_add("SECOND", _col(seconds), _EPOCH)
+    return F.timestamp_add("SECOND", _col(seconds), epoch_start())
 
 
 def parse_iso_timestamp(text: Column | str) -> Column:
@@ -54,9 +57,13 @@ def truncate_to_day(ts: Column | str) -> Column:
 
 
 def as_timestamp(value: str | _dt.datetime) -> Column:
-    """A zoneless timestamp literal from ISO text or a ``datetime``."""
+    """A zoneless timestamp literal from ISO text or a naive ``datetime``.
+
+    The literal is built from text, so no time zone (the driver's or the
+    session's) can shift the wall time.
+    """
     if isinstance(value, _dt.datetime):
-        return F.lit(value).cast(T.TimestampNTZType())
+        value = value.isoformat(sep=" ")
     return F.lit(value).cast(T.TimestampNTZType())
 
 

@@ -7,22 +7,19 @@ reduced before any shuffle.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketbook.functions.columns import truncate_to_day, window_cutoff
+from marketbook.functions.columns import epoch_start, truncate_to_day, window_cutoff
 from marketbook.operators.dimension import ticker_universe
 from marketbook.operators.incremental import REFRESH_DAYS, published_at
 from marketbook.operators.ledger import last_quote_day
 
 LEDGER_COLUMNS = ["transac_date", "ticker", "quantity", "price"]
 
-_EPOCH = F.lit(_dt.datetime(1970, 1, 1)).cast(T.TimestampNTZType())
-
 
 def null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, nulls)`` for each column, from a single scan."""
@@ -151,7 +148,7 @@ def latest_news_per_ticker(news: DataFrame) -> DataFrame:
         .agg(
             F.min(
                 F.struct(
-                    (-F.timestamp_diff("MICROSECOND", _EPOCH, ts)).alias("k"),
+                    (-F.timestamp_diff("MICROSECOND", epoch_start(), ts)).alias("k"),
                     "id",
                     "title",
                     "pubDate",

@@ -18,7 +18,9 @@ from marketbook.operators import approx, changes, dimension, incremental, ledger
 from marketbook.operators.staging import info_rows, news_stage, quote_stage
 from marketbook.plans import jobs
 from marketbook.session import read_table, run_dir
+from marketbook.schemas import CATALOG_PAGES, LANDED, NEWS, QUOTES, TRANSAC
 from marketbook.sources import payloads
+from marketbook import streaming
 
 # The time of the run whose responses the landed tables hold; loads and
 # window reports default to it.  Pass another ``as_of`` for another run.
@@ -334,3 +336,82 @@ def export_snapshot(spark: SparkSession, root: str) -> DataFrame:
     tables = {name: _t(spark, root, name) for name in STORED_TABLES}
     return jobs.backup(tables, f"{run_dir(spark, 'backup')}/backup")
 
+
+# ------------------------------------------------------------------- streaming
+# The table folder doubles as a landing folder: each stream picks its feed's
+# files by name and processes everything that has arrived.
+
+
+def _landing(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    return streaming.landing_stream(spark, root, schema, name_glob=f"{name}.parquet")
+
+
+def stream_decode_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Stream-decode landed quote responses into a bar folder; returns the folder."""
+    work = run_dir(spark, "stream_decode_quotes")
+    streaming.stream_decode_quotes(
+        _landing(spark, root, "quote_payloads", LANDED), f"{work}/bars", f"{work}/checkpoint"
+    )
+    return spark.read.parquet(f"{work}/bars")
+
+
+def stream_decode_news(spark: SparkSession, root: str) -> DataFrame:
+    """Stream-decode landed news responses into an article folder; returns the folder."""
+    work = run_dir(spark, "stream_decode_news")
+    streaming.stream_decode_news(
+        _landing(spark, root, "news_payloads", LANDED), f"{work}/articles", f"{work}/checkpoint"
+    )
+    return spark.read.parquet(f"{work}/articles")
+
+
+def streaming_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Per-ticker holdings maintained from a stream of ledger rows."""
+    work = run_dir(spark, "streaming_holdings")
+    streaming.streaming_holdings(
+        _landing(spark, root, "transac", TRANSAC), f"{work}/holdings", f"{work}/checkpoint"
+    )
+    return spark.read.parquet(f"{work}/holdings")
+
+
+def stream_news_after_mark(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed news into a copy of stock_news past an advancing mark.
+
+    Returns the rows appended, with the micro-batch that appended them.
+    """
+    work = run_dir(spark, "stream_news_after_mark")
+    target = f"{work}/stock_news"
+    _t(spark, root, "stock_news").write.parquet(target)
+    streaming.stream_news_after_mark(
+        _landing(spark, root, "news_payloads", LANDED),
+        _t(spark, root, "assets_raw"),
+        target,
+        f"{work}/appended",
+        f"{work}/checkpoint",
+    )
+    return streaming_appended(spark, f"{work}/appended")
+
+
+def streaming_appended(spark: SparkSession, log: str) -> DataFrame:
+    from marketbook.sinks import read_or_empty
+    from pyspark.sql import types as T
+
+    schema = T.StructType(NEWS.fields + [T.StructField("batch", T.LongType())])
+    return read_or_empty(spark, log, schema)
+
+
+def stream_quote_refresh(
+    spark: SparkSession, root: str, as_of=RUN_AS_OF, days: int = REFRESH_DAYS
+) -> DataFrame:
+    """Refresh a copy of the quote history micro-batch by micro-batch; returns the result."""
+    work = run_dir(spark, "stream_quote_refresh")
+    target = f"{work}/stock_quotes_history"
+    _t(spark, root, "stock_quotes_history").write.parquet(target)
+    streaming.stream_quote_refresh(
+        _landing(spark, root, "quote_payloads", LANDED),
+        _t(spark, root, "assets_raw"),
+        target,
+        f"{work}/checkpoint",
+        as_of,
+        days,
+    )
+    return spark.read.schema(QUOTES).parquet(target)
