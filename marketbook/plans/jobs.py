@@ -25,6 +25,7 @@ from marketbook.schemas import ASSETS, NEWS, QUOTES, STOCK_INFO
 from marketbook.session import materialize, run_dir
 from marketbook.sinks import (
     append_by_name,
+    empty_frame,
     export_snapshot,
     replace_from_self,
     replace_snapshot,
@@ -42,7 +43,7 @@ class LoadResult:
     """What a load wrote: the published table and its side reports."""
 
     table: DataFrame
-    rows_written: int
+    rows_written: int | None
     failed: DataFrame | None = None
     audit: DataFrame | None = None
 
@@ -62,9 +63,8 @@ def load_assets(pages: DataFrame, target: str) -> LoadResult:
     decoded = materialize(decode_asset_catalog(pages).drop("page"), f"{work}/decoded")
     if decoded.isEmpty():
         raise EmptyBatchError("no catalogue page parsed; assets snapshot left unchanged")
-    snapshot = align_to_schema(row_index(decoded, "index"), ASSETS)
-    n = replace_snapshot(snapshot, target)
-    return LoadResult(spark.read.parquet(target), n)
+    replace_snapshot(align_to_schema(row_index(decoded, "index"), ASSETS), target)
+    return LoadResult(spark.read.parquet(target), None)
 
 
 def load_stock_info(assets: DataFrame, landed: DataFrame, target: str) -> LoadResult:
@@ -78,10 +78,9 @@ def load_stock_info(assets: DataFrame, landed: DataFrame, target: str) -> LoadRe
     decoded = materialize(info_rows(assets, landed), f"{work}/decoded")
     if decoded.isEmpty():
         raise EmptyBatchError("no info response decoded; stock_info left unchanged")
-    snapshot = align_to_schema(row_index(decoded, "index"), STOCK_INFO)
-    n = replace_snapshot(snapshot, target)
+    replace_snapshot(align_to_schema(row_index(decoded, "index"), STOCK_INFO), target)
     failed = _missing_keys(ticker_universe(assets), decoded)
-    return LoadResult(spark.read.parquet(target), n, failed=failed)
+    return LoadResult(spark.read.parquet(target), None, failed=failed)
 
 
 def load_quotes(
@@ -108,8 +107,8 @@ def load_quotes(
         raise EmptyBatchError("quote stage is empty; stock_quotes_history left unchanged")
     failed = _missing_keys(ticker_universe(assets), stage)
     result = align_to_schema(refresh_trailing_window(current, stage, as_of, days), QUOTES)
-    n = replace_from_self(result, target, "load_quotes")
-    return LoadResult(current.sparkSession.read.parquet(target), n, failed=failed)
+    replace_from_self(result, target, "load_quotes")
+    return LoadResult(current.sparkSession.read.parquet(target), None, failed=failed)
 
 
 def load_news(
@@ -137,7 +136,7 @@ def load_news(
     n = new_rows.count()
     if n > 0:
         append_by_name(new_rows, target, NEWS)
-        truncate_load(spark.createDataFrame([], NEWS), stage_path, NEWS)
+        truncate_load(empty_frame(spark, NEWS), stage_path, NEWS)
     return LoadResult(new_rows, n, audit=audit)
 
 

@@ -16,13 +16,12 @@ from marketbook.functions.frames import align_to_schema
 from marketbook.session import run_dir
 
 
-def replace_snapshot(df: DataFrame, target: str) -> int:
-    """Replace the table at ``target`` (rows and schema) with ``df``; return its row count."""
+def replace_snapshot(df: DataFrame, target: str) -> None:
+    """Replace the table at ``target`` (rows and schema) with ``df``."""
     df.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.parquet(target).count()
 
 
-def replace_from_self(df: DataFrame, target: str, label: str = "swap") -> int:
+def replace_from_self(df: DataFrame, target: str, label: str = "swap") -> None:
     """Replace ``target`` with ``df`` when ``df`` may read ``target`` itself.
 
     ``df`` is written to a fresh run folder first; only that copy is read while
@@ -31,12 +30,17 @@ def replace_from_self(df: DataFrame, target: str, label: str = "swap") -> int:
     spark = df.sparkSession
     staged = f"{run_dir(spark, label)}/data"
     df.write.parquet(staged)
-    return replace_snapshot(spark.read.parquet(staged), target)
+    replace_snapshot(spark.read.parquet(staged), target)
 
 
-def truncate_load(df: DataFrame, target: str, schema: T.StructType) -> int:
+def truncate_load(df: DataFrame, target: str, schema: T.StructType) -> None:
     """Empty a stage but keep its schema, then load ``df`` by column name."""
-    return replace_snapshot(align_to_schema(df, schema), target)
+    replace_snapshot(align_to_schema(df, schema), target)
+
+
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """A frame with no rows and ``schema``, built without a driver-side collection."""
+    return align_to_schema(spark.range(0), schema)
 
 
 def append_by_name(df: DataFrame, target: str, schema: T.StructType) -> None:
@@ -51,7 +55,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(hpath):
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    return empty_frame(spark, schema)
 
 
 def export_snapshot(tables: dict[str, DataFrame], dest: str) -> DataFrame:
