@@ -19,7 +19,13 @@ from marketbook.operators.incremental import (
     append_after_mark,
     published_at,
 )
-from marketbook.sources.payloads import decoded_row_counts
+from marketbook.sources.payloads import (
+    DECODE_ASSET_CATALOG_SQL,
+    decoded_row_counts,
+    info_rows_sql,
+    news_rows_sql,
+    quote_bars_sql,
+)
 
 
 def set_changes(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
@@ -201,15 +207,114 @@ def load_audit(stage: DataFrame, news: DataFrame) -> DataFrame:
     )
 
 
-ASSET_CATALOG_CHANGES_SQL = """
-WITH n AS (
-  SELECT DISTINCT e.stock AS stock
-  FROM (SELECT unnest(from_json(TRY_CAST(payload AS JSON) -> '$.stocks',
-                                '[{"stock":"VARCHAR"}]')) AS e
-        FROM catalog_payloads)
-  WHERE e.stock IS NOT NULL),
+# ------------------------------------------------------------------ oracle SQL
+# DuckDB statements of the same reports for the landed run of 2024-07-05 18:00
+# with the 7-day window (cutoff 2024-06-28 18:00).
+
+_AS_OF = "TIMESTAMP '2024-07-05 18:00:00'"
+_CUTOFF = "TIMESTAMP '2024-06-28 18:00:00'"
+_UNIVERSE = "(SELECT DISTINCT stock FROM assets_raw WHERE type = 'stock')"
+_PUB = "TRY_CAST(regexp_replace(trim({c}), '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', '') AS TIMESTAMP)"
+
+QUOTE_STAGE_SQL = (
+    "SELECT *, " + _AS_OF + " AS loaded_at FROM ("
+    + quote_bars_sql(f"(SELECT * FROM quote_payloads WHERE ticker IN {_UNIVERSE})")
+    + ")"
+)
+NEWS_STAGE_SQL = news_rows_sql(
+    f"(SELECT * FROM news_payloads WHERE ticker IN (SELECT stock || '.SA' FROM {_UNIVERSE}))"
+)
+
+QUOTE_REFRESH_CHANGES_SQL = f"""
+WITH stage AS ({QUOTE_STAGE_SQL}),
+r AS (SELECT ticker, CAST(date AS DATE) AS d, count(*) AS n FROM stock_quotes_history
+      WHERE date >= {_CUTOFF} GROUP BY 1, 2),
+a AS (SELECT ticker, CAST(date AS DATE) AS d, count(*) AS n FROM stage
+      WHERE date >= {_CUTOFF} GROUP BY 1, 2),
+j AS (SELECT coalesce(r.ticker, a.ticker) AS ticker, r.n AS rn, a.n AS an
+      FROM r FULL JOIN a ON r.ticker = a.ticker AND r.d = a.d)
+SELECT ticker, CAST(coalesce(sum(rn), 0) AS BIGINT) AS removed,
+       CAST(coalesce(sum(an), 0) AS BIGINT) AS added,
+       count(*) FILTER (WHERE rn IS NOT NULL AND an IS NULL) AS lost_days
+FROM j GROUP BY ticker HAVING coalesce(sum(rn), 0) > 0 OR coalesce(sum(an), 0) > 0
+"""
+
+UNPROMOTED_QUOTES_SQL = f"""
+WITH stage AS ({QUOTE_STAGE_SQL}),
+old AS (SELECT ticker, date, CAST(date AS DATE) AS d, close FROM stage WHERE date < {_CUTOFF}),
+st AS (SELECT ticker, CAST(date AS DATE) AS d, max(close) AS mx FROM stock_quotes_history
+       WHERE date IS NOT NULL GROUP BY 1, 2)
+SELECT o.ticker, o.date, CASE WHEN st.ticker IS NULL THEN 'backfill' ELSE 'revision' END AS kind,
+       o.close AS new_close, st.mx AS stored_close
+FROM old o LEFT JOIN st ON o.ticker = st.ticker AND o.d = st.d
+WHERE NOT EXISTS (SELECT 1 FROM stock_quotes_history q
+                  WHERE q.ticker = o.ticker AND CAST(q.date AS DATE) = o.d AND q.close = o.close)
+"""
+
+LATE_NEWS_LOST_SQL = f"""
+WITH stage AS ({NEWS_STAGE_SQL}),
+m AS (SELECT max({_PUB.format(c="pubDate")}) AS mark FROM stock_news)
+SELECT s.id, s.ticker, s.pubDate, s.title FROM stage s, m
+WHERE ({_PUB.format(c="s.pubDate")} IS NULL OR {_PUB.format(c="s.pubDate")} <= m.mark)
+  AND NOT EXISTS (SELECT 1 FROM stock_news n WHERE n.id = s.id AND n.ticker = s.ticker)
+"""
+
+LOAD_AUDIT_SQL = f"""
+WITH stage AS ({NEWS_STAGE_SQL}),
+m AS (SELECT max({_PUB.format(c="pubDate")}) AS mark FROM stock_news),
+new AS (SELECT s.* FROM stage s, m
+        WHERE {_PUB.format(c="s.pubDate")} IS NOT NULL
+          AND (m.mark IS NULL OR {_PUB.format(c="s.pubDate")} > m.mark))
+SELECT (SELECT count(*) FROM stage) AS stage_rows,
+       (SELECT max({_PUB.format(c="pubDate")}) FROM stage) AS stage_max_pubdate,
+       (SELECT mark FROM m) AS mark_before,
+       (SELECT count(*) FROM new) AS new_rows,
+       (SELECT max(t) FROM (SELECT {_PUB.format(c="pubDate")} AS t FROM stock_news
+                            UNION ALL SELECT {_PUB.format(c="pubDate")} FROM new)) AS mark_after
+"""
+
+
+def _failed_sql(endpoint: str, table: str, rows_sql: str, suffix: str) -> str:
+    return f"""
+SELECT '{endpoint}' AS endpoint, u.ticker,
+       CASE WHEN l.ticker IS NULL THEN 'missing' WHEN l.failed THEN 'error' ELSE 'unusable' END AS reason
+FROM (SELECT stock || '{suffix}' AS ticker FROM {_UNIVERSE}) u
+LEFT JOIN (SELECT DISTINCT ticker FROM ({rows_sql})) d ON u.ticker = d.ticker
+LEFT JOIN (SELECT ticker, arg_max(error IS NOT NULL, requested_at) AS failed
+           FROM {table} GROUP BY ticker) l ON u.ticker = l.ticker
+WHERE d.ticker IS NULL
+"""
+
+
+FAILED_FETCHES_SQL = " UNION ALL ".join(
+    [
+        _failed_sql("quotes", "quote_payloads", quote_bars_sql("quote_payloads"), ""),
+        _failed_sql("info", "info_payloads", info_rows_sql("info_payloads"), ""),
+        _failed_sql("news", "news_payloads", news_rows_sql("news_payloads"), ".SA"),
+    ]
+)
+
+INFO_SNAPSHOT_CHANGES_SQL = f"""
+WITH n AS (SELECT DISTINCT ticker FROM ({info_rows_sql(
+    f"(SELECT * FROM info_payloads WHERE ticker IN {_UNIVERSE})")})),
+o AS (SELECT DISTINCT ticker FROM stock_info WHERE ticker IS NOT NULL)
+SELECT ticker, 'added' AS change FROM n WHERE ticker NOT IN (SELECT ticker FROM o)
+UNION ALL
+SELECT ticker, 'dropped' FROM o WHERE ticker NOT IN (SELECT ticker FROM n)
+"""
+
+ASSET_CATALOG_CHANGES_SQL = f"""
+WITH n AS (SELECT DISTINCT stock FROM ({DECODE_ASSET_CATALOG_SQL}) WHERE stock IS NOT NULL),
 o AS (SELECT DISTINCT stock FROM assets_raw WHERE stock IS NOT NULL)
 SELECT stock, 'added' AS change FROM n WHERE stock NOT IN (SELECT stock FROM o)
 UNION ALL
 SELECT stock, 'dropped' FROM o WHERE stock NOT IN (SELECT stock FROM n)
 """
+
+LOAD_QUOTES_SQL = f"""
+SELECT date, open, high, low, close, volume, adjustedClose, ticker, loaded_at
+FROM stock_quotes_history WHERE date < {_CUTOFF} OR date IS NULL
+UNION ALL
+SELECT date, open, high, low, close, volume, adjustedClose, ticker, loaded_at
+FROM ({QUOTE_STAGE_SQL}) WHERE date >= {_CUTOFF}
+"""

@@ -78,8 +78,13 @@ def info_results() -> Column:
 
 
 def news_items() -> Column:
-    """The article array of a news response; null when it does not parse as one."""
-    return json_extract("payload", NEWS_PAYLOAD)
+    """The article array of a news response; null when it does not parse as one.
+
+    ``from_json`` would wrap a lone JSON object into a one-element array, so
+    the payload must also start with ``[``.
+    """
+    is_array = F.ltrim(F.col("payload")).startswith("[")
+    return F.when(is_array, json_extract("payload", NEWS_PAYLOAD))
 
 
 def decode_asset_catalog(pages: DataFrame) -> DataFrame:
@@ -147,3 +152,73 @@ def decoded_row_counts(landed: DataFrame, endpoint: str) -> DataFrame:
     return landed.select(
         "ticker", "requested_at", "error", F.greatest(rows, F.lit(0)).cast("long").alias("rows")
     )
+
+
+# ------------------------------------------------------------------ oracle SQL
+# DuckDB statements decoding the same landed tables with its own JSON reader.
+
+_QUOTE_JSON = (
+    '{"results":[{"historicalDataPrice":[{"date":"BIGINT","open":"DECIMAL(18,6)",'
+    '"high":"DECIMAL(18,6)","low":"DECIMAL(18,6)","close":"DECIMAL(18,6)",'
+    '"volume":"BIGINT","adjustedClose":"DECIMAL(18,6)"}]}]}'
+)
+_INFO_JSON = (
+    '{"results":[{"symbol":"VARCHAR","shortName":"VARCHAR","longName":"VARCHAR",'
+    '"currency":"VARCHAR","regularMarketPrice":"DOUBLE","regularMarketTime":"VARCHAR",'
+    '"marketCap":"BIGINT","logourl":"VARCHAR"}]}'
+)
+_NEWS_JSON = (
+    '[{"content":{"id":"VARCHAR","title":"VARCHAR","summary":"VARCHAR","pubDate":"VARCHAR",'
+    '"provider":{"displayName":"VARCHAR"},"clickThroughUrl":{"url":"VARCHAR"}}}]'
+)
+_CATALOG_JSON = (
+    '{"stocks":[{"stock":"VARCHAR","type":"VARCHAR","name":"VARCHAR","close":"DOUBLE",'
+    '"change":"DOUBLE","volume":"BIGINT","market_cap":"DOUBLE","logo":"VARCHAR",'
+    '"sector":"VARCHAR"}]}'
+)
+
+
+def quote_bars_sql(landed: str) -> str:
+    """DuckDB: decoded bars of a landed quote table or subquery."""
+    return f"""
+SELECT ticker, make_timestamp(b.date * 1000000) AS date, b.open, b.high, b.low, b.close,
+       b.volume, b.adjustedClose
+FROM (SELECT ticker, unnest(j.results[1].historicalDataPrice) AS b
+      FROM (SELECT ticker, json_transform(payload, '{_QUOTE_JSON}') AS j
+            FROM {landed} WHERE error IS NULL AND json_valid(payload)))
+"""
+
+
+def info_rows_sql(landed: str) -> str:
+    """DuckDB: decoded attribute rows of a landed info table or subquery."""
+    return f"""
+SELECT ticker, r.symbol, r.shortName, r.longName, r.currency, r.regularMarketPrice,
+       r.regularMarketTime, r.marketCap, r.logourl
+FROM (SELECT ticker, unnest(j.results) AS r
+      FROM (SELECT ticker, json_transform(payload, '{_INFO_JSON}') AS j
+            FROM {landed} WHERE error IS NULL AND json_valid(payload)))
+"""
+
+
+def news_rows_sql(landed: str) -> str:
+    """DuckDB: decoded article rows of a landed news table or subquery."""
+    return f"""
+SELECT a.content.id AS id, a.content.title AS title, a.content.summary AS summary,
+       a.content.provider.displayName AS provider_displayName, a.content.pubDate AS pubDate,
+       ticker, a.content.clickThroughUrl.url AS clickThroughUrl_url
+FROM (SELECT ticker, unnest(j) AS a
+      FROM (SELECT ticker, json_transform(payload, '{_NEWS_JSON}') AS j
+            FROM {landed}
+            WHERE error IS NULL AND json_valid(payload) AND ltrim(payload) LIKE '[%'))
+"""
+
+
+DECODE_QUOTE_HISTORY_SQL = quote_bars_sql("quote_payloads")
+DECODE_STOCK_INFO_SQL = info_rows_sql("info_payloads")
+DECODE_NEWS_SQL = news_rows_sql("news_payloads")
+DECODE_ASSET_CATALOG_SQL = f"""
+SELECT page, e.stock, e.type, e.name, e.close, e.change, e.volume, e.market_cap, e.logo, e.sector
+FROM (SELECT page, unnest(j.stocks) AS e
+      FROM (SELECT page, json_transform(payload, '{_CATALOG_JSON}') AS j
+            FROM catalog_payloads WHERE json_valid(payload)))
+"""

@@ -51,3 +51,32 @@ def test_matches_duckdb(spark, request, folder, name):
     names, expected = duck_rows(duck(root), CASES[name])
     assert df.columns == names
     assert_same_rows(rows_of(df), expected)
+
+
+from marketbook.operators import changes  # noqa: E402
+from marketbook.sources import payloads  # noqa: E402
+
+LANDED_CASES = {
+    "decode_quote_history": payloads.DECODE_QUOTE_HISTORY_SQL,
+    "decode_stock_info": payloads.DECODE_STOCK_INFO_SQL,
+    "decode_news": payloads.DECODE_NEWS_SQL,
+    "decode_asset_catalog": payloads.DECODE_ASSET_CATALOG_SQL,
+    "quote_refresh_changes": changes.QUOTE_REFRESH_CHANGES_SQL,
+    "unpromoted_quotes": changes.UNPROMOTED_QUOTES_SQL,
+    "late_news_lost": changes.LATE_NEWS_LOST_SQL,
+    "load_audit": changes.LOAD_AUDIT_SQL,
+    "failed_fetches": changes.FAILED_FETCHES_SQL,
+    "info_snapshot_changes": changes.INFO_SNAPSHOT_CHANGES_SQL,
+    "asset_catalog_changes": changes.ASSET_CATALOG_CHANGES_SQL,
+    "load_quotes": changes.LOAD_QUOTES_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(LANDED_CASES))
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_landed_matches_duckdb(spark, request, folder, name):
+    root = request.getfixturevalue(folder)
+    df = getattr(warehouse, name)(spark, root)
+    names, expected = duck_rows(duck(root), LANDED_CASES[name])
+    assert df.columns == names
+    assert_same_rows(rows_of(df), expected)
