@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbook.functions.columns import exchange_symbol
@@ -42,8 +42,12 @@ def stocks_owned(info: DataFrame, transac: DataFrame) -> DataFrame:
         .distinct()
     )
     joined = info.join(traded, info["ticker"] == traded["_traded"], "left")
-    owned = F.when(F.col("_traded").isNotNull(), 1).otherwise(0).cast("int")
-    return joined.select(*[info[c] for c in info.columns], owned.alias("owned"))
+    return joined.select(*[info[c] for c in info.columns], owned_flag("_traded").alias("owned"))
+
+
+def owned_flag(matched_key: str) -> Column:
+    """1 when the left join found a match (the key is not null), otherwise 0."""
+    return F.when(F.col(matched_key).isNotNull(), 1).otherwise(0).cast("int")
 
 
 def traded_without_info(transac: DataFrame, info: DataFrame) -> DataFrame:

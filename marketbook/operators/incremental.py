@@ -34,6 +34,16 @@ def keep_before_cutoff(df: DataFrame, cutoff: Column, column: str = "date") -> D
     return df.where((F.col(column) < cutoff) | F.col(column).isNull())
 
 
+def delete_trailing_window(
+    target: DataFrame, as_of: str | _dt.datetime, days: int = REFRESH_DAYS
+) -> DataFrame:
+    """The target after deleting every row dated at or after ``as_of - days``.
+
+    All tickers lose their window, including those whose fetch failed.
+    """
+    return keep_before_cutoff(target, window_cutoff(as_of, days))
+
+
 def refresh_trailing_window(
     target: DataFrame,
     stage: DataFrame,
@@ -46,9 +56,8 @@ def refresh_trailing_window(
     plus stage rows dated at or after it.  Repeats stay.  Applying it twice with
     the same stage gives the same table.
     """
-    cutoff = window_cutoff(as_of, days)
-    kept = keep_before_cutoff(target, cutoff)
-    fresh = filter_trailing_window(stage, cutoff).select(*target.columns)
+    kept = delete_trailing_window(target, as_of, days)
+    fresh = filter_trailing_window(stage, window_cutoff(as_of, days)).select(*target.columns)
     return kept.unionByName(fresh)
 
 

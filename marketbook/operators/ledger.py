@@ -151,12 +151,15 @@ def balance_segments(transac: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def filter_open_positions(df: DataFrame) -> DataFrame:
+    """Keep balances with net shares above zero; flat and short ones are hidden."""
+    return df.where(F.col("total_quantity") > 0)
+
+
 def held_segments(transac: DataFrame, quotes: DataFrame) -> DataFrame:
     """Balance segments with net shares above zero, with ``pm``."""
-    return (
-        balance_segments(transac, quotes)
-        .where(F.col("total_quantity") > 0)
-        .withColumn("pm", average_price("total_position", "total_quantity"))
+    return filter_open_positions(balance_segments(transac, quotes)).withColumn(
+        "pm", average_price("total_position", "total_quantity")
     )
 
 
@@ -181,8 +184,7 @@ def daily_positions(transac: DataFrame, quotes: DataFrame) -> DataFrame:
     filter is applied after accumulating, so a closed position does not keep its
     old balance.  Trades after the last quote day never show.
     """
-    segments = balance_segments(transac, quotes).where(F.col("total_quantity") > 0)
-    return expand_segments(segments)
+    return expand_segments(filter_open_positions(balance_segments(transac, quotes)))
 
 
 def month_start_positions(transac: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -243,9 +245,7 @@ def position_runs(segments: DataFrame) -> DataFrame:
 
 def position_segments(transac: DataFrame, quotes: DataFrame) -> DataFrame:
     """Compact position history: maximal runs of days with an unchanged position."""
-    return position_runs(
-        balance_segments(transac, quotes).where(F.col("total_quantity") > 0)
-    )
+    return position_runs(filter_open_positions(balance_segments(transac, quotes)))
 
 
 def latest_quotes(quotes: DataFrame, until: Column) -> DataFrame:

@@ -22,14 +22,23 @@ POSITION_COLUMNS = ["dt", "ticker", "total_position", "total_quantity", "pm"]
 VALUED = ["open", "close", "high"]
 
 
-def _value_columns() -> list[Column]:
+def position_values(prices: list[str] = VALUED) -> list[Column]:
+    """``position_x = x * total_quantity`` for each price column ``x``."""
     qty = F.col("total_quantity")
-    cols = [(F.col(x) * qty).cast(AMOUNT).alias(f"position_{x}") for x in VALUED]
-    cols += [
+    return [(F.col(x) * qty).cast(AMOUNT).alias(f"position_{x}") for x in prices]
+
+
+def profit_loss(prices: list[str] = VALUED) -> list[Column]:
+    """``pl_x = total_position - x * total_quantity``: cost minus value, a gain is negative."""
+    qty = F.col("total_quantity")
+    return [
         (F.col("total_position") - (F.col(x) * qty).cast(AMOUNT)).cast(AMOUNT).alias(f"pl_{x}")
-        for x in VALUED
+        for x in prices
     ]
-    return cols
+
+
+def _value_columns() -> list[Column]:
+    return position_values() + profit_loss()
 
 
 def _quote_days(quotes: DataFrame) -> DataFrame:
@@ -51,26 +60,55 @@ def portfolio_returns(positions: DataFrame, quotes: DataFrame) -> DataFrame:
 def value_segments(segments: DataFrame, quotes: DataFrame) -> DataFrame:
     """Value held balance segments at every quote falling inside them.
 
-    An as-of lookup done with one window per ticker: segment starts and quote
-    days are sorted together and each quote takes the last segment that began
-    on or before it, kept only if the segment still covers that day.  This
-    never expands positions onto unquoted days, and each ticker's window holds
-    at most one row per calendar day plus its quotes, however skewed the ledger.
+    An as-of lookup done with a window instead of expanding positions onto
+    every calendar day:
+
+    1. identical quote values of a ticker and day are collapsed into one row
+       with a copy count (a map-side-combined aggregate), so repeated rows
+       cannot pile up in one task;
+    2. each segment is replicated into every calendar month it overlaps, its
+       start clipped to the month, and quote days are bucketed by month;
+    3. within each (ticker, month) window, sorted by day, a quote takes the
+       last segment that started on or before it, kept if that segment still
+       covers the day;
+    4. matched rows are expanded back to one row per stored quote.
+
+    Window partitions are bounded by one ticker-month of segments and distinct
+    quotes, however skewed the ledger or the quote history is.
     """
     seg_struct = F.struct("start_dt", "end_dt", "total_position", "total_quantity")
-    starts = segments.select(
-        "ticker",
-        F.col("start_dt").alias("dt"),
-        F.lit(0).alias("_kind"),
-        seg_struct.alias("_seg"),
-        *[F.lit(None).cast(T.DecimalType(18, 6)).alias(x) for x in VALUED],
+    seg_type = segments.select(seg_struct.alias("s")).schema["s"].dataType
+    months = F.sequence(
+        F.trunc("start_dt", "month"), F.trunc("end_dt", "month"), F.expr("INTERVAL 1 MONTH")
     )
-    null_seg = F.lit(None).cast(segments.select(seg_struct.alias("s")).schema["s"].dataType)
-    bars = _quote_days(quotes).select(
-        "ticker", "dt", F.lit(1).alias("_kind"), null_seg.alias("_seg"), *VALUED
+    starts = (
+        segments.select("ticker", "start_dt", seg_struct.alias("_seg"), F.explode(months).alias("_bucket"))
+        .select(
+            "ticker",
+            "_bucket",
+            F.greatest("start_dt", "_bucket").alias("dt"),
+            F.lit(0).alias("_kind"),
+            "_seg",
+            *[F.lit(None).cast(T.DecimalType(18, 6)).alias(x) for x in VALUED],
+            F.lit(None).cast(T.LongType()).alias("_copies"),
+        )
+    )
+    bars = (
+        _quote_days(quotes)
+        .groupBy("ticker", "dt", *VALUED)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .select(
+            "ticker",
+            F.trunc("dt", "month").alias("_bucket"),
+            "dt",
+            F.lit(1).alias("_kind"),
+            F.lit(None).cast(seg_type).alias("_seg"),
+            *VALUED,
+            "_copies",
+        )
     )
     w = (
-        Window.partitionBy("ticker")
+        Window.partitionBy("ticker", "_bucket")
         .orderBy("dt", "_kind")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -78,7 +116,10 @@ def value_segments(segments: DataFrame, quotes: DataFrame) -> DataFrame:
         "_seg", F.last("_seg", ignorenulls=True).over(w)
     )
     matched = tagged.where((F.col("_kind") == 1) & (F.col("_seg.end_dt") >= F.col("dt")))
-    return matched.select(
+    expanded = matched.withColumn(
+        "_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies").cast(T.IntegerType())))
+    )
+    return expanded.select(
         "dt",
         "ticker",
         F.col("_seg.total_position").alias("total_position"),
