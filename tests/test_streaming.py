@@ -35,3 +35,99 @@ def test_holdings_survive_restart(spark):
     got = {r.ticker: (r.total_quantity, r.total_position, r.trades)
            for r in spark.read.parquet(f"{work}/out").collect()}
     assert got == {"AAAA3": (15, Decimal(140), 3), "BBBB4": (5, None, 1)}
+
+
+import json  # noqa: E402
+
+from helpers import assert_same_rows, rows_of  # noqa: E402
+from marketbook.schemas import LANDED, NEWS, QUOTES  # noqa: E402
+from marketbook.sources import payloads  # noqa: E402
+
+T = dt.datetime
+
+
+def _land_responses(spark, folder, name, rows):
+    spark.createDataFrame(
+        [(t, T(2024, 1, 15, 12), p, e) for t, p, e in rows], LANDED
+    ).coalesce(1).write.parquet(os.path.join(folder, name))
+
+
+def _landing_stream(spark, folder):
+    return spark.readStream.schema(LANDED).option("recursiveFileLookup", "true").parquet(folder)
+
+
+def _quote_doc(epochs):
+    # a response made up for the test, shaped like the quote endpoint's
+    bars = [{"date": e, "open": 1, "high": 2, "low": 1, "close": 1.5, "volume": 3,
+             "adjustedClose": 1.5} for e in epochs]
+    return json.dumps({"results": [{"historicalDataPrice": bars}]})
+
+
+def test_decode_quotes_restarts_without_repeats(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(work, "landing")
+    part1 = [("AAAA3", _quote_doc([1704373200, 1704459600]), None), ("BBBB4", "{trunc", None)]
+    part2 = [("BBBB4", _quote_doc([1704373200]), None), ("CCCC3", None, "HTTP 500")]
+    _land_responses(spark, landing, "part1", part1)
+    streaming.stream_decode_quotes(_landing_stream(spark, landing), f"{work}/bars", f"{work}/ckpt")
+    _land_responses(spark, landing, "part2", part2)
+    for _ in range(2):
+        streaming.stream_decode_quotes(_landing_stream(spark, landing), f"{work}/bars", f"{work}/ckpt")
+    batch = payloads.decode_quote_history(
+        spark.createDataFrame([(t, T(2024, 1, 15, 12), p, e) for t, p, e in part1 + part2], LANDED)
+    )
+    got = spark.read.parquet(f"{work}/bars")
+    assert got.count() == 3
+    assert_same_rows(rows_of(got.select(*batch.columns)), rows_of(batch))
+
+
+def _news_doc(items):
+    # articles made up for the test
+    return json.dumps([{"id": i, "content": {"id": i, "title": i, "pubDate": p}} for i, p in items])
+
+
+def test_news_mark_advances_between_batches(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(work, "landing")
+    target = os.path.join(work, "stock_news")
+    spark.createDataFrame(
+        [(0, "n1", "t", None, "w", "2024-01-10T12:00:00Z", "AAAA3.SA", None)], NEWS
+    ).write.parquet(target)
+    assets = spark.createDataFrame([("AAAA3", "stock")], "stock string, type string")
+
+    def run():
+        streaming.stream_news_after_mark(
+            _landing_stream(spark, landing), assets, target, f"{work}/log", f"{work}/ckpt"
+        )
+
+    _land_responses(spark, landing, "p1", [("AAAA3.SA", _news_doc([("n5", "2024-01-12T00:00:00Z")]), None)])
+    run()
+    _land_responses(spark, landing, "p2", [("AAAA3.SA", _news_doc(
+        [("n6", "2024-01-11T00:00:00Z"), ("n7", "2024-01-13T00:00:00Z")]), None)])
+    run()
+    run()
+    ids = sorted(r.id for r in spark.read.parquet(target).collect())
+    assert ids == ["n1", "n5", "n7"]
+
+
+def test_quote_refresh_keeps_tickers_outside_the_batch(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(work, "landing")
+    target = os.path.join(work, "quotes")
+    stored = [
+        (T(2024, 1, 3, 13), "AAAA3"), (T(2024, 1, 12, 13), "AAAA3"), (T(2024, 1, 12, 13), "BBBB4"),
+    ]
+    spark.createDataFrame(
+        [(d, None, None, None, Decimal(1), None, None, t, T(2024, 1, 12)) for d, t in stored], QUOTES
+    ).write.parquet(target)
+    assets = spark.createDataFrame([("AAAA3", "stock"), ("BBBB4", "stock")], "stock string, type string")
+    _land_responses(spark, landing, "p1", [("AAAA3", _quote_doc([1705064400]), None)])
+    streaming.stream_quote_refresh(
+        _landing_stream(spark, landing), assets, target, f"{work}/ckpt", T(2024, 1, 15, 13), 7
+    )
+    got = sorted((r.ticker, r.date) for r in spark.read.parquet(target).collect())
+    assert got == [
+        ("AAAA3", T(2024, 1, 3, 13)),
+        ("AAAA3", T(2024, 1, 12, 13)),
+        ("BBBB4", T(2024, 1, 12, 13)),
+    ]
