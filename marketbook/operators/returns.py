@@ -149,12 +149,12 @@ def portfolio_weights(returns: DataFrame) -> DataFrame:
 
     The per-day totals have one row per calendar day (a size bound that does
     not grow with tickers or trades), so they are broadcast back rather than
-    computing a window over each whole day.
+    computing a window over each whole day.  Both branches read the same
+    projection, so Spark computes the returns once and reuses its exchanges.
     """
-    totals = returns.groupBy("dt").agg(F.sum("position_close").alias("_day_total"))
-    joined = returns.select("dt", "ticker", "position_close").join(
-        F.broadcast(totals), "dt"
-    )
+    base = returns.select("dt", "ticker", "position_close")
+    totals = base.groupBy("dt").agg(F.sum("position_close").alias("_day_total"))
+    joined = base.join(F.broadcast(totals), "dt")
     weight = F.try_divide(
         F.col("position_close").cast("double"),
         F.when(F.col("_day_total") != 0, F.col("_day_total")).cast("double"),
