@@ -13,11 +13,13 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from marketbook.operators import approx, changes, dimension, incremental, ledger, quality, returns
 from marketbook.operators.staging import info_rows, news_stage, quote_stage
 from marketbook.plans import jobs
 from marketbook.session import read_table, run_dir
+from marketbook.sinks import read_or_empty
 from marketbook.schemas import CATALOG_PAGES, LANDED, NEWS, QUOTES, TRANSAC
 from marketbook.sources import payloads
 from marketbook import streaming
@@ -65,18 +67,22 @@ def stocks_owned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_trade_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Net cash and net shares per ticker and trade day."""
     return ledger.daily_trade_totals(_t(spark, root, "transac"))
 
 
 def cumulative_position(spark: SparkSession, root: str) -> DataFrame:
+    """Running net cost and net shares per ticker at each of its trade days."""
     return ledger.cumulative_position(_t(spark, root, "transac"))
 
 
 def traded_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ledger tickers, exact text."""
     return ledger.traded_tickers(_t(spark, root, "transac"))
 
 
 def calendar_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """First trade day and last quote day, over all tickers."""
     return ledger.calendar_bounds(_t(spark, root, "transac"), _t(spark, root, "stock_quotes_history"))
 
 
@@ -86,28 +92,34 @@ def date_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calendar_spine(spark: SparkSession, root: str) -> DataFrame:
+    """Every day of the position calendar, weekends included."""
     return ledger.calendar_spine(_t(spark, root, "transac"), _t(spark, root, "stock_quotes_history"))
 
 
 def month_start_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Cumulative balances per ticker on each month start of the calendar."""
     return ledger.month_start_positions(
         _t(spark, root, "transac"), _t(spark, root, "stock_quotes_history")
     )
 
 
 def position_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Maximal runs of days with an unchanged held position."""
     return ledger.position_segments(_t(spark, root, "transac"), _t(spark, root, "stock_quotes_history"))
 
 
 def current_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Holdings on the last calendar day valued at each ticker's latest close."""
     return ledger.current_holdings(_t(spark, root, "transac"), _t(spark, root, "stock_quotes_history"))
 
 
 def portfolio_daily_value(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-portfolio cost, closing value and profit/loss per quoted day."""
     return returns.portfolio_daily_value(portfolio_returns(spark, root))
 
 
 def portfolio_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Each holding's share of the day's closing market value."""
     return returns.portfolio_weights(portfolio_returns(spark, root))
 
 
@@ -125,50 +137,60 @@ def check_not_null(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_ledger_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """Null counts per ledger column."""
     return quality.check_ledger_nulls(_t(spark, root, "transac"))
 
 
 def duplicate_quotes(spark: SparkSession, root: str) -> DataFrame:
+    """Ticker-days stored more than once in the quote history."""
     return quality.duplicate_quotes(_t(spark, root, "stock_quotes_history"))
 
 
 def duplicate_news(spark: SparkSession, root: str) -> DataFrame:
+    """Article ids stored in more than one row."""
     return quality.duplicate_news(_t(spark, root, "stock_news"))
 
 
 def stale_tickers(
     spark: SparkSession, root: str, as_of=RUN_AS_OF, days: int = REFRESH_DAYS
 ) -> DataFrame:
+    """Universe tickers whose latest quote is older than the refresh window."""
     return quality.stale_tickers(
         _t(spark, root, "assets_raw"), _t(spark, root, "stock_quotes_history"), as_of, days
     )
 
 
 def quote_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per ticker: span, bar count and distinct days of stored quotes."""
     return quality.quote_coverage(_t(spark, root, "stock_quotes_history"))
 
 
 def trades_after_last_quote(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows after the last quote day, invisible to positions."""
     return quality.trades_after_last_quote(
         _t(spark, root, "transac"), _t(spark, root, "stock_quotes_history")
     )
 
 
 def traded_without_info(spark: SparkSession, root: str) -> DataFrame:
+    """Traded tickers with no stock_info row, with their trade counts."""
     return dimension.traded_without_info(_t(spark, root, "transac"), _t(spark, root, "stock_info"))
 
 
 def trades_outside_day_range(spark: SparkSession, root: str) -> DataFrame:
+    """Trades priced outside the day's quoted low-high range."""
     return quality.trades_outside_day_range(
         _t(spark, root, "transac"), _t(spark, root, "stock_quotes_history")
     )
 
 
 def news_volume_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows and distinct articles per ticker and publication day."""
     return quality.news_volume_daily(_t(spark, root, "stock_news"))
 
 
 def latest_news_per_ticker(spark: SparkSession, root: str) -> DataFrame:
+    """The most recently published stored article of each ticker."""
     return quality.latest_news_per_ticker(_t(spark, root, "stock_news"))
 
 
@@ -176,26 +198,32 @@ def latest_news_per_ticker(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ticker_universe(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols the quote, info and news loads request."""
     return dimension.ticker_universe(_t(spark, root, "assets_raw"))
 
 
 def decode_asset_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Landed catalogue pages as one row per listed asset."""
     return payloads.decode_asset_catalog(_t(spark, root, "catalog_payloads"))
 
 
 def decode_quote_history(spark: SparkSession, root: str) -> DataFrame:
+    """Landed quote responses as daily bars."""
     return payloads.decode_quote_history(_t(spark, root, "quote_payloads"))
 
 
 def decode_stock_info(spark: SparkSession, root: str) -> DataFrame:
+    """Landed info responses as attribute rows."""
     return payloads.decode_stock_info(_t(spark, root, "info_payloads"))
 
 
 def decode_news(spark: SparkSession, root: str) -> DataFrame:
+    """Landed news responses as flat article rows."""
     return payloads.decode_news(_t(spark, root, "news_payloads"))
 
 
 def failed_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Universe tickers that give no rows per endpoint, with the reason."""
     return changes.failed_fetches(
         _t(spark, root, "assets_raw"),
         {
@@ -218,20 +246,24 @@ def _news_stage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def high_water_mark(spark: SparkSession, root: str) -> DataFrame:
+    """Latest publication time stored in stock_news."""
     return incremental.high_water_mark(_t(spark, root, "stock_news"))
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stage size, rows to append and publication marks of the news load."""
     return changes.load_audit(_news_stage(spark, root), _t(spark, root, "stock_news"))
 
 
 def late_news_lost(spark: SparkSession, root: str) -> DataFrame:
+    """Fetched articles the news load drops for good."""
     return changes.late_news_lost(_news_stage(spark, root), _t(spark, root, "stock_news"))
 
 
 def unpromoted_quotes(
     spark: SparkSession, root: str, as_of=RUN_AS_OF, days: int = REFRESH_DAYS
 ) -> DataFrame:
+    """Fetched bars before the cutoff that the refresh will not promote."""
     return changes.unpromoted_quotes(
         _quote_stage(spark, root, as_of), _t(spark, root, "stock_quotes_history"), as_of, days
     )
@@ -240,12 +272,14 @@ def unpromoted_quotes(
 def quote_refresh_changes(
     spark: SparkSession, root: str, as_of=RUN_AS_OF, days: int = REFRESH_DAYS
 ) -> DataFrame:
+    """Rows the quote refresh removes and adds per ticker, and days it loses."""
     return changes.quote_refresh_changes(
         _quote_stage(spark, root, as_of), _t(spark, root, "stock_quotes_history"), as_of, days
     )
 
 
 def asset_catalog_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols the new catalogue adds to or drops from assets_raw."""
     return changes.asset_catalog_changes(
         payloads.decode_asset_catalog(_t(spark, root, "catalog_payloads")),
         _t(spark, root, "assets_raw"),
@@ -253,6 +287,7 @@ def asset_catalog_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def info_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers the info load would add to or drop from stock_info."""
     return changes.info_snapshot_changes(
         info_rows(_t(spark, root, "assets_raw"), _t(spark, root, "info_payloads")),
         _t(spark, root, "stock_info"),
@@ -263,14 +298,17 @@ def info_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_traded_tickers_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct tickers traded per month."""
     return approx.approx_traded_tickers_per_month(_t(spark, root, "transac"))
 
 
 def approx_trade_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentile trade price per ticker."""
     return approx.approx_trade_price_quantiles(_t(spark, root, "transac"))
 
 
 def approx_articles_per_provider(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct stored articles per news provider."""
     return approx.approx_articles_per_provider(_t(spark, root, "stock_news"))
 
 
@@ -388,13 +426,10 @@ def stream_news_after_mark(spark: SparkSession, root: str) -> DataFrame:
         f"{work}/appended",
         f"{work}/checkpoint",
     )
-    return streaming_appended(spark, f"{work}/appended")
+    return _appended_log(spark, f"{work}/appended")
 
 
-def streaming_appended(spark: SparkSession, log: str) -> DataFrame:
-    from marketbook.sinks import read_or_empty
-    from pyspark.sql import types as T
-
+def _appended_log(spark: SparkSession, log: str) -> DataFrame:
     schema = T.StructType(NEWS.fields + [T.StructField("batch", T.LongType())])
     return read_or_empty(spark, log, schema)
 

@@ -32,8 +32,8 @@ def keyed_fetch(
 
     Output columns are ``ticker, requested_at, payload, error``: ``payload`` is
     null and ``error`` holds the message when ``fetch`` raised.  Keys are never
-    collected to the driver; ``partitions`` caps the number of concurrent
-    requests.
+    collected to the driver; they are spread round-robin over ``partitions``
+    tasks, which caps the number of concurrent requests.
     """
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -53,7 +53,7 @@ def keyed_fetch(
     return (
         keys.select(F.col(key).alias(key))
         .where(F.col(key).isNotNull())
-        .repartition(partitions, key)
+        .repartition(partitions)
         .mapInPandas(call, schema=LANDED)
     )
 
