@@ -9,11 +9,10 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from marketbook.functions.columns import as_of_column
 from marketbook.operators.dimension import news_universe, ticker_universe
-from marketbook.schemas import NEWS, QUOTES
+from marketbook.schemas import QUOTES
 from marketbook.sources.payloads import (
     NEWS_COLUMNS,
     decode_news,
@@ -49,5 +48,3 @@ def info_rows(assets: DataFrame, landed: DataFrame) -> DataFrame:
     """Decoded attribute rows of the stock universe."""
     return decode_stock_info(for_universe(landed, ticker_universe(assets)))
 
-
-NEWS_STORED_COLUMNS = [f.name for f in NEWS.fields]

@@ -20,7 +20,7 @@ from marketbook.operators.staging import info_rows, news_stage, quote_stage
 from marketbook.plans import jobs
 from marketbook.session import read_table, run_dir
 from marketbook.sinks import read_or_empty
-from marketbook.schemas import CATALOG_PAGES, LANDED, NEWS, QUOTES, TRANSAC
+from marketbook.schemas import LANDED, NEWS, QUOTES, TRANSAC
 from marketbook.sources import payloads
 from marketbook import streaming
 
