@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketbook.functions.columns import average_price, truncate_to_day
-from marketbook.operators.ledger import held_segments
+from marketbook.operators.ledger import daily_positions
 from marketbook.schemas import AMOUNT
 
 POSITION_COLUMNS = ["dt", "ticker", "total_position", "total_quantity", "pm"]
@@ -58,7 +58,9 @@ def portfolio_returns(positions: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def value_segments(segments: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Value held balance segments at every quote falling inside them.
+    """Value held balance segments (or position runs) at every quote inside them.
+
+    For positions kept compactly as segments: the days are never expanded.
 
     An as-of lookup done with a window instead of expanding positions onto
     every calendar day:
@@ -130,8 +132,15 @@ def value_segments(segments: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def portfolio_returns_from_ledger(transac: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Daily positions valued at each day's open, close and high, straight from the ledger."""
-    return value_segments(held_segments(transac, quotes), quotes)
+    """Daily positions valued at each day's open, close and high, straight from the ledger.
+
+    Positions are expanded from balance segments and equi-joined to quotes on
+    ``(ticker, dt)``.  Both sides hash-partition on that pair, the position
+    side holds one row per key, and a key with many quote copies is split by
+    adaptive skew handling; measured faster than the as-of window of
+    :func:`value_segments`, which suits positions stored as compact runs.
+    """
+    return portfolio_returns(daily_positions(transac, quotes), quotes)
 
 
 def portfolio_daily_value(returns: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def test_portfolio_returns_hand_worked(transac, quotes):
     }
     for df in (
         returns.portfolio_returns_from_ledger(transac, quotes),
-        returns.portfolio_returns(ledger.daily_positions(transac, quotes), quotes),
+        returns.value_segments(ledger.held_segments(transac, quotes), quotes),
     ):
         got = {(r.dt, r.ticker): r for r in df.collect()}
         assert set(got) == set(expected)

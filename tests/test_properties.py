@@ -81,8 +81,10 @@ def test_positions_match_brute_force(spark, trades, quotes):
 def test_returns_plans_agree_and_balance(spark, trades, quotes):
     t, q = _frames(spark, trades, quotes)
     from_ledger = returns.portfolio_returns_from_ledger(t, q)
-    joined = returns.portfolio_returns(ledger.daily_positions(t, q), q)
-    assert_same_rows(rows_of(from_ledger), rows_of(joined))
+    as_of = returns.value_segments(ledger.held_segments(t, q), q)
+    runs = returns.value_segments(ledger.position_segments(t, q), q)
+    assert_same_rows(rows_of(as_of), rows_of(from_ledger))
+    assert_same_rows(rows_of(runs), rows_of(from_ledger))
     for r in from_ledger.collect():
         if r.total_position is not None:
             assert r.pl_close + r.position_close == r.total_position
