@@ -25,9 +25,10 @@ from marketbook.schemas import ASSETS, NEWS, QUOTES, STOCK_INFO
 from marketbook.session import materialize, run_dir
 from marketbook.sinks import (
     append_by_name,
+    completed_publication,
     empty_frame,
     export_snapshot,
-    replace_from_self,
+    publish_once,
     replace_snapshot,
     truncate_load,
 )
@@ -99,16 +100,25 @@ def load_quotes(
     3. Publish ``current`` before ``as_of - days`` plus the stage from then on.
 
     ``current`` is the target's present content (it may read ``target``).
-    Rerunning with the same ``as_of`` after a stop gives the same table.
+    Rerunning with the same ``as_of`` after a stop gives the same table: the
+    result is staged under a key of (target, as_of, days) before publishing,
+    and a rerun republishes a completely staged result instead of reading a
+    target the stop may have left half-written.
     """
+    spark = current.sparkSession
+    run_key = f"quotes|{as_of}|{days}"
+    prior = completed_publication(spark, target, run_key)
+    if prior is not None:
+        replace_snapshot(spark.read.parquet(prior), target)
+        return LoadResult(spark.read.parquet(target), None)
     truncate_load(quote_stage(assets, landed, as_of), stage_path, QUOTES)
-    stage = current.sparkSession.read.parquet(stage_path)
+    stage = spark.read.parquet(stage_path)
     if stage.isEmpty():
         raise EmptyBatchError("quote stage is empty; stock_quotes_history left unchanged")
     failed = _missing_keys(ticker_universe(assets), stage)
     result = align_to_schema(refresh_trailing_window(current, stage, as_of, days), QUOTES)
-    replace_from_self(result, target, "load_quotes")
-    return LoadResult(current.sparkSession.read.parquet(target), None, failed=failed)
+    publish_once(result, target, run_key)
+    return LoadResult(spark.read.parquet(target), None, failed=failed)
 
 
 def load_news(

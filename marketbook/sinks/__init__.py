@@ -3,17 +3,22 @@
 Tables are Parquet folders.  Replacing uses Spark's overwrite mode; a result
 that reads the table it replaces is first written to a run folder under the
 shared checkpoint folder and swapped in from there, because Spark cannot
-overwrite a path it is reading.  Plain Parquet has no atomic swap: a crash
-between the two writes leaves the staged copy, from which a rerun republishes.
+overwrite a path it is reading.  Plain Parquet has no atomic swap, so
+``publish_once`` keys the staged copy by target and run: a rerun after a stop
+republishes a completely staged result rather than recomputing from a target
+the stop may have left half-written.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from marketbook.functions.frames import align_to_schema
-from marketbook.session import run_dir
+from marketbook.session import run_dir, shared_dir
 
 
 def replace_snapshot(df: DataFrame, target: str) -> None:
@@ -33,6 +38,47 @@ def replace_from_self(df: DataFrame, target: str, label: str = "swap") -> None:
     replace_snapshot(spark.read.parquet(staged), target)
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def publication_folder(spark: SparkSession, target: str, run_key: str) -> str:
+    """Where results destined for ``target`` in the run ``run_key`` are staged."""
+    digest = hashlib.sha1(f"{target}|{run_key}".encode()).hexdigest()[:20]
+    return f"{shared_dir(spark)}/marketbook/publish/{digest}"
+
+
+def completed_publication(spark: SparkSession, target: str, run_key: str) -> str | None:
+    """A fully written staged result for ``target`` and ``run_key``, if one exists."""
+    fs, base = _fs_path(spark, publication_folder(spark, target, run_key))
+    if not fs.exists(base):
+        return None
+    for status in fs.listStatus(base):
+        attempt = status.getPath()
+        if fs.exists(attempt.suffix("/_SUCCESS")):
+            return attempt.toString()
+    return None
+
+
+def publish_once(df: DataFrame, target: str, run_key: str) -> None:
+    """Replace ``target`` with ``df`` so that a stop at any point can be rerun safely.
+
+    ``df`` is written to a staged attempt folder keyed by ``target`` and
+    ``run_key`` before ``target`` is overwritten.  Callers first check
+    :func:`completed_publication`: when a previous run of the same key staged
+    its result completely, they republish that copy instead of recomputing
+    from a target a stop may have left half-written.
+    """
+    spark = df.sparkSession
+    staged = completed_publication(spark, target, run_key)
+    if staged is None:
+        staged = f"{publication_folder(spark, target, run_key)}/attempt-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(staged)
+    replace_snapshot(spark.read.parquet(staged), target)
+
+
 def truncate_load(df: DataFrame, target: str, schema: T.StructType) -> None:
     """Empty a stage but keep its schema, then load ``df`` by column name."""
     replace_snapshot(align_to_schema(df, schema), target)
@@ -50,9 +96,7 @@ def append_by_name(df: DataFrame, target: str, schema: T.StructType) -> None:
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or an empty frame with ``schema`` when none was written."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs_path(spark, path)
     if fs.exists(hpath):
         return spark.read.schema(schema).parquet(path)
     return empty_frame(spark, schema)

@@ -27,7 +27,12 @@ from marketbook.functions.frames import align_to_schema, row_index
 from marketbook.operators.incremental import REFRESH_DAYS, append_after_mark
 from marketbook.operators.staging import news_stage, quote_stage
 from marketbook.schemas import AMOUNT, NEWS, QUOTES
-from marketbook.sinks import append_by_name, replace_from_self
+from marketbook.sinks import (
+    append_by_name,
+    completed_publication,
+    publish_once,
+    replace_snapshot,
+)
 from marketbook.sources.payloads import NEWS_COLUMNS, decode_news, decode_quote_history
 
 HOLDINGS = T.StructType(
@@ -195,12 +200,17 @@ def stream_quote_refresh(
 
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        run_key = f"stream|{checkpoint}|{batch_id}"
+        prior = completed_publication(spark, target, run_key)
+        if prior is not None:  # a replayed batch: publish what it computed before
+            replace_snapshot(spark.read.parquet(prior), target)
+            return
         stage = quote_stage(assets, batch, as_of)
         if stage.isEmpty():
             return
         current = spark.read.schema(QUOTES).parquet(target)
         result = align_to_schema(refresh_tickers_window(current, stage, as_of, days), QUOTES)
-        replace_from_self(result, target, f"quote_refresh_{batch_id}")
+        publish_once(result, target, run_key)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     return _run(writer, trigger_once)

@@ -169,3 +169,21 @@ def test_load_news_twice_appends_once(spark):
     second = jobs.load_news(assets, landed, spark.read.parquet(target), target, os.path.join(work, "stg"))
     assert second.rows_written == 0
     assert spark.read.parquet(target).count() == 2
+
+
+def test_load_quotes_rerun_after_stop_republishes(spark):
+    work = tempfile.mkdtemp(prefix="loads-")
+    target = os.path.join(work, "quotes")
+    _quotes(spark, [("AAAA3", T(2024, 1, 5, 13), 11), ("AAAA3", T(2024, 1, 12, 13), 10)]).write.parquet(target)
+    assets = spark.createDataFrame([("AAAA3", "stock")], "stock string, type string")
+    # a response made up for the test: one bar on 2024-01-12 13:00 with close 12
+    doc = json.dumps({"results": [{"historicalDataPrice": [_bar(1705064400, 12)]}]})
+    landed = _landed(spark, [("AAAA3", doc, None)])
+    first = sorted(tuple(r) for r in jobs.load_quotes(
+        assets, landed, spark.read.parquet(target), target, os.path.join(work, "stg"), AS_OF).table.collect())
+    # a stop in the middle of publishing leaves a damaged target
+    _quotes(spark, [("AAAA3", T(2024, 1, 5, 13), 0)]).write.mode("overwrite").parquet(target)
+    again = jobs.load_quotes(assets, landed, spark.read.parquet(target), target,
+                             os.path.join(work, "stg"), AS_OF).table
+    assert sorted(tuple(r) for r in again.collect()) == first
+    assert [float(r.close) for r in sorted(again.collect(), key=lambda r: r.date)] == [11.0, 12.0]
