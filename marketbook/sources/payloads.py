@@ -109,7 +109,7 @@ def decode_quote_history(landed: DataFrame) -> DataFrame:
     return bars.select(
         "ticker",
         epoch_to_timestamp(F.col("b.date")).alias("date"),
-        *[F.col("b").getField(c).alias(c) for c in ["open", "high", "low", "close", "volume", "adjustedClose"]],
+        *[F.col("b").getField(c).alias(c) for c in QUOTE_COLUMNS[2:]],
     )
 
 

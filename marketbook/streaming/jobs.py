@@ -35,16 +35,6 @@ from marketbook.sinks import (
 )
 from marketbook.sources.payloads import NEWS_COLUMNS, decode_news, decode_quote_history
 
-HOLDINGS = T.StructType(
-    [
-        T.StructField("ticker", T.StringType()),
-        T.StructField("total_quantity", T.LongType()),
-        T.StructField("total_position", AMOUNT),
-        T.StructField("trades", T.LongType()),
-    ]
-)
-
-
 def landing_stream(
     spark: SparkSession,
     folder: str,
