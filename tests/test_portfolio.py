@@ -161,3 +161,34 @@ def test_weights_sum_to_one(transac, quotes):
     for r in w.collect():
         sums[r.dt] = sums.get(r.dt, 0.0) + r.weight
     assert all(abs(v - 1.0) < 1e-9 for v in sums.values())
+
+
+def test_ticker_without_quotes_still_has_positions(spark, quotes):
+    t = spark.createDataFrame([(D(2024, 1, 8), "ZZZZ3", 3, Decimal(5))], TRANSAC)
+    got = sorted((r.dt, r.ticker) for r in ledger.daily_positions(t, quotes).collect())
+    assert got == [(D(2024, 1, 8), "ZZZZ3"), (D(2024, 1, 9), "ZZZZ3")]
+    assert returns.portfolio_returns_from_ledger(t, quotes).count() == 0
+
+
+def test_null_trade_date_never_counts(spark, quotes):
+    t = spark.createDataFrame(
+        [(None, "AAAA3", 100, Decimal(1)), (D(2024, 1, 9), "AAAA3", 1, Decimal(2))], TRANSAC
+    )
+    assert [(r.total_quantity, r.total_position) for r in ledger.daily_positions(t, quotes).collect()] == [
+        (1, Decimal(2))
+    ]
+    totals = {r.transac_date: r.total_quantity for r in ledger.daily_trade_totals(t).collect()}
+    assert totals == {None: 100, D(2024, 1, 9): 1}
+
+
+def test_bounds_on_empty_and_reversed_inputs(spark, transac, quotes):
+    empty_q = quotes.limit(0)
+    b = ledger.date_bounds(empty_q, "date").collect()[0]
+    assert (b.min_date, b.max_date) == (None, None)
+    cb = ledger.calendar_bounds(transac, empty_q).collect()[0]
+    assert cb.first_day == D(2024, 1, 4) and cb.last_day is None
+    assert ledger.calendar_spine(transac, empty_q).count() == 0
+    late = spark.createDataFrame([(D(2024, 2, 1), "AAAA3", 1, Decimal(1))], TRANSAC)
+    assert ledger.calendar_spine(late, quotes).count() == 0
+    assert ledger.month_start_positions(late, quotes).count() == 0
+    assert ledger.calendar_spine(transac, quotes).count() == 6
