@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketbook.functions.columns import average_price, truncate_to_day
-from marketbook.operators.ledger import daily_positions
+from marketbook.operators.ledger import daily_trade_totals
 from marketbook.schemas import AMOUNT
 
 POSITION_COLUMNS = ["dt", "ticker", "total_position", "total_quantity", "pm"]
@@ -132,15 +132,73 @@ def value_segments(segments: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def portfolio_returns_from_ledger(transac: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Daily positions valued at each day's open, close and high, straight from the ledger.
-
-    Positions are expanded from balance segments and equi-joined to quotes on
-    ``(ticker, dt)``.  Both sides hash-partition on that pair, the position
-    side holds one row per key, and a key with many quote copies is split by
-    adaptive skew handling; measured faster than the as-of window of
-    :func:`value_segments`, which suits positions stored as compact runs.
+    """Daily positions valued at each quoted day's open, close and high, from the ledger.
+
+    Every quote day lies inside the position calendar (it ends at the latest
+    quote), so the position on a quote day is the running total of the
+    ticker's trades up to that day.  One window per ticker over its daily
+    trade totals and its distinct quote rows computes exactly that:
+
+    * trades are first reduced to one row per ticker and day, and identical
+      quote rows to one row with a copy count (both map-side combined), so a
+      ticker's window holds at most two rows per calendar day however skewed
+      the ledger or the quote history is;
+    * sorted by day with a day's trades before its quotes, the running sums
+      at a quote row are that day's balance;
+    * quote rows with net shares above zero are kept and re-expanded to one
+      row per stored quote.
+
+    No calendar day is expanded and no position table is joined.
     """
-    return portfolio_returns(daily_positions(transac, quotes), quotes)
+    totals = daily_trade_totals(transac.where(F.col("transac_date").isNotNull())).select(
+        "ticker",
+        F.col("transac_date").alias("dt"),
+        F.lit(0).alias("_kind"),
+        F.col("total_position").alias("_pos"),
+        F.col("total_quantity").alias("_qty"),
+        *[F.lit(None).cast(T.DecimalType(18, 6)).alias(x) for x in VALUED],
+        F.lit(None).cast(T.LongType()).alias("_copies"),
+    )
+    bars = (
+        _quote_days(quotes)
+        .groupBy("ticker", "dt", *VALUED)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .select(
+            "ticker",
+            "dt",
+            F.lit(1).alias("_kind"),
+            F.lit(None).cast(AMOUNT).alias("_pos"),
+            F.lit(None).cast(T.LongType()).alias("_qty"),
+            *VALUED,
+            "_copies",
+        )
+    )
+    w = (
+        Window.partitionBy("ticker")
+        .orderBy("dt", "_kind")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = totals.unionByName(bars).select(
+        "ticker",
+        "dt",
+        "_kind",
+        F.sum("_pos").over(w).cast(AMOUNT).alias("total_position"),
+        F.sum("_qty").over(w).cast(T.LongType()).alias("total_quantity"),
+        *VALUED,
+        "_copies",
+    )
+    held = running.where((F.col("_kind") == 1) & (F.col("total_quantity") > 0))
+    expanded = held.withColumn(
+        "_copy", F.explode(F.array_repeat(F.lit(True), F.col("_copies").cast(T.IntegerType())))
+    )
+    return expanded.select(
+        "dt",
+        "ticker",
+        "total_position",
+        "total_quantity",
+        average_price("total_position", "total_quantity").alias("pm"),
+        *VALUED,
+    ).select(*POSITION_COLUMNS, *_value_columns())
 
 
 def portfolio_daily_value(returns: DataFrame) -> DataFrame:

@@ -83,6 +83,8 @@ def test_returns_plans_agree_and_balance(spark, trades, quotes):
     from_ledger = returns.portfolio_returns_from_ledger(t, q)
     as_of = returns.value_segments(ledger.held_segments(t, q), q)
     runs = returns.value_segments(ledger.position_segments(t, q), q)
+    joined = returns.portfolio_returns(ledger.daily_positions(t, q), q)
+    assert_same_rows(rows_of(joined), rows_of(from_ledger))
     assert_same_rows(rows_of(as_of), rows_of(from_ledger))
     assert_same_rows(rows_of(runs), rows_of(from_ledger))
     for r in from_ledger.collect():
