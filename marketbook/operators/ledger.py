@@ -272,14 +272,19 @@ def latest_quotes(quotes: DataFrame, until: Column) -> DataFrame:
 def current_holdings(transac: DataFrame, quotes: DataFrame) -> DataFrame:
     """Holdings on the calendar's last day, valued at each ticker's latest close.
 
+    The balance on the last day is each ticker's total over trades dated up to
+    it: one map-side-combined aggregate, with no window or calendar.
     ``market_value = last_close * total_quantity`` and
     ``unrealized = market_value - total_position`` (null when either is null).
     """
     last_day = last_quote_day(quotes)
-    held = (
-        balance_segments(transac, quotes)
-        .where((F.col("total_quantity") > 0) & (F.col("end_dt") == last_day))
-        .select("ticker", "total_position", "total_quantity")
+    held = filter_open_positions(
+        transac.where(F.col("transac_date") <= last_day)
+        .groupBy("ticker")
+        .agg(
+            F.sum(F.col("quantity") * F.col("price")).cast(AMOUNT).alias("total_position"),
+            F.sum("quantity").cast(T.LongType()).alias("total_quantity"),
+        )
     )
     priced = held.join(latest_quotes(quotes, last_day), "ticker", "left")
     market_value = (F.col("last_close") * F.col("total_quantity")).cast(AMOUNT)
