@@ -11,9 +11,10 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketbook.functions.columns import window_cutoff
 from marketbook.functions.frames import align_to_schema, row_index
 from marketbook.operators.changes import load_audit
 from marketbook.operators.dimension import stocks_owned, ticker_universe
@@ -28,7 +29,9 @@ from marketbook.sinks import (
     completed_publication,
     empty_frame,
     export_snapshot,
+    partitioned_by,
     publish_once,
+    publish_staged,
     replace_snapshot,
     truncate_load,
 )
@@ -84,41 +87,93 @@ def load_stock_info(assets: DataFrame, landed: DataFrame, target: str) -> LoadRe
     return LoadResult(spark.read.parquet(target), None, failed=failed)
 
 
+QUOTE_PARTITION = "month"
+
+
+def _month_of(ts: str) -> Column:
+    return F.trunc(F.to_date(ts), "month")
+
+
+def write_quote_history(df: DataFrame, target: str) -> None:
+    """Write a quote history in the layout the refresh expects: partitioned by month."""
+    (
+        align_to_schema(df, QUOTES)
+        .withColumn(QUOTE_PARTITION, _month_of("date"))
+        .write.mode("overwrite")
+        .partitionBy(QUOTE_PARTITION)
+        .parquet(target)
+    )
+
+
+def read_quote_history(spark: SparkSession, target: str) -> DataFrame:
+    """A quote history table in any layout, with the stored columns only."""
+    return align_to_schema(spark.read.parquet(target), QUOTES)
+
+
 def load_quotes(
     assets: DataFrame,
     landed: DataFrame,
-    current: DataFrame,
     target: str,
     stage_path: str,
     as_of: str | _dt.datetime,
     days: int = REFRESH_DAYS,
 ) -> LoadResult:
-    """Weekly quote refresh through a stage.
+    """Weekly quote refresh of the table at ``target`` through a stage.
 
     1. Decode the universe's responses into the stage (replacing the last one).
     2. Refuse to publish, keeping the target, when the stage is empty.
-    3. Publish ``current`` before ``as_of - days`` plus the stage from then on.
+    3. Make the target its rows before ``as_of - days`` (or undated) plus the
+       stage's rows from then on.
+
+    The target is kept partitioned by month.  When it already is, only the
+    months from the cutoff's month on are rewritten (dynamic partition
+    overwrite), so a weekly refresh touches one or two months, not the whole
+    history.  If a month would be left with no rows, which a partial
+    overwrite cannot express, the whole table is rewritten instead; the first
+    refresh of a table in another layout does the same.
 
-    ``current`` is the target's present content (it may read ``target``).
     Rerunning with the same ``as_of`` after a stop gives the same table: the
-    result is staged under a key of (target, as_of, days) before publishing,
-    and a rerun republishes a completely staged result instead of reading a
-    target the stop may have left half-written.
+    new content is staged under a key of (target, as_of, days) before
+    publishing, and a rerun republishes a completely staged copy instead of
+    reading a target the stop may have left half-written.
     """
-    spark = current.sparkSession
-    run_key = f"quotes|{as_of}|{days}"
-    prior = completed_publication(spark, target, run_key)
-    if prior is not None:
-        replace_snapshot(spark.read.parquet(prior), target)
-        return LoadResult(spark.read.parquet(target), None)
+    spark = assets.sparkSession
+    keys = {"window": f"quotes|{as_of}|{days}|window", "full": f"quotes|{as_of}|{days}|full"}
+    for kind, key in keys.items():
+        prior = completed_publication(spark, target, key)
+        if prior is not None:
+            publish_staged(spark, prior, target, QUOTE_PARTITION, dynamic=kind == "window")
+            return LoadResult(read_quote_history(spark, target), None)
     truncate_load(quote_stage(assets, landed, as_of), stage_path, QUOTES)
     stage = spark.read.parquet(stage_path)
     if stage.isEmpty():
         raise EmptyBatchError("quote stage is empty; stock_quotes_history left unchanged")
     failed = _missing_keys(ticker_universe(assets), stage)
+
+    if partitioned_by(spark, target, QUOTE_PARTITION):
+        stored = spark.read.parquet(target)
+        first_month = F.trunc(F.to_date(window_cutoff(as_of, days)), "month")
+        in_window = stored.where(F.col(QUOTE_PARTITION) >= first_month)
+        window = refresh_trailing_window(align_to_schema(in_window, QUOTES), stage, as_of, days)
+        window = window.withColumn(QUOTE_PARTITION, _month_of("date"))
+        emptied = (
+            in_window.select(QUOTE_PARTITION)
+            .distinct()
+            .join(window.select(QUOTE_PARTITION).distinct(), QUOTE_PARTITION, "left_anti")
+        )
+        if emptied.isEmpty():
+            publish_once(window, target, keys["window"], QUOTE_PARTITION, dynamic=True)
+            return LoadResult(read_quote_history(spark, target), None, failed=failed)
+
+    current = read_quote_history(spark, target)
     result = align_to_schema(refresh_trailing_window(current, stage, as_of, days), QUOTES)
-    publish_once(result, target, run_key)
-    return LoadResult(spark.read.parquet(target), None, failed=failed)
+    publish_once(
+        result.withColumn(QUOTE_PARTITION, _month_of("date")),
+        target,
+        keys["full"],
+        QUOTE_PARTITION,
+    )
+    return LoadResult(read_quote_history(spark, target), None, failed=failed)
 
 
 def load_news(

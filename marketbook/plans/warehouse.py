@@ -332,13 +332,18 @@ def load_stock_info(spark: SparkSession, root: str) -> DataFrame:
 def load_quotes(
     spark: SparkSession, root: str, as_of=RUN_AS_OF, days: int = REFRESH_DAYS
 ) -> DataFrame:
-    """Refresh the trailing window of a copy of the quote history from the landed responses."""
+    """Refresh the trailing window of a copy of the quote history from the landed responses.
+
+    The copy is written in the month layout the refresh keeps, so the run
+    replaces only the months the window touches.
+    """
     work = run_dir(spark, "load_quotes")
+    target = f"{work}/stock_quotes_history"
+    jobs.write_quote_history(_t(spark, root, "stock_quotes_history"), target)
     return jobs.load_quotes(
         _t(spark, root, "assets_raw"),
         _t(spark, root, "quote_payloads"),
-        _t(spark, root, "stock_quotes_history"),
-        f"{work}/stock_quotes_history",
+        target,
         f"{work}/stg_stock_quotes_history",
         as_of,
         days,

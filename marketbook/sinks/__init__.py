@@ -62,21 +62,67 @@ def completed_publication(spark: SparkSession, target: str, run_key: str) -> str
     return None
 
 
-def publish_once(df: DataFrame, target: str, run_key: str) -> None:
-    """Replace ``target`` with ``df`` so that a stop at any point can be rerun safely.
-
-    ``df`` is written to a staged attempt folder keyed by ``target`` and
-    ``run_key`` before ``target`` is overwritten.  Callers first check
-    :func:`completed_publication`: when a previous run of the same key staged
-    its result completely, they republish that copy instead of recomputing
-    from a target a stop may have left half-written.
+def stage_publication(
+    df: DataFrame, target: str, run_key: str, partition_by: str | None = None
+) -> str:
+    """Write ``df`` once to a staged attempt folder for ``target`` and ``run_key``.
+
+    Returns the folder; an attempt already completed for the same key is
+    reused instead of being written again.
     """
     spark = df.sparkSession
     staged = completed_publication(spark, target, run_key)
     if staged is None:
         staged = f"{publication_folder(spark, target, run_key)}/attempt-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(staged)
-    replace_snapshot(spark.read.parquet(staged), target)
+        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        writer.parquet(staged)
+    return staged
+
+
+def publish_staged(
+    spark: SparkSession,
+    staged: str,
+    target: str,
+    partition_by: str | None = None,
+    dynamic: bool = False,
+) -> None:
+    """Overwrite ``target`` with a staged copy.
+
+    With ``dynamic``, only the partitions present in the copy are replaced and
+    all others are left as they are.
+    """
+    writer = spark.read.parquet(staged).write.mode("overwrite")
+    if partition_by:
+        mode = "dynamic" if dynamic else "static"
+        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", mode)
+    writer.parquet(target)
+
+
+def publish_once(
+    df: DataFrame,
+    target: str,
+    run_key: str,
+    partition_by: str | None = None,
+    dynamic: bool = False,
+) -> None:
+    """Replace ``target`` (or, with ``dynamic``, its partitions present in ``df``).
+
+    ``df`` is staged under ``target`` and ``run_key`` before ``target`` is
+    touched.  Callers first check :func:`completed_publication`: when a
+    previous run of the same key staged its result completely, they republish
+    that copy instead of recomputing from a target a stop may have left
+    half-written.
+    """
+    staged = stage_publication(df, target, run_key, partition_by)
+    publish_staged(df.sparkSession, staged, target, partition_by, dynamic)
+
+
+def partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether the table at ``path`` exists and is partitioned on ``column``."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return False
+    return any(st.getPath().getName().startswith(f"{column}=") for st in fs.listStatus(hpath))
 
 
 def truncate_load(df: DataFrame, target: str, schema: T.StructType) -> None:

@@ -147,13 +147,11 @@ def test_row_index_is_dense(spark):
 def test_load_quotes_refuses_empty_stage(spark):
     work = tempfile.mkdtemp(prefix="loads-")
     target = os.path.join(work, "quotes")
-    current = _quotes(spark, [("AAAA3", T(2024, 1, 9, 13), 1)])
-    current.write.parquet(target)
+    jobs.write_quote_history(_quotes(spark, [("AAAA3", T(2024, 1, 9, 13), 1)]), target)
     assets = spark.createDataFrame([("AAAA3", "stock")], "stock string, type string")
     failed = _landed(spark, [("AAAA3", None, "timeout")])
     with pytest.raises(jobs.EmptyBatchError):
-        jobs.load_quotes(assets, failed, spark.read.parquet(target), target,
-                         os.path.join(work, "stage"), AS_OF)
+        jobs.load_quotes(assets, failed, target, os.path.join(work, "stage"), AS_OF)
     assert spark.read.parquet(target).count() == 1
 
 
@@ -171,19 +169,61 @@ def test_load_news_twice_appends_once(spark):
     assert spark.read.parquet(target).count() == 2
 
 
+def _month_files(target, month):
+    folder = os.path.join(target, f"month={month}")
+    return sorted((f, os.path.getmtime(os.path.join(folder, f))) for f in os.listdir(folder))
+
+
+def test_load_quotes_rewrites_only_window_months(spark):
+    work = tempfile.mkdtemp(prefix="loads-")
+    target = os.path.join(work, "quotes")
+    stored = [("AAAA3", T(2023, 11, 3, 13), 5), ("AAAA3", T(2024, 1, 5, 13), 11),
+              ("AAAA3", T(2024, 1, 12, 13), 10), ("BBBB4", T(2024, 1, 12, 13), 7)]
+    jobs.write_quote_history(_quotes(spark, stored), target)
+    old_month = _month_files(target, "2023-11-01")
+    assets = spark.createDataFrame([("AAAA3", "stock"), ("BBBB4", "stock")], "stock string, type string")
+    # a response made up for the test: AAAA3 bars on 2024-01-05 (too old) and 2024-01-12
+    doc = json.dumps({"results": [{"historicalDataPrice": [_bar(1704459600, 99), _bar(1705064400, 12)]}]})
+    landed = _landed(spark, [("AAAA3", doc, None), ("BBBB4", None, "timeout")])
+    result = jobs.load_quotes(assets, landed, target, os.path.join(work, "stg"), AS_OF)
+    got = sorted((r.ticker, r.date, float(r.close)) for r in result.table.collect())
+    assert got == [("AAAA3", T(2023, 11, 3, 13), 5.0), ("AAAA3", T(2024, 1, 5, 13), 11.0),
+                   ("AAAA3", T(2024, 1, 12, 13), 12.0)]
+    assert _month_files(target, "2023-11-01") == old_month
+    expected = incremental.refresh_trailing_window(
+        _quotes(spark, stored), jobs.read_quote_history(spark, os.path.join(work, "stg")), AS_OF, 7)
+    assert sorted(tuple(r) for r in expected.collect()) == sorted(tuple(r) for r in result.table.collect())
+
+
+def test_load_quotes_rewrites_all_when_a_month_empties(spark):
+    work = tempfile.mkdtemp(prefix="loads-")
+    target = os.path.join(work, "quotes")
+    as_of = T(2024, 2, 3, 13)  # cutoff 2024-01-27 13:00
+    jobs.write_quote_history(_quotes(spark, [
+        ("AAAA3", T(2024, 1, 20, 13), 1), ("AAAA3", T(2024, 2, 1, 13), 2)]), target)
+    assets = spark.createDataFrame([("AAAA3", "stock")], "stock string, type string")
+    # a response made up for the test: one bar on 2024-01-29 13:00, none in February
+    doc = json.dumps({"results": [{"historicalDataPrice": [_bar(1706533200, 3)]}]})
+    result = jobs.load_quotes(assets, _landed(spark, [("AAAA3", doc, None)]), target,
+                              os.path.join(work, "stg"), as_of)
+    got = sorted((r.date, float(r.close)) for r in result.table.collect())
+    assert got == [(T(2024, 1, 20, 13), 1.0), (T(2024, 1, 29, 13), 3.0)]
+    assert not os.path.exists(os.path.join(target, "month=2024-02-01"))
+
+
 def test_load_quotes_rerun_after_stop_republishes(spark):
     work = tempfile.mkdtemp(prefix="loads-")
     target = os.path.join(work, "quotes")
-    _quotes(spark, [("AAAA3", T(2024, 1, 5, 13), 11), ("AAAA3", T(2024, 1, 12, 13), 10)]).write.parquet(target)
+    jobs.write_quote_history(
+        _quotes(spark, [("AAAA3", T(2024, 1, 5, 13), 11), ("AAAA3", T(2024, 1, 12, 13), 10)]), target)
     assets = spark.createDataFrame([("AAAA3", "stock")], "stock string, type string")
     # a response made up for the test: one bar on 2024-01-12 13:00 with close 12
     doc = json.dumps({"results": [{"historicalDataPrice": [_bar(1705064400, 12)]}]})
     landed = _landed(spark, [("AAAA3", doc, None)])
     first = sorted(tuple(r) for r in jobs.load_quotes(
-        assets, landed, spark.read.parquet(target), target, os.path.join(work, "stg"), AS_OF).table.collect())
+        assets, landed, target, os.path.join(work, "stg"), AS_OF).table.collect())
     # a stop in the middle of publishing leaves a damaged target
-    _quotes(spark, [("AAAA3", T(2024, 1, 5, 13), 0)]).write.mode("overwrite").parquet(target)
-    again = jobs.load_quotes(assets, landed, spark.read.parquet(target), target,
-                             os.path.join(work, "stg"), AS_OF).table
+    jobs.write_quote_history(_quotes(spark, [("AAAA3", T(2024, 1, 5, 13), 0)]), target)
+    again = jobs.load_quotes(assets, landed, target, os.path.join(work, "stg"), AS_OF).table
     assert sorted(tuple(r) for r in again.collect()) == first
     assert [float(r.close) for r in sorted(again.collect(), key=lambda r: r.date)] == [11.0, 12.0]
