@@ -94,15 +94,22 @@ def _month_of(ts: str) -> Column:
     return F.trunc(F.to_date(ts), "month")
 
 
+def _month_layout(df: DataFrame) -> DataFrame:
+    """Add the month partition column and range-partition on (month, ticker).
+
+    Each write task then covers a contiguous slice of one or a few months, so
+    files per month stay few and large, and tickers are sorted inside each
+    file, which tightens its min/max statistics for ticker filters.
+    """
+    with_month = align_to_schema(df, QUOTES).withColumn(QUOTE_PARTITION, _month_of("date"))
+    return with_month.repartitionByRange(QUOTE_PARTITION, "ticker").sortWithinPartitions(
+        QUOTE_PARTITION, "ticker", "date"
+    )
+
+
 def write_quote_history(df: DataFrame, target: str) -> None:
     """Write a quote history in the layout the refresh expects: partitioned by month."""
-    (
-        align_to_schema(df, QUOTES)
-        .withColumn(QUOTE_PARTITION, _month_of("date"))
-        .write.mode("overwrite")
-        .partitionBy(QUOTE_PARTITION)
-        .parquet(target)
-    )
+    _month_layout(df).write.mode("overwrite").partitionBy(QUOTE_PARTITION).parquet(target)
 
 
 def read_quote_history(spark: SparkSession, target: str) -> DataFrame:
@@ -154,8 +161,9 @@ def load_quotes(
         stored = spark.read.parquet(target)
         first_month = F.trunc(F.to_date(window_cutoff(as_of, days)), "month")
         in_window = stored.where(F.col(QUOTE_PARTITION) >= first_month)
-        window = refresh_trailing_window(align_to_schema(in_window, QUOTES), stage, as_of, days)
-        window = window.withColumn(QUOTE_PARTITION, _month_of("date"))
+        window = _month_layout(
+            refresh_trailing_window(align_to_schema(in_window, QUOTES), stage, as_of, days)
+        )
         emptied = (
             in_window.select(QUOTE_PARTITION)
             .distinct()
@@ -167,12 +175,7 @@ def load_quotes(
 
     current = read_quote_history(spark, target)
     result = align_to_schema(refresh_trailing_window(current, stage, as_of, days), QUOTES)
-    publish_once(
-        result.withColumn(QUOTE_PARTITION, _month_of("date")),
-        target,
-        keys["full"],
-        QUOTE_PARTITION,
-    )
+    publish_once(_month_layout(result), target, keys["full"], QUOTE_PARTITION)
     return LoadResult(read_quote_history(spark, target), None, failed=failed)
 
 
