@@ -117,6 +117,47 @@ def read_quote_history(spark: SparkSession, target: str) -> DataFrame:
     return align_to_schema(spark.read.parquet(target), QUOTES)
 
 
+def publish_quote_refresh(
+    stage: DataFrame,
+    target: str,
+    as_of: str | _dt.datetime,
+    days: int,
+    run_key: str,
+    refresh=refresh_trailing_window,
+) -> None:
+    """Publish ``refresh(stored, stage, as_of, days)`` into the month-partitioned ``target``.
+
+    When the target already has the month layout, only months from the
+    cutoff's month on are recomputed and replaced (dynamic partition
+    overwrite); if one of them would be left with no rows, which a partial
+    overwrite cannot express, or the target has another layout, the whole
+    table is rewritten.  A run whose new content was staged completely under
+    ``run_key`` is republished from that copy instead of recomputed.
+    """
+    spark = stage.sparkSession
+    keys = {"window": f"{run_key}|window", "full": f"{run_key}|full"}
+    for kind, key in keys.items():
+        prior = completed_publication(spark, target, key)
+        if prior is not None:
+            publish_staged(spark, prior, target, QUOTE_PARTITION, dynamic=kind == "window")
+            return
+    if partitioned_by(spark, target, QUOTE_PARTITION):
+        stored = spark.read.parquet(target)
+        first_month = F.trunc(F.to_date(window_cutoff(as_of, days)), "month")
+        in_window = stored.where(F.col(QUOTE_PARTITION) >= first_month)
+        window = _month_layout(refresh(align_to_schema(in_window, QUOTES), stage, as_of, days))
+        emptied = (
+            in_window.select(QUOTE_PARTITION)
+            .distinct()
+            .join(window.select(QUOTE_PARTITION).distinct(), QUOTE_PARTITION, "left_anti")
+        )
+        if emptied.isEmpty():
+            publish_once(window, target, keys["window"], QUOTE_PARTITION, dynamic=True)
+            return
+    result = refresh(read_quote_history(spark, target), stage, as_of, days)
+    publish_once(_month_layout(result), target, keys["full"], QUOTE_PARTITION)
+
+
 def load_quotes(
     assets: DataFrame,
     landed: DataFrame,
@@ -132,22 +173,18 @@ def load_quotes(
     3. Make the target its rows before ``as_of - days`` (or undated) plus the
        stage's rows from then on.
 
-    The target is kept partitioned by month.  When it already is, only the
-    months from the cutoff's month on are rewritten (dynamic partition
-    overwrite), so a weekly refresh touches one or two months, not the whole
-    history.  If a month would be left with no rows, which a partial
-    overwrite cannot express, the whole table is rewritten instead; the first
-    refresh of a table in another layout does the same.
-
-    Rerunning with the same ``as_of`` after a stop gives the same table: the
-    new content is staged under a key of (target, as_of, days) before
-    publishing, and a rerun republishes a completely staged copy instead of
-    reading a target the stop may have left half-written.
+    The target is kept partitioned by month, and a weekly refresh rewrites
+    only the one or two months its window touches (see
+    :func:`publish_quote_refresh`).  Rerunning with the same ``as_of`` after a
+    stop gives the same table: the new content is staged under a key of
+    (target, as_of, days) before publishing, and a rerun republishes a
+    completely staged copy instead of reading a target the stop may have left
+    half-written.
     """
     spark = assets.sparkSession
-    keys = {"window": f"quotes|{as_of}|{days}|window", "full": f"quotes|{as_of}|{days}|full"}
-    for kind, key in keys.items():
-        prior = completed_publication(spark, target, key)
+    run_key = f"quotes|{as_of}|{days}"
+    for kind in ("window", "full"):
+        prior = completed_publication(spark, target, f"{run_key}|{kind}")
         if prior is not None:
             publish_staged(spark, prior, target, QUOTE_PARTITION, dynamic=kind == "window")
             return LoadResult(read_quote_history(spark, target), None)
@@ -156,26 +193,7 @@ def load_quotes(
     if stage.isEmpty():
         raise EmptyBatchError("quote stage is empty; stock_quotes_history left unchanged")
     failed = _missing_keys(ticker_universe(assets), stage)
-
-    if partitioned_by(spark, target, QUOTE_PARTITION):
-        stored = spark.read.parquet(target)
-        first_month = F.trunc(F.to_date(window_cutoff(as_of, days)), "month")
-        in_window = stored.where(F.col(QUOTE_PARTITION) >= first_month)
-        window = _month_layout(
-            refresh_trailing_window(align_to_schema(in_window, QUOTES), stage, as_of, days)
-        )
-        emptied = (
-            in_window.select(QUOTE_PARTITION)
-            .distinct()
-            .join(window.select(QUOTE_PARTITION).distinct(), QUOTE_PARTITION, "left_anti")
-        )
-        if emptied.isEmpty():
-            publish_once(window, target, keys["window"], QUOTE_PARTITION, dynamic=True)
-            return LoadResult(read_quote_history(spark, target), None, failed=failed)
-
-    current = read_quote_history(spark, target)
-    result = align_to_schema(refresh_trailing_window(current, stage, as_of, days), QUOTES)
-    publish_once(_month_layout(result), target, keys["full"], QUOTE_PARTITION)
+    publish_quote_refresh(stage, target, as_of, days, run_key)
     return LoadResult(read_quote_history(spark, target), None, failed=failed)
 
 

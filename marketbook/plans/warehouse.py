@@ -18,11 +18,11 @@ from pyspark.sql import types as T
 from marketbook.operators import approx, changes, dimension, incremental, ledger, quality, returns
 from marketbook.operators.staging import info_rows, news_stage, quote_stage
 from marketbook.plans import jobs
+from marketbook import streaming
+from marketbook.schemas import LANDED, NEWS, TRANSAC
 from marketbook.session import read_table, run_dir
 from marketbook.sinks import read_or_empty
-from marketbook.schemas import LANDED, NEWS, QUOTES, TRANSAC
 from marketbook.sources import payloads
-from marketbook import streaming
 
 # The time of the run whose responses the landed tables hold; loads and
 # window reports default to it.  Pass another ``as_of`` for another run.
@@ -445,7 +445,7 @@ def stream_quote_refresh(
     """Refresh a copy of the quote history micro-batch by micro-batch; returns the result."""
     work = run_dir(spark, "stream_quote_refresh")
     target = f"{work}/stock_quotes_history"
-    _t(spark, root, "stock_quotes_history").write.parquet(target)
+    jobs.write_quote_history(_t(spark, root, "stock_quotes_history"), target)
     streaming.stream_quote_refresh(
         _landing(spark, root, "quote_payloads", LANDED),
         _t(spark, root, "assets_raw"),
@@ -454,4 +454,4 @@ def stream_quote_refresh(
         as_of,
         days,
     )
-    return spark.read.schema(QUOTES).parquet(target)
+    return jobs.read_quote_history(spark, target)

@@ -26,15 +26,12 @@ from marketbook.functions.columns import window_cutoff
 from marketbook.functions.frames import align_to_schema, row_index
 from marketbook.operators.incremental import REFRESH_DAYS, append_after_mark
 from marketbook.operators.staging import news_stage, quote_stage
-from marketbook.schemas import AMOUNT, NEWS, QUOTES
-from marketbook.sinks import (
-    append_by_name,
-    completed_publication,
-    publish_once,
-    replace_snapshot,
-)
+from marketbook.plans.jobs import publish_quote_refresh
+from marketbook.schemas import AMOUNT, NEWS
+from marketbook.sinks import append_by_name
 from marketbook.sources.payloads import NEWS_COLUMNS, decode_news, decode_quote_history
 
+
 def landing_stream(
     spark: SparkSession,
     folder: str,
@@ -186,21 +183,20 @@ def stream_quote_refresh(
     days: int = REFRESH_DAYS,
     trigger_once: bool = True,
 ) -> StreamingQuery:
-    """Apply the trailing-window refresh to ``target`` for each micro-batch of responses."""
+    """Apply the trailing-window refresh to ``target`` for each micro-batch of responses.
+
+    ``target`` is kept partitioned by month like the batch refresh; each
+    batch replaces the window of the tickers it carries.
+    """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        run_key = f"stream|{checkpoint}|{batch_id}"
-        prior = completed_publication(spark, target, run_key)
-        if prior is not None:  # a replayed batch: publish what it computed before
-            replace_snapshot(spark.read.parquet(prior), target)
-            return
         stage = quote_stage(assets, batch, as_of)
         if stage.isEmpty():
             return
-        current = spark.read.schema(QUOTES).parquet(target)
-        result = align_to_schema(refresh_tickers_window(current, stage, as_of, days), QUOTES)
-        publish_once(result, target, run_key)
+        # keyed by batch: a replayed batch republishes what it staged before
+        publish_quote_refresh(
+            stage, target, as_of, days, f"stream|{checkpoint}|{batch_id}", refresh_tickers_window
+        )
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     return _run(writer, trigger_once)
