@@ -19,8 +19,9 @@ from marketbook.functions.frames import align_to_schema, row_index
 from marketbook.operators.changes import load_audit
 from marketbook.operators.dimension import stocks_owned, ticker_universe
 from marketbook.operators.incremental import REFRESH_DAYS, append_after_mark, refresh_trailing_window
-from marketbook.operators.ledger import daily_positions
-from marketbook.operators.returns import portfolio_returns
+from marketbook.operators.dimension import STOCKS_OWNED_SQL
+from marketbook.operators.ledger import DAILY_POSITIONS_SQL, daily_positions
+from marketbook.operators.returns import PORTFOLIO_RETURNS_SQL, portfolio_returns
 from marketbook.operators.staging import info_rows, news_stage, quote_stage
 from marketbook.schemas import ASSETS, NEWS, QUOTES, STOCK_INFO
 from marketbook.session import materialize, run_dir
@@ -264,3 +265,29 @@ __all__ = [
     "load_quotes",
     "load_stock_info",
 ]
+
+
+# ------------------------------------------------------------------ oracle SQL
+# DuckDB statements of what the model build and the backup report.
+
+BUILD_MODELS_SQL = f"""
+SELECT 'positions' AS table_name, (SELECT count(*) FROM ({DAILY_POSITIONS_SQL})) AS row_count
+UNION ALL SELECT 'returns', (SELECT count(*) FROM ({PORTFOLIO_RETURNS_SQL}))
+UNION ALL SELECT 'stocks', (SELECT count(*) FROM ({STOCKS_OWNED_SQL}))
+"""
+
+BACKED_UP_TABLES = [
+    "transac",
+    "assets_raw",
+    "stock_info",
+    "stock_quotes_history",
+    "stock_news",
+    "catalog_payloads",
+    "quote_payloads",
+    "info_payloads",
+    "news_payloads",
+]
+
+EXPORT_SNAPSHOT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in BACKED_UP_TABLES
+)

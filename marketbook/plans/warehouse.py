@@ -29,17 +29,7 @@ from marketbook.sources import payloads
 RUN_AS_OF = _dt.datetime(2024, 7, 5, 18, 0, 0)
 REFRESH_DAYS = incremental.REFRESH_DAYS
 
-STORED_TABLES = [
-    "transac",
-    "assets_raw",
-    "stock_info",
-    "stock_quotes_history",
-    "stock_news",
-    "catalog_payloads",
-    "quote_payloads",
-    "info_payloads",
-    "news_payloads",
-]
+STORED_TABLES = jobs.BACKED_UP_TABLES
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -201,3 +201,11 @@ def stream_quote_refresh(
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     return _run(writer, trigger_once)
 
+
+
+# DuckDB statement of the holdings once every ledger row has arrived.
+STREAMING_HOLDINGS_SQL = """
+SELECT ticker, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(quantity * price) AS DECIMAL(38,6)) AS total_position, count(*) AS trades
+FROM transac WHERE ticker IS NOT NULL GROUP BY ticker
+"""

@@ -80,3 +80,26 @@ def test_landed_matches_duckdb(spark, request, folder, name):
     names, expected = duck_rows(duck(root), LANDED_CASES[name])
     assert df.columns == names
     assert_same_rows(rows_of(df), expected)
+
+
+from marketbook.plans import jobs  # noqa: E402
+from marketbook.streaming import jobs as stream_jobs  # noqa: E402
+
+COMPOSED_CASES = {
+    "check_not_null": quality.CHECK_NOT_NULL_SQL,
+    "build_models": jobs.BUILD_MODELS_SQL,
+    "export_snapshot": jobs.EXPORT_SNAPSHOT_SQL,
+    "streaming_holdings": stream_jobs.STREAMING_HOLDINGS_SQL,
+    "stream_decode_quotes": payloads.DECODE_QUOTE_HISTORY_SQL,
+    "stream_decode_news": payloads.DECODE_NEWS_SQL,
+}
+
+
+@pytest.mark.parametrize("name", sorted(COMPOSED_CASES))
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_jobs_and_streams_match_duckdb(spark, request, folder, name):
+    root = request.getfixturevalue(folder)
+    df = getattr(warehouse, name)(spark, root)
+    names, expected = duck_rows(duck(root), COMPOSED_CASES[name])
+    assert df.columns == names
+    assert_same_rows(rows_of(df), expected)
