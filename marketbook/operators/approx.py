@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: the contract for
-# these reports is 5%, so 1% leaves a wide margin.
+# Relative standard deviation of the distinct-count sketch: these reports
+# promise counts within 5%, so 1% leaves a wide margin.
 DISTINCT_RSD = 0.01
 # Rank accuracy of percentile_approx: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000

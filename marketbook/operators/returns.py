@@ -1,8 +1,7 @@
 """Valuing positions against daily quotes.
 
 ``pl_x`` is **cost minus market value**: ``total_position - x * total_quantity``,
-so a gain is negative.  This is the convention of the published model and is
-kept on purpose; ``pl_x + position_x = total_position`` always holds.
+so a gain is negative, and ``pl_x + position_x = total_position`` always holds.
 
 Returns exist only on quoted days (no forward fill), and a quote stored twice
 for a ticker and day values the position twice.
