@@ -66,6 +66,7 @@ def test_timestamps_ignore_session_zone(spark):
 
 def test_json_helpers_never_raise(spark):
     schema = T.StructType([T.StructField("results", T.ArrayType(T.StringType()))])
+    # payloads made up for the test, one deliberately cut short
     df = spark.createDataFrame([('{"results":[]}',), ('{"results":["a"]}',), ("{bad",)], "p string")
     got = [r.f for r in df.select(first_element(json_extract("p", schema).getField("results")).alias("f")).collect()]
     assert got == [None, "a", None]

@@ -66,6 +66,7 @@ def _quote_doc(epochs):
 def test_decode_quotes_restarts_without_repeats(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     landing = os.path.join(work, "landing")
+    # the second response is made up and deliberately cut short
     part1 = [("AAAA3", _quote_doc([1704373200, 1704459600]), None), ("BBBB4", "{trunc", None)]
     part2 = [("BBBB4", _quote_doc([1704373200]), None), ("CCCC3", None, "HTTP 500")]
     _land_responses(spark, landing, "part1", part1)
