@@ -108,7 +108,13 @@ def unpromoted_quotes(
     old = stage.where(F.col("date") < cutoff).select(
         "ticker", "date", truncate_to_day("date").alias("day"), F.col("close").alias("new_close")
     )
-    stored = quotes.where(F.col("date").isNotNull()).withColumn("day", truncate_to_day("date"))
+    # only stored days the fetched bars can meet: a scalar lower bound that
+    # Parquet statistics turn into skipped row groups
+    first_day = old.select(F.min("day")).scalar()
+    stored = (
+        quotes.where(F.col("date").isNotNull() & (truncate_to_day("date") >= first_day))
+        .withColumn("day", truncate_to_day("date"))
+    )
     same_close = stored.select(
         "ticker", "day", F.col("close").alias("new_close")
     ).where(F.col("new_close").isNotNull()).distinct()
@@ -133,7 +139,12 @@ def late_news_lost(stage: DataFrame, news: DataFrame) -> DataFrame:
     mark = news.select(F.max(published_at())).scalar()
     ts = published_at()
     late = stage.where(ts.isNull() | (mark.isNotNull() & (ts <= mark)))
-    stored = news.select("id", "ticker").distinct()
+    # only stored rows sharing an id with the batch matter
+    stored = (
+        news.select("id", "ticker")
+        .join(late.select("id").distinct(), "id", "left_semi")
+        .distinct()
+    )
     return late.join(stored, ["id", "ticker"], "left_anti").select(
         "id", "ticker", "pubDate", "title"
     )
