@@ -18,7 +18,12 @@ from marketbook.functions.columns import window_cutoff
 from marketbook.functions.frames import align_to_schema, row_index
 from marketbook.operators.changes import load_audit
 from marketbook.operators.dimension import stocks_owned, ticker_universe
-from marketbook.operators.incremental import REFRESH_DAYS, append_after_mark, refresh_trailing_window
+from marketbook.operators.incremental import (
+    REFRESH_DAYS,
+    filter_after_mark,
+    published_at,
+    refresh_trailing_window,
+)
 from marketbook.operators.dimension import STOCKS_OWNED_SQL
 from marketbook.operators.ledger import DAILY_POSITIONS_SQL, daily_positions
 from marketbook.operators.returns import PORTFOLIO_RETURNS_SQL, portfolio_returns
@@ -34,6 +39,7 @@ from marketbook.sinks import (
     publish_once,
     publish_staged,
     replace_snapshot,
+    stage_publication,
     truncate_load,
 )
 from marketbook.sources.payloads import decode_asset_catalog
@@ -198,33 +204,77 @@ def load_quotes(
     return LoadResult(read_quote_history(spark, target), None, failed=failed)
 
 
+NEWS_MARK = "_mark_before"
+
+
+def append_news_once(
+    spark: SparkSession, new_rows: DataFrame | None, target: str, run_key: str
+) -> DataFrame:
+    """Append staged news rows to ``target`` exactly once, even across stops.
+
+    ``new_rows`` carries the rows to append plus ``_mark_before``, the mark
+    they were selected against; they are staged under ``run_key`` first (pass
+    ``None`` to resume a staged run).  Every staged row is newer than that
+    mark and, with a single writer, every stored row newer than it was
+    appended by this run, so the rows still missing are the staged multiset
+    minus those stored rows (``exceptAll``).  Returns the staged rows.
+    """
+    staged = completed_publication(spark, target, run_key)
+    if staged is None:
+        if new_rows is None:
+            raise ValueError(f"no staged news rows for run {run_key!r}")
+        staged = stage_publication(new_rows, target, run_key)
+    rows = spark.read.parquet(staged)
+    appended = align_to_schema(rows, NEWS)
+    if rows.isEmpty():
+        return appended
+    mark = rows.select(F.max(NEWS_MARK)).scalar()
+    ts = published_at()
+    already = align_to_schema(
+        spark.read.parquet(target).where(ts.isNotNull() & (mark.isNull() | (ts > mark))), NEWS
+    )
+    missing = materialize(
+        appended.exceptAll(already), f"{run_dir(spark, 'news_append')}/missing"
+    )
+    if not missing.isEmpty():
+        append_by_name(missing, target, NEWS)
+    return appended
+
+
 def load_news(
     assets: DataFrame,
     landed: DataFrame,
-    current: DataFrame,
     target: str,
     stage_path: str,
+    run_id: str,
 ) -> LoadResult:
     """Daily news load: stage the decoded batch, append what is newer than the mark.
 
-    The stage replaces the previous one, with a 0-based ``index``.  Rows are
-    appended by name only when some pass the mark; the stage is emptied after
-    a successful append.  ``audit`` holds the stage size, rows appended and
-    the publication marks before and after.  A rerun appends nothing.
+    The stage replaces the previous one, with a 0-based ``index``.  Rows
+    published after the latest publication time stored in ``target`` are
+    appended by name; the stage is emptied after a successful append.
+    ``audit`` holds the stage size, rows appended and the publication marks
+    before and after.  A rerun of a finished load appends nothing; a rerun of
+    a load stopped part-way (same ``run_id``) appends exactly the rows still
+    missing (see :func:`append_news_once`).
     """
     spark = assets.sparkSession
+    run_key = f"news|{run_id}"
+    if completed_publication(spark, target, run_key) is not None:
+        appended = append_news_once(spark, None, target, run_key)
+        return LoadResult(appended, None)
     work = run_dir(spark, "load_news")
     truncate_load(row_index(news_stage(assets, landed), "index"), stage_path, NEWS)
     stage = spark.read.parquet(stage_path)
+    current = align_to_schema(spark.read.parquet(target), NEWS)
     audit = materialize(load_audit(stage, current), f"{work}/audit")
-    new_rows = materialize(
-        align_to_schema(append_after_mark(current, stage), NEWS), f"{work}/new_rows"
-    )
-    n = new_rows.count()
+    mark = current.select(F.max(published_at())).scalar()
+    new_rows = align_to_schema(filter_after_mark(stage, mark), NEWS).withColumn(NEWS_MARK, mark)
+    appended = append_news_once(spark, new_rows, target, run_key)
+    n = appended.count()
     if n > 0:
-        append_by_name(new_rows, target, NEWS)
         truncate_load(empty_frame(spark, NEWS), stage_path, NEWS)
-    return LoadResult(new_rows, n, audit=audit)
+    return LoadResult(appended, n, audit=audit)
 
 
 def build_models(

@@ -340,7 +340,7 @@ def load_quotes(
     ).table
 
 
-def load_news(spark: SparkSession, root: str) -> DataFrame:
+def load_news(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Append newer landed articles to a copy of stock_news; returns the appended rows."""
     work = run_dir(spark, "load_news")
     target = f"{work}/stock_news"
@@ -348,9 +348,9 @@ def load_news(spark: SparkSession, root: str) -> DataFrame:
     return jobs.load_news(
         _t(spark, root, "assets_raw"),
         _t(spark, root, "news_payloads"),
-        spark.read.parquet(target),
         target,
         f"{work}/stg_stock_news",
+        run_id or str(RUN_AS_OF),
     ).table
 
 

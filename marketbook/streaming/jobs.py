@@ -24,11 +24,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketbook.functions.columns import window_cutoff
 from marketbook.functions.frames import align_to_schema, row_index
-from marketbook.operators.incremental import REFRESH_DAYS, append_after_mark
+from marketbook.operators.incremental import REFRESH_DAYS, filter_after_mark, published_at
 from marketbook.operators.staging import news_stage, quote_stage
-from marketbook.plans.jobs import publish_quote_refresh
+from marketbook.plans.jobs import NEWS_MARK, append_news_once, publish_quote_refresh
 from marketbook.schemas import AMOUNT, NEWS
-from marketbook.sinks import append_by_name
+from marketbook.sinks import completed_publication
 from marketbook.sources.payloads import NEWS_COLUMNS, decode_news, decode_quote_history
 
 
@@ -134,20 +134,25 @@ def stream_news_after_mark(
     """Append each micro-batch's articles newer than the target's current mark.
 
     The mark is re-read from ``target`` for every batch, so it advances as
-    batches land.  The rows appended by batch ``n`` are also written to
-    ``appended_log/batch=n``.
+    batches land.  Each batch's rows are staged before they are appended, so
+    a replayed batch appends exactly what is still missing; they are also
+    written to ``appended_log/batch=n``.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = spark.read.schema(NEWS).parquet(target)
-        stage = row_index(news_stage(assets, batch), "index")
-        new_rows = align_to_schema(append_after_mark(current, stage), NEWS)
-        log_path = f"{appended_log}/batch={batch_id}"
-        new_rows.write.mode("overwrite").parquet(log_path)
-        written = spark.read.schema(NEWS).parquet(log_path)
-        if not written.isEmpty():
-            append_by_name(written, target, NEWS)
+        run_key = f"stream|{checkpoint}|{batch_id}"
+        new_rows = None
+        if completed_publication(spark, target, run_key) is None:
+            current = spark.read.schema(NEWS).parquet(target)
+            mark = current.select(F.max(published_at())).scalar()
+            stage = row_index(news_stage(assets, batch), "index")
+            new_rows = align_to_schema(filter_after_mark(stage, mark), NEWS).withColumn(
+                NEWS_MARK, mark
+            )
+        # a replayed batch resumes from what it staged before
+        appended = append_news_once(spark, new_rows, target, run_key)
+        appended.write.mode("overwrite").parquet(f"{appended_log}/batch={batch_id}")
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     return _run(writer, trigger_once)

@@ -162,13 +162,37 @@ def test_load_news_twice_appends_once(spark):
     assets = spark.createDataFrame([("AAAA3", "stock")], "stock string, type string")
     items = [{"id": "n5", "content": {"id": "n5", "title": "x", "pubDate": "2024-01-12T00:00:00Z"}}]
     landed = _landed(spark, [("AAAA3.SA", json.dumps(items), None)])
-    first = jobs.load_news(assets, landed, spark.read.parquet(target), target, os.path.join(work, "stg"))
+    first = jobs.load_news(assets, landed, target, os.path.join(work, "stg"), "day1")
     assert first.rows_written == 1
-    second = jobs.load_news(assets, landed, spark.read.parquet(target), target, os.path.join(work, "stg"))
+    second = jobs.load_news(assets, landed, target, os.path.join(work, "stg"), "day2")
     assert second.rows_written == 0
     assert spark.read.parquet(target).count() == 2
 
 
+def test_load_news_resumes_a_partial_append(spark):
+    work = tempfile.mkdtemp(prefix="loads-")
+    target = os.path.join(work, "news")
+    stored = _news(spark, [("n1", "AAAA3.SA", "2024-01-10T12:00:00Z")])
+    stored.write.parquet(target)
+    assets = spark.createDataFrame([("AAAA3", "stock")], "stock string, type string")
+    # articles made up for the test, one of them repeated
+    items = [{"id": i, "content": {"id": i, "title": "x", "pubDate": p}}
+             for i, p in [("n5", "2024-01-12T00:00:00Z"), ("n6", "2024-01-13T00:00:00Z"),
+                          ("n6", "2024-01-13T00:00:00Z")]]
+    landed = _landed(spark, [("AAAA3.SA", json.dumps(items), None)])
+    done = jobs.load_news(assets, landed, target, os.path.join(work, "stg"), "day1")
+    assert done.rows_written == 3
+    full = sorted(tuple(r) for r in spark.read.parquet(target).collect())
+    # a stop during the append's commit leaves only some of the new rows stored
+    partial = stored.unionByName(spark.read.parquet(target).where("id = 'n6'").limit(1))
+    partial.write.mode("overwrite").parquet(os.path.join(work, "partial"))
+    spark.read.parquet(os.path.join(work, "partial")).write.mode("overwrite").parquet(target)
+    jobs.load_news(assets, landed, target, os.path.join(work, "stg"), "day1")
+    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == full
+    jobs.load_news(assets, landed, target, os.path.join(work, "stg"), "day1")
+    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == full
+
+
 def _month_files(target, month):
     folder = os.path.join(target, f"month={month}")
     return sorted((f, os.path.getmtime(os.path.join(folder, f))) for f in os.listdir(folder))
