@@ -403,7 +403,7 @@ def streaming_holdings(spark: SparkSession, root: str) -> DataFrame:
     streaming.streaming_holdings(
         _landing(spark, root, "transac", TRANSAC), f"{work}/holdings", f"{work}/checkpoint"
     )
-    return spark.read.parquet(f"{work}/holdings")
+    return streaming.read_holdings(spark, f"{work}/holdings")
 
 
 def stream_news_after_mark(spark: SparkSession, root: str) -> DataFrame:

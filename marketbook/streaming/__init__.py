@@ -8,6 +8,7 @@ repeating rows.  ``trigger_once=True`` processes what has arrived and stops.
 
 from marketbook.streaming.jobs import (
     landing_stream,
+    read_holdings,
     stream_decode_news,
     stream_decode_quotes,
     stream_news_after_mark,
@@ -17,6 +18,7 @@ from marketbook.streaming.jobs import (
 
 __all__ = [
     "landing_stream",
+    "read_holdings",
     "stream_decode_news",
     "stream_decode_quotes",
     "stream_news_after_mark",

@@ -3,7 +3,8 @@
 * ``stream_decode_quotes`` / ``stream_decode_news``: stateless decode of each
   landed file into an append-only Parquet folder (exactly-once file sink).
 * ``streaming_holdings``: net shares, net cost and trade count per ticker,
-  kept in the state store; each micro-batch rewrites the small result table.
+  kept in the state store; each micro-batch rewrites only the hash buckets of
+  the tickers it changed.
 * ``stream_news_after_mark``: each micro-batch appends its articles newer than
   the target's high-water mark, which therefore advances batch by batch.
 * ``stream_quote_refresh``: each micro-batch replaces, for the tickers it
@@ -28,7 +29,12 @@ from marketbook.operators.incremental import REFRESH_DAYS, filter_after_mark, pu
 from marketbook.operators.staging import news_stage, quote_stage
 from marketbook.plans.jobs import NEWS_MARK, append_news_once, publish_quote_refresh
 from marketbook.schemas import AMOUNT, NEWS
-from marketbook.sinks import completed_publication
+from marketbook.sinks import (
+    completed_publication,
+    partitioned_by,
+    publish_once,
+    stage_publication,
+)
 from marketbook.sources.payloads import NEWS_COLUMNS, decode_news, decode_quote_history
 
 
@@ -101,22 +107,54 @@ def holdings_aggregate(trades: DataFrame) -> DataFrame:
     )
 
 
+HOLDING_BUCKETS = 64
+_BUCKET = "bucket"
+
+
+def read_holdings(spark: SparkSession, output: str) -> DataFrame:
+    """The current holdings table written by :func:`streaming_holdings`."""
+    return spark.read.parquet(output).select("ticker", "total_quantity", "total_position", "trades")
+
+
 def streaming_holdings(
-    stream: DataFrame, output: str, checkpoint: str, trigger_once: bool = True
+    stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger_once: bool = True,
+    buckets: int = HOLDING_BUCKETS,
 ) -> StreamingQuery:
     """Maintain per-ticker holdings as ledger rows arrive.
 
     The running sums live in the checkpointed state store (one entry per
-    ticker); every micro-batch overwrites ``output`` with the full, current
-    table, so a replayed batch rewrites the same content.
+    ticker).  In update mode each micro-batch yields only the tickers it
+    changed; ``output`` is partitioned by a hash bucket of the ticker, and a
+    batch rewrites only the buckets holding its tickers (dynamic partition
+    overwrite), so its cost follows the batch, not the number of tickers.
+    The batch's rows and the merged buckets are staged under the batch id, so
+    a replayed batch republishes the same content.
     """
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        key = f"holdings|{checkpoint}|{batch_id}"
+        bucket = F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast(T.IntegerType())
+        staged = spark.read.parquet(
+            stage_publication(changed.withColumn(_BUCKET, bucket), output, f"{key}|changed")
+        )
+        if not partitioned_by(spark, output, _BUCKET):
+            publish_once(staged, output, f"{key}|merged", _BUCKET)
+            return
+        kept = (
+            spark.read.parquet(output)
+            .join(staged.select(_BUCKET).distinct(), _BUCKET, "left_semi")
+            .join(staged.select("ticker"), "ticker", "left_anti")
+        )
+        merged = kept.unionByName(staged)
+        publish_once(merged, output, f"{key}|merged", _BUCKET, dynamic=True)
 
     writer = (
         holdings_aggregate(stream)
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )

@@ -132,3 +132,29 @@ def test_quote_refresh_keeps_tickers_outside_the_batch(spark):
         ("AAAA3", T(2024, 1, 12, 13)),
         ("BBBB4", T(2024, 1, 12, 13)),
     ]
+
+
+def test_holdings_batch_rewrites_only_its_buckets(spark):
+    from pyspark.sql import functions as F
+
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    d = dt.date(2024, 1, 4)
+    tickers = [f"T{i:03d}" for i in range(40)]
+    _land(spark, landing, [(d, t, 1, Decimal(1)) for t in tickers], "part1")
+
+    def run():
+        stream = spark.readStream.schema(TRANSAC).option("recursiveFileLookup", "true").parquet(landing)
+        streaming.streaming_holdings(stream, f"{work}/out", f"{work}/ckpt", buckets=8)
+
+    run()
+    buckets = sorted(p for p in os.listdir(f"{work}/out") if p.startswith("bucket="))
+    before = {b: sorted(os.listdir(os.path.join(work, "out", b))) for b in buckets}
+    _land(spark, landing, [(d, "T000", 5, Decimal(2))], "part2")
+    run()
+    changed = spark.range(1).select(F.pmod(F.xxhash64(F.lit("T000")), F.lit(8))).first()[0]
+    after = {b: sorted(os.listdir(os.path.join(work, "out", b))) for b in buckets}
+    assert [b for b in buckets if before[b] != after[b]] == [f"bucket={changed}"]
+    got = {r.ticker: (r.total_quantity, r.trades) for r in streaming.read_holdings(spark, f"{work}/out").collect()}
+    assert len(got) == 40 and got["T000"] == (6, 2) and got["T039"] == (1, 1)
