@@ -9,6 +9,8 @@ for a ticker and day values the position twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,16 +20,16 @@ from marketbook.operators.ledger import daily_trade_totals
 from marketbook.schemas import AMOUNT
 
 POSITION_COLUMNS = ["dt", "ticker", "total_position", "total_quantity", "pm"]
-VALUED = ["open", "close", "high"]
+VALUED = ("open", "close", "high")
 
 
-def position_values(prices: list[str] = VALUED) -> list[Column]:
+def position_values(prices: Sequence[str] = VALUED) -> list[Column]:
     """``position_x = x * total_quantity`` for each price column ``x``."""
     qty = F.col("total_quantity")
     return [(F.col(x) * qty).cast(AMOUNT).alias(f"position_{x}") for x in prices]
 
 
-def profit_loss(prices: list[str] = VALUED) -> list[Column]:
+def profit_loss(prices: Sequence[str] = VALUED) -> list[Column]:
     """``pl_x = total_position - x * total_quantity``: cost minus value, a gain is negative."""
     qty = F.col("total_quantity")
     return [
