@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketbook.functions.columns import average_price, truncate_to_day
-from marketbook.schemas import AMOUNT
+from marketbook.schemas import AMOUNT, LEDGER_KEYS, require_types
 
 SEGMENT_COLUMNS = ["ticker", "start_dt", "end_dt", "total_position", "total_quantity"]
 
@@ -42,6 +42,7 @@ def daily_trade_totals(transac: DataFrame) -> DataFrame:
 
     Map-side partial aggregation collapses a hot ticker before the shuffle.
     """
+    require_types(transac, LEDGER_KEYS)
     return transac.groupBy("ticker", "transac_date").agg(
         F.sum(F.col("quantity") * F.col("price")).cast(AMOUNT).alias("total_position"),
         F.sum("quantity").cast(T.LongType()).alias("total_quantity"),
@@ -277,6 +278,7 @@ def current_holdings(transac: DataFrame, quotes: DataFrame) -> DataFrame:
     ``market_value = last_close * total_quantity`` and
     ``unrealized = market_value - total_position`` (null when either is null).
     """
+    require_types(transac, LEDGER_KEYS)
     last_day = last_quote_day(quotes)
     held = filter_open_positions(
         transac.where(F.col("transac_date") <= last_day)

@@ -170,3 +170,24 @@ NEWS_PAYLOAD = T.ArrayType(
         ]
     )
 )
+
+
+def require_types(df, expected: T.StructType) -> None:
+    """Raise ``TypeError`` unless ``df`` has each of ``expected``'s columns with its type.
+
+    A timestamp in place of the ledger's trade date, for instance, would
+    silently move a trade to the next day's balance.
+    """
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    wrong = [
+        f"{f.name}: expected {f.dataType.simpleString()}, got "
+        + (actual[f.name].simpleString() if f.name in actual else "nothing")
+        for f in expected.fields
+        if actual.get(f.name) != f.dataType
+    ]
+    if wrong:
+        raise TypeError("unexpected input columns: " + "; ".join(wrong))
+
+
+# The ledger columns positions depend on.
+LEDGER_KEYS = T.StructType([TRANSAC["transac_date"], TRANSAC["ticker"]])

@@ -193,3 +193,12 @@ def test_bounds_on_empty_and_reversed_inputs(spark, transac, quotes):
     assert ledger.calendar_spine(late, quotes).count() == 0
     assert ledger.month_start_positions(late, quotes).count() == 0
     assert ledger.calendar_spine(transac, quotes).count() == 6
+
+
+def test_ledger_dates_must_be_dates(spark, quotes):
+    t = spark.createDataFrame(
+        [(dt.datetime(2024, 1, 4, 15), "AAAA3", 1, Decimal(1))],
+        "transac_date timestamp, ticker string, quantity int, price decimal(18,6)",
+    )
+    with pytest.raises(TypeError, match="transac_date"):
+        ledger.daily_positions(t, quotes)
