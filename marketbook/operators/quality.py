@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from marketbook.functions.columns import epoch_start, truncate_to_day, window_cutoff
 from marketbook.operators.dimension import ticker_universe
 from marketbook.operators.incremental import REFRESH_DAYS, published_at
-from marketbook.operators.ledger import DAILY_POSITIONS_SQL, last_quote_day
+from marketbook.operators.ledger import DAILY_POSITIONS_SQL, daily_positions, last_quote_day
 from marketbook.operators.returns import PORTFOLIO_RETURNS_SQL
 
 LEDGER_COLUMNS = ["transac_date", "ticker", "quantity", "price"]
@@ -125,6 +125,29 @@ def trades_outside_day_range(transac: DataFrame, quotes: DataFrame) -> DataFrame
     )
 
 
+def unquoted_holding_days(transac: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Held ticker-days on market days that have no quote for that ticker.
+
+    A market day is a day on which any ticker has a quote.  These are the
+    positions the returns model skips without notice.  Market days number at
+    most the days of the calendar, a bound independent of the data volume, so
+    they are broadcast; held days are then anti-joined to the ticker's quote
+    days on ``(ticker, dt)``.
+    """
+    quote_days = (
+        quotes.where(F.col("date").isNotNull())
+        .select("ticker", truncate_to_day("date").alias("dt"))
+        .distinct()
+    )
+    market_days = quote_days.select("dt").distinct()
+    return (
+        daily_positions(transac, quotes)
+        .join(F.broadcast(market_days), "dt", "left_semi")
+        .join(quote_days, ["ticker", "dt"], "left_anti")
+        .select("dt", "ticker", "total_position", "total_quantity")
+    )
+
+
 def news_volume_daily(news: DataFrame) -> DataFrame:
     """Stored rows and distinct articles per ticker and publication day."""
     return (
@@ -242,3 +265,13 @@ UNION ALL SELECT 'portfolio_returns', 'dt', count(*) FILTER (WHERE dt IS NULL) F
 UNION ALL SELECT 'portfolio_returns', 'ticker', count(*) FILTER (WHERE ticker IS NULL) FROM r
 """
 )
+
+UNQUOTED_HOLDING_DAYS_SQL = (
+    "WITH p AS (" + DAILY_POSITIONS_SQL + ")\n"
+    + """
+SELECT p.dt, p.ticker, p.total_position, p.total_quantity FROM p
+WHERE p.dt IN (SELECT CAST(date AS DATE) FROM stock_quotes_history WHERE date IS NOT NULL)
+  AND NOT EXISTS (SELECT 1 FROM stock_quotes_history q
+                  WHERE q.ticker = p.ticker AND CAST(q.date AS DATE) = p.dt)
+"""
+)

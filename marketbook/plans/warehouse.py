@@ -174,6 +174,13 @@ def trades_outside_day_range(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def unquoted_holding_days(spark: SparkSession, root: str) -> DataFrame:
+    """Held ticker-days on market days without a quote for that ticker."""
+    return quality.unquoted_holding_days(
+        _t(spark, root, "transac"), _t(spark, root, "stock_quotes_history")
+    )
+
+
 def news_volume_daily(spark: SparkSession, root: str) -> DataFrame:
     """Stored rows and distinct articles per ticker and publication day."""
     return quality.news_volume_daily(_t(spark, root, "stock_news"))

@@ -40,6 +40,7 @@ CASES = {
     "trades_outside_day_range": quality.TRADES_OUTSIDE_DAY_RANGE_SQL,
     "news_volume_daily": quality.NEWS_VOLUME_DAILY_SQL,
     "latest_news_per_ticker": quality.LATEST_NEWS_PER_TICKER_SQL,
+    "unquoted_holding_days": quality.UNQUOTED_HOLDING_DAYS_SQL,
 }
 
 
