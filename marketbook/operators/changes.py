@@ -35,7 +35,9 @@ def set_changes(new: DataFrame, old: DataFrame, key: str) -> DataFrame:
     """
     sides = (
         new.select(F.col(key).alias(key), F.lit(1).alias("_new"), F.lit(0).alias("_old"))
-        .unionByName(old.select(F.col(key).alias(key), F.lit(0).alias("_new"), F.lit(1).alias("_old")))
+        .unionByName(
+            old.select(F.col(key).alias(key), F.lit(0).alias("_new"), F.lit(1).alias("_old"))
+        )
         .where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.max("_new").alias("_new"), F.max("_old").alias("_old"))
@@ -288,7 +290,8 @@ SELECT (SELECT count(*) FROM stage) AS stage_rows,
 def _failed_sql(endpoint: str, table: str, rows_sql: str, suffix: str) -> str:
     return f"""
 SELECT '{endpoint}' AS endpoint, u.ticker,
-       CASE WHEN l.ticker IS NULL THEN 'missing' WHEN l.failed THEN 'error' ELSE 'unusable' END AS reason
+       CASE WHEN l.ticker IS NULL THEN 'missing'
+            WHEN l.failed THEN 'error' ELSE 'unusable' END AS reason
 FROM (SELECT stock || '{suffix}' AS ticker FROM {_UNIVERSE}) u
 LEFT JOIN (SELECT DISTINCT ticker FROM ({rows_sql})) d ON u.ticker = d.ticker
 LEFT JOIN (SELECT ticker, arg_max(error IS NOT NULL, requested_at) AS failed

@@ -92,6 +92,7 @@ def append_after_mark(target: DataFrame, stage: DataFrame, column: str = "pubDat
 
 
 HIGH_WATER_MARK_SQL = """
-SELECT max(TRY_CAST(regexp_replace(trim(pubDate), '(Z|[+-][0-9]{2}:[0-9]{2})$', '') AS TIMESTAMP)) AS mark
+SELECT max(TRY_CAST(regexp_replace(trim(pubDate), '(Z|[+-][0-9]{2}:[0-9]{2})$', '')
+                    AS TIMESTAMP)) AS mark
 FROM stock_news
 """

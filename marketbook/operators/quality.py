@@ -195,7 +195,8 @@ _PARSE_PUBDATE = (
 )
 
 CHECK_LEDGER_NULLS_SQL = """
-SELECT 'transac_date' AS column_name, count(*) FILTER (WHERE transac_date IS NULL) AS nulls FROM transac
+SELECT 'transac_date' AS column_name,
+       count(*) FILTER (WHERE transac_date IS NULL) AS nulls FROM transac
 UNION ALL SELECT 'ticker', count(*) FILTER (WHERE ticker IS NULL) FROM transac
 UNION ALL SELECT 'quantity', count(*) FILTER (WHERE quantity IS NULL) FROM transac
 UNION ALL SELECT 'price', count(*) FILTER (WHERE price IS NULL) FROM transac
@@ -259,7 +260,8 @@ SELECT ticker, id, title, pubDate, provider_displayName FROM r WHERE rn = 1
 CHECK_NOT_NULL_SQL = (
     "WITH p AS (" + DAILY_POSITIONS_SQL + "), r AS (" + PORTFOLIO_RETURNS_SQL + ")\n"
     + """
-SELECT 'daily_positions' AS model, 'dt' AS column_name, count(*) FILTER (WHERE dt IS NULL) AS failures FROM p
+SELECT 'daily_positions' AS model, 'dt' AS column_name,
+       count(*) FILTER (WHERE dt IS NULL) AS failures FROM p
 UNION ALL SELECT 'daily_positions', 'ticker', count(*) FILTER (WHERE ticker IS NULL) FROM p
 UNION ALL SELECT 'portfolio_returns', 'dt', count(*) FILTER (WHERE dt IS NULL) FROM r
 UNION ALL SELECT 'portfolio_returns', 'ticker', count(*) FILTER (WHERE ticker IS NULL) FROM r

@@ -85,7 +85,9 @@ def value_segments(segments: DataFrame, quotes: DataFrame) -> DataFrame:
         F.trunc("start_dt", "month"), F.trunc("end_dt", "month"), F.expr("INTERVAL 1 MONTH")
     )
     starts = (
-        segments.select("ticker", "start_dt", seg_struct.alias("_seg"), F.explode(months).alias("_bucket"))
+        segments.select(
+            "ticker", "start_dt", seg_struct.alias("_seg"), F.explode(months).alias("_bucket")
+        )
         .select(
             "ticker",
             "_bucket",

@@ -36,12 +36,16 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def _quotes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "stock_quotes_history")
+
+
 # ------------------------------------------------------------- positions/returns
 
 
 def daily_positions(spark: SparkSession, root: str) -> DataFrame:
     """Shares, net cost and break-even price per calendar day and held ticker."""
-    return ledger.daily_positions(_t(spark, root, "transac"), _t(spark, root, "stock_quotes_history"))
+    return ledger.daily_positions(_t(spark, root, "transac"), _quotes(spark, root))
 
 
 def portfolio_returns(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +77,7 @@ def traded_tickers(spark: SparkSession, root: str) -> DataFrame:
 
 def calendar_bounds(spark: SparkSession, root: str) -> DataFrame:
     """First trade day and last quote day, over all tickers."""
-    return ledger.calendar_bounds(_t(spark, root, "transac"), _t(spark, root, "stock_quotes_history"))
+    return ledger.calendar_bounds(_t(spark, root, "transac"), _quotes(spark, root))
 
 
 def date_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -83,7 +87,7 @@ def date_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 def calendar_spine(spark: SparkSession, root: str) -> DataFrame:
     """Every day of the position calendar, weekends included."""
-    return ledger.calendar_spine(_t(spark, root, "transac"), _t(spark, root, "stock_quotes_history"))
+    return ledger.calendar_spine(_t(spark, root, "transac"), _quotes(spark, root))
 
 
 def month_start_positions(spark: SparkSession, root: str) -> DataFrame:
@@ -95,12 +99,12 @@ def month_start_positions(spark: SparkSession, root: str) -> DataFrame:
 
 def position_segments(spark: SparkSession, root: str) -> DataFrame:
     """Maximal runs of days with an unchanged held position."""
-    return ledger.position_segments(_t(spark, root, "transac"), _t(spark, root, "stock_quotes_history"))
+    return ledger.position_segments(_t(spark, root, "transac"), _quotes(spark, root))
 
 
 def current_holdings(spark: SparkSession, root: str) -> DataFrame:
     """Holdings on the last calendar day valued at each ticker's latest close."""
-    return ledger.current_holdings(_t(spark, root, "transac"), _t(spark, root, "stock_quotes_history"))
+    return ledger.current_holdings(_t(spark, root, "transac"), _quotes(spark, root))
 
 
 def portfolio_daily_value(spark: SparkSession, root: str) -> DataFrame:
