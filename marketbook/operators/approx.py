@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 # promise counts within 5%, so 1% leaves a wide margin.
 DISTINCT_RSD = 0.01
 # Rank accuracy of percentile_approx: the rank error is at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+# The reports promise 1% of n; 0.1% keeps a tenfold margin while each
+# ticker's summary stays small, which matters with millions of tickers.
+QUANTILE_ACCURACY = 1_000
 PRICE_QUANTILES = (0.05, 0.5, 0.95)
 
 
