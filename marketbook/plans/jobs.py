@@ -213,13 +213,16 @@ def append_news_once(
     """Append staged news rows to ``target`` exactly once, even across stops.
 
     ``new_rows`` carries the rows to append plus ``_mark_before``, the mark
-    they were selected against; they are staged under ``run_key`` first (pass
-    ``None`` to resume a staged run).  Every staged row is newer than that
-    mark and, with a single writer, every stored row newer than it was
-    appended by this run, so the rows still missing are the staged multiset
-    minus those stored rows (``exceptAll``).  Returns the staged rows.
+    they were selected against; they are staged under ``run_key`` and then
+    appended.  When rows were already staged under ``run_key`` (a run stopped
+    part-way; ``new_rows`` may then be ``None``), the run resumes: every staged
+    row is newer than that mark and, with a single writer, every stored row
+    newer than it was appended by this run, so the rows still missing are the
+    staged multiset minus those stored rows (``exceptAll``).  Returns the
+    staged rows.
     """
     staged = completed_publication(spark, target, run_key)
+    resuming = staged is not None
     if staged is None:
         if new_rows is None:
             raise ValueError(f"no staged news rows for run {run_key!r}")
@@ -228,16 +231,18 @@ def append_news_once(
     appended = align_to_schema(rows, NEWS)
     if rows.isEmpty():
         return appended
-    mark = rows.select(F.max(NEWS_MARK)).scalar()
-    ts = published_at()
-    already = align_to_schema(
-        spark.read.parquet(target).where(ts.isNotNull() & (mark.isNull() | (ts > mark))), NEWS
-    )
-    missing = materialize(
-        appended.exceptAll(already), f"{run_dir(spark, 'news_append')}/missing"
-    )
-    if not missing.isEmpty():
-        append_by_name(missing, target, NEWS)
+    missing = appended
+    if resuming:
+        mark = rows.select(F.max(NEWS_MARK)).scalar()
+        ts = published_at()
+        already = align_to_schema(
+            spark.read.parquet(target).where(ts.isNotNull() & (mark.isNull() | (ts > mark))),
+            NEWS,
+        )
+        missing = materialize(
+            appended.exceptAll(already), f"{run_dir(spark, 'news_append')}/missing"
+        )
+    append_by_name(missing, target, NEWS)
     return appended
 
 
