@@ -225,7 +225,8 @@ def load_audit(stage: DataFrame, news: DataFrame) -> DataFrame:
 # with the 7-day window (cutoff 2024-06-28 18:00).
 
 _AS_OF = "TIMESTAMP '2024-07-05 18:00:00'"
-_CUTOFF = "TIMESTAMP '2024-06-28 18:00:00'"
+CUTOFF_SQL = "TIMESTAMP '2024-06-28 18:00:00'"
+_CUTOFF = CUTOFF_SQL
 _UNIVERSE = "(SELECT DISTINCT stock FROM assets_raw WHERE type = 'stock')"
 _PUB = "TRY_CAST(regexp_replace(trim({c}), '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', '') AS TIMESTAMP)"
 
@@ -324,11 +325,3 @@ SELECT stock, 'added' AS change FROM n WHERE stock NOT IN (SELECT stock FROM o)
 UNION ALL
 SELECT stock, 'dropped' FROM o WHERE stock NOT IN (SELECT stock FROM n)
 """
-
-LOAD_QUOTES_SQL = f"""
-SELECT date, open, high, low, close, volume, adjustedClose, ticker, loaded_at
-FROM stock_quotes_history WHERE date < {_CUTOFF} OR date IS NULL
-UNION ALL
-SELECT date, open, high, low, close, volume, adjustedClose, ticker, loaded_at
-FROM ({QUOTE_STAGE_SQL}) WHERE date >= {_CUTOFF}
-"""

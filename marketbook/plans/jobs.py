@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketbook.functions.columns import window_cutoff
 from marketbook.functions.frames import align_to_schema, row_index
-from marketbook.operators.changes import load_audit
+from marketbook.operators.changes import CUTOFF_SQL, QUOTE_STAGE_SQL, load_audit
 from marketbook.operators.dimension import stocks_owned, ticker_universe
 from marketbook.operators.incremental import (
     REFRESH_DAYS,
@@ -346,3 +346,13 @@ BACKED_UP_TABLES = [
 EXPORT_SNAPSHOT_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in BACKED_UP_TABLES
 )
+
+
+# The quote refresh of the landed run of 2024-07-05 18:00 with the 7-day window.
+LOAD_QUOTES_SQL = f"""
+SELECT date, open, high, low, close, volume, adjustedClose, ticker, loaded_at
+FROM stock_quotes_history WHERE date < {CUTOFF_SQL} OR date IS NULL
+UNION ALL
+SELECT date, open, high, low, close, volume, adjustedClose, ticker, loaded_at
+FROM ({QUOTE_STAGE_SQL}) WHERE date >= {CUTOFF_SQL}
+"""

@@ -10,8 +10,10 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duck, duck_rows, rows_of
-from marketbook.operators import dimension, incremental, ledger, quality, returns
-from marketbook.plans import warehouse
+from marketbook.operators import changes, dimension, incremental, ledger, quality, returns
+from marketbook.plans import jobs, warehouse
+from marketbook.sources import payloads
+from marketbook.streaming import jobs as stream_jobs
 
 CASES = {
     "daily_trade_totals": ledger.DAILY_TRADE_TOTALS_SQL,
@@ -54,9 +56,6 @@ def test_matches_duckdb(spark, request, folder, name):
     assert_same_rows(rows_of(df), expected)
 
 
-from marketbook.operators import changes  # noqa: E402
-from marketbook.sources import payloads  # noqa: E402
-
 LANDED_CASES = {
     "decode_quote_history": payloads.DECODE_QUOTE_HISTORY_SQL,
     "decode_stock_info": payloads.DECODE_STOCK_INFO_SQL,
@@ -69,7 +68,7 @@ LANDED_CASES = {
     "failed_fetches": changes.FAILED_FETCHES_SQL,
     "info_snapshot_changes": changes.INFO_SNAPSHOT_CHANGES_SQL,
     "asset_catalog_changes": changes.ASSET_CATALOG_CHANGES_SQL,
-    "load_quotes": changes.LOAD_QUOTES_SQL,
+    "load_quotes": jobs.LOAD_QUOTES_SQL,
 }
 
 
@@ -83,9 +82,6 @@ def test_landed_matches_duckdb(spark, request, folder, name):
     assert_same_rows(rows_of(df), expected)
 
 
-from marketbook.plans import jobs  # noqa: E402
-from marketbook.streaming import jobs as stream_jobs  # noqa: E402
-
 COMPOSED_CASES = {
     "check_not_null": quality.CHECK_NOT_NULL_SQL,
     "build_models": jobs.BUILD_MODELS_SQL,
