@@ -226,7 +226,6 @@ def load_audit(stage: DataFrame, news: DataFrame) -> DataFrame:
 
 _AS_OF = "TIMESTAMP '2024-07-05 18:00:00'"
 CUTOFF_SQL = "TIMESTAMP '2024-06-28 18:00:00'"
-_CUTOFF = CUTOFF_SQL
 _UNIVERSE = "(SELECT DISTINCT stock FROM assets_raw WHERE type = 'stock')"
 _PUB = "TRY_CAST(regexp_replace(trim({c}), '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$', '') AS TIMESTAMP)"
 
@@ -242,9 +241,9 @@ NEWS_STAGE_SQL = news_rows_sql(
 QUOTE_REFRESH_CHANGES_SQL = f"""
 WITH stage AS ({QUOTE_STAGE_SQL}),
 r AS (SELECT ticker, CAST(date AS DATE) AS d, count(*) AS n FROM stock_quotes_history
-      WHERE date >= {_CUTOFF} GROUP BY 1, 2),
+      WHERE date >= {CUTOFF_SQL} GROUP BY 1, 2),
 a AS (SELECT ticker, CAST(date AS DATE) AS d, count(*) AS n FROM stage
-      WHERE date >= {_CUTOFF} GROUP BY 1, 2),
+      WHERE date >= {CUTOFF_SQL} GROUP BY 1, 2),
 j AS (SELECT coalesce(r.ticker, a.ticker) AS ticker, r.n AS rn, a.n AS an
       FROM r FULL JOIN a ON r.ticker = a.ticker AND r.d = a.d)
 SELECT ticker, CAST(coalesce(sum(rn), 0) AS BIGINT) AS removed,
@@ -255,7 +254,7 @@ FROM j GROUP BY ticker HAVING coalesce(sum(rn), 0) > 0 OR coalesce(sum(an), 0) >
 
 UNPROMOTED_QUOTES_SQL = f"""
 WITH stage AS ({QUOTE_STAGE_SQL}),
-old AS (SELECT ticker, date, CAST(date AS DATE) AS d, close FROM stage WHERE date < {_CUTOFF}),
+old AS (SELECT ticker, date, CAST(date AS DATE) AS d, close FROM stage WHERE date < {CUTOFF_SQL}),
 st AS (SELECT ticker, CAST(date AS DATE) AS d, max(close) AS mx FROM stock_quotes_history
        WHERE date IS NOT NULL GROUP BY 1, 2)
 SELECT o.ticker, o.date, CASE WHEN st.ticker IS NULL THEN 'backfill' ELSE 'revision' END AS kind,
