@@ -251,3 +251,12 @@ def test_load_quotes_rerun_after_stop_republishes(spark):
     again = jobs.load_quotes(assets, landed, target, os.path.join(work, "stg"), AS_OF).table
     assert sorted(tuple(r) for r in again.collect()) == first
     assert [float(r.close) for r in sorted(again.collect(), key=lambda r: r.date)] == [11.0, 12.0]
+
+
+def test_row_index_is_stable_across_recomputation(spark):
+    df = spark.range(0, 500).selectExpr("id", "cast(id * 7 % 13 AS string) AS s")
+    first = {r.id: r["index"] for r in row_index(df, "index").collect()}
+    reshuffled = df.repartition(7, "s")
+    second = {r.id: r["index"] for r in row_index(reshuffled, "index").collect()}
+    assert first == second
+    assert sorted(first.values()) == list(range(500))
