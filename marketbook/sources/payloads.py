@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketbook.functions.columns import epoch_to_timestamp, first_element, json_extract
 from marketbook.schemas import (
@@ -139,15 +140,53 @@ def decode_news(landed: DataFrame) -> DataFrame:
     )
 
 
+# Minimal shapes for counting decoded rows: one field per element is enough
+# to count elements, and parsing fewer fields is cheaper than the full decode.
+_QUOTE_COUNT = T.StructType(
+    [
+        T.StructField(
+            "results",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField(
+                            "historicalDataPrice",
+                            T.ArrayType(T.StructType([T.StructField("date", T.LongType())])),
+                        )
+                    ]
+                )
+            ),
+        )
+    ]
+)
+_INFO_COUNT = T.StructType(
+    [
+        T.StructField(
+            "results", T.ArrayType(T.StructType([T.StructField("symbol", T.StringType())]))
+        )
+    ]
+)
+_NEWS_COUNT = T.ArrayType(T.StructType([T.StructField("id", T.StringType())]))
+
+
+def _counted_array(endpoint: str) -> Column:
+    if endpoint == "quotes":
+        results = json_extract("payload", _QUOTE_COUNT).getField("results")
+        return first_element(results).getField("historicalDataPrice")
+    if endpoint == "info":
+        return json_extract("payload", _INFO_COUNT).getField("results")
+    is_array = F.ltrim(F.col("payload")).startswith("[")
+    return F.when(is_array, json_extract("payload", _NEWS_COUNT))
+
+
 def decoded_row_counts(landed: DataFrame, endpoint: str) -> DataFrame:
     """Per landed response: ``ticker``, ``requested_at``, ``error`` and ``rows``.
 
     ``rows`` is how many rows the endpoint's decoder yields for that response
-    (0 for failed, truncated or empty ones).  Used to report failed fetches
-    without decoding twice.
+    (0 for failed, truncated or empty ones), counted against minimal shapes
+    of the same arrays.  Used to report failed fetches.
     """
-    arrays = {"quotes": quote_bars, "info": info_results, "news": news_items}
-    arr = arrays[endpoint]()
+    arr = _counted_array(endpoint)
     rows = F.when(F.col("error").isNull(), F.coalesce(F.size(arr), F.lit(0))).otherwise(0)
     return landed.select(
         "ticker", "requested_at", "error", F.greatest(rows, F.lit(0)).cast("long").alias("rows")
