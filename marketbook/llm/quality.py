@@ -34,8 +34,8 @@ class Trait:
 TRAITS = (
     Trait("letter_share", high_is_bad=False, slack=0.12),
     Trait("symbol_share", high_is_bad=True, slack=0.08),
-    Trait("dup_line_share", high_is_bad=True, slack=0.30),
-    Trait("repeat_share", high_is_bad=True, slack=0.30),
+    Trait("dup_line_share", high_is_bad=True, slack=0.40),
+    Trait("repeat_share", high_is_bad=True, slack=0.40),
 )
 
 
