@@ -9,8 +9,19 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketbook.llm import exact_dedup, mixing, packing, quality, simhash
+from marketbook.llm import (
+    exact_dedup,
+    licenses,
+    mixing,
+    packing,
+    quality,
+    simhash,
+    toxicity,
+    url_rules,
+    warc,
+)
 from marketbook.session import read_table, run_dir
 
 
@@ -51,3 +62,46 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
         "kept",
         *(t.name for t in quality.TRAITS),
     )
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices of every document, with places and labels."""
+    return licenses.summarize(licenses.find_notices(read_table(spark, root, "documents")))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.train(toxicity.sample_labels(docs, labels.where(~held_out).select("doc_id", "toxic")))
+    return toxicity.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted"),
+    )
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every page and list the records as read back from the archives."""
+    archives = warc.write_archives(read_table(spark, root, "pages"), run_dir(spark, "web-archives"))
+    return warc.read_archives(archives, payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+#: Host and path of each rule as one text, and whether it allows.
+URL_RULES = [
+    ("com/", True),
+    ("example.com/en/", False),
+    ("www.example.com/en/", True),
+    ("net/es/", False),
+    ("net/fr/", False),
+]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every page's URL is allowed, by rule or else by its host's name."""
+    pages = read_table(spark, root, "pages")
+    rules = spark.createDataFrame(URL_RULES, "rule string, allow boolean")
+    return url_rules.judge_urls(pages, rules, url_rules.spam_hosts(pages))
