@@ -268,6 +268,9 @@ def read_archives(archives: DataFrame, payload: bool = True) -> DataFrame:
 
     ranges = archives.select("path").mapInArrow(locate, "path string, start long, lengths array<long>")
     kinds = {pa.int64(): "long", pa.string(): "string", pa.binary(): "binary"}
-    return ranges.repartition(F.xxhash64("path", "start")).mapInArrow(
+    # A range is a few bytes here but megabytes to fetch, so the number of tasks is fixed:
+    # left to itself, Spark would join such small partitions into one.
+    tasks = max(archives.sparkSession.sparkContext.defaultParallelism, 8 * archives.count())
+    return ranges.repartition(tasks, "path", "start").mapInArrow(
         fetch, ", ".join(f"{f.name} {kinds[f.type]}" for f in fields)
     )
