@@ -9,11 +9,9 @@ from marketbook.functions.columns import (
     exchange_symbol,
     first_element,
     json_extract,
-    money,
     parse_iso_timestamp,
     timestamp_to_text,
     truncate_to_day,
-    whole_number,
     window_cutoff,
 )
 from marketbook.functions.frames import (
@@ -35,13 +33,11 @@ __all__ = [
     "first_element",
     "flatten_struct",
     "json_extract",
-    "money",
     "parse_iso_timestamp",
     "row_index",
     "stamp_loaded_at",
     "timestamp_to_text",
     "truncate_to_day",
     "union_batches",
-    "whole_number",
     "window_cutoff",
 ]

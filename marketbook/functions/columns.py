@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketbook.schemas import AMOUNT
 
 # Suffix the news provider expects after a B3 symbol.
 EXCHANGE_SUFFIX = ".SA"
@@ -83,16 +82,6 @@ def average_price(position: Column | str, quantity: Column | str) -> Column:
     return F.try_divide(_col(position).cast("double"), _col(quantity).cast("double"))
 
 
-def money(c: Column | str) -> Column:
-    """Cast to the amount type used for positions and profit/loss."""
-    return _col(c).cast(AMOUNT)
-
-
-def whole_number(c: Column | str) -> Column:
-    """Round half away from zero, then cast to a 64-bit integer."""
-    return F.round(_col(c)).cast(T.LongType())
-
-
 def json_extract(payload: Column | str, schema: T.DataType) -> Column:
     """Parse JSON text against a declared schema; unparseable text gives null fields."""
     return F.from_json(_col(payload), schema)

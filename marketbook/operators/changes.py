@@ -9,16 +9,17 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketbook.functions.columns import exchange_symbol, truncate_to_day, window_cutoff
 from marketbook.operators.dimension import ticker_universe
 from marketbook.operators.incremental import (
     REFRESH_DAYS,
-    append_after_mark,
     published_at,
 )
+from marketbook.operators.staging import for_universe
+from marketbook.session import materialize, run_dir
 from marketbook.sources.payloads import (
     DECODE_ASSET_CATALOG_SQL,
     decoded_row_counts,
@@ -106,15 +107,24 @@ def unpromoted_quotes(
     whose close matches a stored close are not reported.  ``stored_close`` is
     the greatest stored close of that day.
     """
+    spark = stage.sparkSession
     cutoff = window_cutoff(as_of, days)
-    old = stage.where(F.col("date") < cutoff).select(
-        "ticker", "date", truncate_to_day("date").alias("day"), F.col("close").alias("new_close")
+    old = materialize(  # parsed once, then used three times
+        stage.where(F.col("date") < cutoff).select(
+            "ticker", "date", truncate_to_day("date").alias("day"), F.col("close").alias("new_close")
+        ),
+        f"{run_dir(spark, 'unpromoted_quotes')}/stage",
     )
-    # only stored days the fetched bars can meet: a scalar lower bound that
-    # Parquet statistics turn into skipped row groups
-    first_day = old.select(F.min("day")).scalar()
+    # Only stored days the fetched bars can meet; a plain bound on the stored column
+    # reaches the Parquet scan and skips older files.
+    first_day = old.agg(F.min("day")).first()[0]
     stored = (
-        quotes.where(F.col("date").isNotNull() & (truncate_to_day("date") >= first_day))
+        quotes.where(F.col("date") >= F.lit(str(first_day)).cast("timestamp_ntz"))
+        if first_day
+        else quotes.limit(0)
+    )
+    stored = (
+        stored
         .withColumn("day", truncate_to_day("date"))
     )
     same_close = stored.select(
@@ -172,7 +182,7 @@ def failed_fetches(
             else universe
         )
         per_key = (
-            decoded_row_counts(responses, endpoint)
+            decoded_row_counts(for_universe(responses, keys), endpoint)
             .groupBy("ticker")
             .agg(
                 F.sum("rows").alias("_rows"),
@@ -197,26 +207,32 @@ def failed_fetches(
     return out
 
 
-def load_audit(stage: DataFrame, news: DataFrame) -> DataFrame:
+def load_audit(stage: DataFrame, news: DataFrame, mark: Column | None = None) -> DataFrame:
     """The figures a news load reports, as one row.
 
-    ``stage_rows``, ``stage_max_pubdate``, ``mark_before`` (stored),
-    ``new_rows`` (to append) and ``mark_after`` (stored plus appended).
+    ``stage_rows``, ``stage_max_pubdate``, ``mark_before`` (stored, or ``mark`` if
+    given), ``new_rows`` (to append) and ``mark_after`` (stored plus appended).
+    Reads each input once: only rows newer than the mark are appended, so the mark
+    afterwards is the later of the two.
     """
-    appended = append_after_mark(news, stage)
-    ts = published_at()
-    tagged = (
-        stage.select(ts.alias("ts"), F.lit("stage").alias("_src"))
-        .unionByName(news.select(ts.alias("ts"), F.lit("target").alias("_src")))
-        .unionByName(appended.select(ts.alias("ts"), F.lit("new").alias("_src")))
+    mark = news.select(F.max(published_at())).scalar() if mark is None else mark
+    ts = F.col("ts")
+    counted = (
+        stage.select(published_at().alias("ts"))
+        .withColumn("_mark", mark)
+        .agg(
+            F.count(F.lit(1)).alias("stage_rows"),
+            F.max("ts").alias("stage_max_pubdate"),
+            F.count_if(ts.isNotNull() & (F.col("_mark").isNull() | (ts > F.col("_mark")))).alias("new_rows"),
+        )
+        .withColumn("mark_before", mark)
     )
-    src = F.col("_src")
-    return tagged.agg(
-        F.count_if(src == "stage").cast("long").alias("stage_rows"),
-        F.max(F.when(src == "stage", F.col("ts"))).alias("stage_max_pubdate"),
-        F.max(F.when(src == "target", F.col("ts"))).alias("mark_before"),
-        F.count_if(src == "new").cast("long").alias("new_rows"),
-        F.max(F.when(src != "stage", F.col("ts"))).alias("mark_after"),
+    return counted.select(
+        "stage_rows",
+        "stage_max_pubdate",
+        "mark_before",
+        "new_rows",
+        F.greatest("mark_before", "stage_max_pubdate").alias("mark_after"),
     )
 
 

@@ -81,11 +81,6 @@ def date_bounds(df: DataFrame, column: str) -> DataFrame:
     return df.agg(F.min(column).alias("min_date"), F.max(column).alias("max_date"))
 
 
-def first_trade_day(transac: DataFrame) -> Column:
-    """Scalar column: the earliest non-null trade date (null when none)."""
-    return transac.select(F.min("transac_date")).scalar()
-
-
 def last_quote_day(quotes: DataFrame) -> Column:
     """Scalar column: the day of the latest quote over all tickers (null when none)."""
     return quotes.select(truncate_to_day(F.max("date"))).scalar()
@@ -344,92 +339,3 @@ FROM (SELECT min(transac_date) AS lo FROM transac) a,
      generate_series(CAST(a.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) AS g(d)
 WHERE a.lo <= b.hi
 """
-
-_CALENDAR_CTE = """
-cal AS (
-  SELECT CAST(d AS DATE) AS dt
-  FROM (SELECT min(transac_date) AS lo FROM transac) a,
-       (SELECT CAST(max(date) AS DATE) AS hi FROM stock_quotes_history) b,
-       generate_series(CAST(a.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) AS g(d)
-  WHERE a.lo <= b.hi),
-totals AS (
-  SELECT ticker, transac_date, sum(quantity * price) AS pos, sum(quantity) AS qty
-  FROM transac WHERE transac_date IS NOT NULL GROUP BY ticker, transac_date)
-"""
-
-DAILY_POSITIONS_SQL = (
-    "WITH "
-    + _CALENDAR_CTE
-    + """
-SELECT c.dt, t.ticker,
-       CAST(sum(t.pos) AS DECIMAL(38,6)) AS total_position,
-       CAST(sum(t.qty) AS BIGINT) AS total_quantity,
-       CAST(sum(t.pos) AS DOUBLE) / CAST(sum(t.qty) AS DOUBLE) AS pm
-FROM cal c JOIN totals t ON t.transac_date <= c.dt
-GROUP BY c.dt, t.ticker
-HAVING sum(t.qty) > 0
-"""
-)
-
-MONTH_START_POSITIONS_SQL = (
-    "WITH "
-    + _CALENDAR_CTE
-    + """
-SELECT c.dt, t.ticker,
-       CAST(sum(t.pos) AS DECIMAL(38,6)) AS total_position,
-       CAST(sum(t.qty) AS BIGINT) AS total_quantity
-FROM cal c JOIN totals t ON t.transac_date <= c.dt
-WHERE day(c.dt) = 1
-GROUP BY c.dt, t.ticker
-"""
-)
-
-POSITION_SEGMENTS_SQL = (
-    "WITH "
-    + _CALENDAR_CTE
-    + """,
-pos AS (
-  SELECT c.dt, t.ticker, sum(t.pos) AS total_position, sum(t.qty) AS total_quantity
-  FROM cal c JOIN totals t ON t.transac_date <= c.dt
-  GROUP BY c.dt, t.ticker HAVING sum(t.qty) > 0),
-isl AS (
-  SELECT *, dt - CAST(row_number() OVER (
-           PARTITION BY ticker, total_position, total_quantity ORDER BY dt) AS INTEGER) AS grp
-  FROM pos)
-SELECT ticker, min(dt) AS start_dt, max(dt) AS end_dt,
-       CAST(any_value(total_position) AS DECIMAL(38,6)) AS total_position,
-       CAST(any_value(total_quantity) AS BIGINT) AS total_quantity,
-       CAST(any_value(total_position) AS DOUBLE) / CAST(any_value(total_quantity) AS DOUBLE) AS pm
-FROM isl
-GROUP BY ticker, total_position, total_quantity, grp
-"""
-)
-
-CURRENT_HOLDINGS_SQL = (
-    "WITH "
-    + _CALENDAR_CTE
-    + """,
-last AS (SELECT max(dt) AS dt FROM cal),
-held AS (
-  SELECT t.ticker, sum(t.pos) AS total_position, sum(t.qty) AS total_quantity
-  FROM last JOIN totals t ON t.transac_date <= last.dt
-  GROUP BY t.ticker HAVING sum(t.qty) > 0),
-ranked AS (
-  SELECT q.ticker, q.date, q.close,
-         row_number() OVER (PARTITION BY q.ticker
-                            ORDER BY q.date DESC, q.loaded_at DESC, q.close DESC NULLS LAST) AS rn
-  FROM stock_quotes_history q, last
-  WHERE CAST(q.date AS DATE) <= last.dt),
-lq AS (
-  SELECT ticker, CASE WHEN close IS NOT NULL THEN date END AS last_quote_date, close AS last_close
-  FROM ranked WHERE rn = 1)
-SELECT h.ticker,
-       CAST(h.total_position AS DECIMAL(38,6)) AS total_position,
-       CAST(h.total_quantity AS BIGINT) AS total_quantity,
-       CAST(h.total_position AS DOUBLE) / CAST(h.total_quantity AS DOUBLE) AS pm,
-       lq.last_quote_date, lq.last_close,
-       CAST(lq.last_close * h.total_quantity AS DECIMAL(38,6)) AS market_value,
-       CAST(lq.last_close * h.total_quantity - h.total_position AS DECIMAL(38,6)) AS unrealized
-FROM held h LEFT JOIN lq ON h.ticker = lq.ticker
-"""
-)

@@ -16,8 +16,7 @@ from pyspark.sql import types as T
 from marketbook.functions.columns import epoch_start, truncate_to_day, window_cutoff
 from marketbook.operators.dimension import ticker_universe
 from marketbook.operators.incremental import REFRESH_DAYS, published_at
-from marketbook.operators.ledger import DAILY_POSITIONS_SQL, daily_positions, last_quote_day
-from marketbook.operators.returns import PORTFOLIO_RETURNS_SQL
+from marketbook.operators.ledger import daily_positions, last_quote_day
 
 LEDGER_COLUMNS = ["transac_date", "ticker", "quantity", "price"]
 
@@ -256,24 +255,3 @@ r AS (
   FROM n WHERE ts IS NOT NULL)
 SELECT ticker, id, title, pubDate, provider_displayName FROM r WHERE rn = 1
 """
-
-CHECK_NOT_NULL_SQL = (
-    "WITH p AS (" + DAILY_POSITIONS_SQL + "), r AS (" + PORTFOLIO_RETURNS_SQL + ")\n"
-    + """
-SELECT 'daily_positions' AS model, 'dt' AS column_name,
-       count(*) FILTER (WHERE dt IS NULL) AS failures FROM p
-UNION ALL SELECT 'daily_positions', 'ticker', count(*) FILTER (WHERE ticker IS NULL) FROM p
-UNION ALL SELECT 'portfolio_returns', 'dt', count(*) FILTER (WHERE dt IS NULL) FROM r
-UNION ALL SELECT 'portfolio_returns', 'ticker', count(*) FILTER (WHERE ticker IS NULL) FROM r
-"""
-)
-
-UNQUOTED_HOLDING_DAYS_SQL = (
-    "WITH p AS (" + DAILY_POSITIONS_SQL + ")\n"
-    + """
-SELECT p.dt, p.ticker, p.total_position, p.total_quantity FROM p
-WHERE p.dt IN (SELECT CAST(date AS DATE) FROM stock_quotes_history WHERE date IS NOT NULL)
-  AND NOT EXISTS (SELECT 1 FROM stock_quotes_history q
-                  WHERE q.ticker = p.ticker AND CAST(q.date AS DATE) = p.dt)
-"""
-)

@@ -230,54 +230,3 @@ def portfolio_weights(returns: DataFrame) -> DataFrame:
         F.when(F.col("_day_total") != 0, F.col("_day_total")).cast("double"),
     )
     return joined.select("dt", "ticker", "position_close", weight.alias("weight"))
-
-
-PORTFOLIO_RETURNS_SQL = """
-WITH cal AS (
-  SELECT CAST(d AS DATE) AS dt
-  FROM (SELECT min(transac_date) AS lo FROM transac) a,
-       (SELECT CAST(max(date) AS DATE) AS hi FROM stock_quotes_history) b,
-       generate_series(CAST(a.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) AS g(d)
-  WHERE a.lo <= b.hi),
-totals AS (
-  SELECT ticker, transac_date, sum(quantity * price) AS pos, sum(quantity) AS qty
-  FROM transac WHERE transac_date IS NOT NULL GROUP BY ticker, transac_date),
-pm AS (
-  SELECT c.dt, t.ticker, CAST(sum(t.pos) AS DECIMAL(38,6)) AS total_position,
-         CAST(sum(t.qty) AS BIGINT) AS total_quantity,
-         CAST(sum(t.pos) AS DOUBLE) / CAST(sum(t.qty) AS DOUBLE) AS pm
-  FROM cal c JOIN totals t ON t.transac_date <= c.dt
-  GROUP BY c.dt, t.ticker HAVING sum(t.qty) > 0)
-SELECT pm.dt, pm.ticker, pm.total_position, pm.total_quantity, pm.pm,
-       CAST(sh.open * pm.total_quantity AS DECIMAL(38,6)) AS position_open,
-       CAST(sh.close * pm.total_quantity AS DECIMAL(38,6)) AS position_close,
-       CAST(sh.high * pm.total_quantity AS DECIMAL(38,6)) AS position_high,
-       CAST(pm.total_position - sh.open * pm.total_quantity AS DECIMAL(38,6)) AS pl_open,
-       CAST(pm.total_position - sh.close * pm.total_quantity AS DECIMAL(38,6)) AS pl_close,
-       CAST(pm.total_position - sh.high * pm.total_quantity AS DECIMAL(38,6)) AS pl_high
-FROM pm JOIN stock_quotes_history sh
-  ON CAST(sh.date AS DATE) = pm.dt AND sh.ticker = pm.ticker
-"""
-
-PORTFOLIO_DAILY_VALUE_SQL = (
-    "WITH r AS ("
-    + PORTFOLIO_RETURNS_SQL
-    + """)
-SELECT dt, count(*) AS row_count,
-       CAST(sum(total_position) AS DECIMAL(38,6)) AS total_position,
-       CAST(sum(position_close) AS DECIMAL(38,6)) AS position_close,
-       CAST(sum(pl_close) AS DECIMAL(38,6)) AS pl_close
-FROM r GROUP BY dt
-"""
-)
-
-PORTFOLIO_WEIGHTS_SQL = (
-    "WITH r AS ("
-    + PORTFOLIO_RETURNS_SQL
-    + """), d AS (SELECT dt, sum(position_close) AS s FROM r GROUP BY dt)
-SELECT r.dt, r.ticker, r.position_close,
-       CASE WHEN d.s IS NULL OR d.s = 0 THEN NULL
-            ELSE CAST(r.position_close AS DOUBLE) / CAST(d.s AS DOUBLE) END AS weight
-FROM r JOIN d ON r.dt = d.dt
-"""
-)

@@ -13,9 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketbook.functions.columns import window_cutoff
-from marketbook.functions.frames import align_to_schema, row_index
+from marketbook.functions.frames import align_to_schema, row_index, union_batches
 from marketbook.operators.changes import CUTOFF_SQL, QUOTE_STAGE_SQL, load_audit
 from marketbook.operators.dimension import stocks_owned, ticker_universe
 from marketbook.operators.incremental import (
@@ -24,20 +25,21 @@ from marketbook.operators.incremental import (
     published_at,
     refresh_trailing_window,
 )
-from marketbook.operators.dimension import STOCKS_OWNED_SQL
-from marketbook.operators.ledger import DAILY_POSITIONS_SQL, daily_positions
-from marketbook.operators.returns import PORTFOLIO_RETURNS_SQL, portfolio_returns
+from marketbook.operators.ledger import daily_positions
+from marketbook.operators.returns import portfolio_returns
 from marketbook.operators.staging import info_rows, news_stage, quote_stage
 from marketbook.schemas import ASSETS, NEWS, QUOTES, STOCK_INFO
 from marketbook.session import materialize, run_dir
 from marketbook.sinks import (
     append_by_name,
     completed_publication,
+    discard,
     empty_frame,
     export_snapshot,
+    mark_published,
     partitioned_by,
-    publish_once,
     publish_staged,
+    read_or_empty,
     replace_snapshot,
     stage_publication,
     truncate_load,
@@ -97,20 +99,28 @@ def load_stock_info(assets: DataFrame, landed: DataFrame, target: str) -> LoadRe
 QUOTE_PARTITION = "month"
 
 
+_BY_MONTH = T.StructType([*QUOTES.fields, T.StructField(QUOTE_PARTITION, T.DateType())])
+
+
 def _month_of(ts: str) -> Column:
     return F.trunc(F.to_date(ts), "month")
 
 
+_FILES_PER_MONTH = 8
+
+
 def _month_layout(df: DataFrame) -> DataFrame:
-    """Add the month partition column and range-partition on (month, ticker).
+    """Add the month partition column and bring each month's tickers together.
 
-    Each write task then covers a contiguous slice of one or a few months, so
-    files per month stay few and large, and tickers are sorted inside each
-    file, which tightens its min/max statistics for ticker filters.
+    A month is written as a few files, each with its share of the tickers in order,
+    which tightens the files' min/max statistics for ticker filters.
     """
-    with_month = align_to_schema(df, QUOTES).withColumn(QUOTE_PARTITION, _month_of("date"))
-    return with_month.repartitionByRange(QUOTE_PARTITION, "ticker").sortWithinPartitions(
-        QUOTE_PARTITION, "ticker", "date"
+    share = F.pmod(F.xxhash64("ticker"), F.lit(_FILES_PER_MONTH))
+    return (
+        align_to_schema(df, QUOTES)
+        .withColumn(QUOTE_PARTITION, _month_of("date"))
+        .repartition(QUOTE_PARTITION, share)
+        .sortWithinPartitions(QUOTE_PARTITION, "ticker", "date")
     )
 
 
@@ -121,7 +131,18 @@ def write_quote_history(df: DataFrame, target: str) -> None:
 
 def read_quote_history(spark: SparkSession, target: str) -> DataFrame:
     """A quote history table in any layout, with the stored columns only."""
-    return align_to_schema(spark.read.parquet(target), QUOTES)
+    return align_to_schema(read_or_empty(spark, target, QUOTES), QUOTES)
+
+
+def _finish_quote_publication(spark: SparkSession, target: str, run_key: str) -> bool:
+    """Complete the target from a copy that a stopped run staged but did not publish."""
+    for kind in ("full", "window"):
+        staged = completed_publication(spark, target, f"{run_key}|{kind}")
+        if staged is not None:
+            publish_staged(spark, staged, target, _BY_MONTH, QUOTE_PARTITION, dynamic=kind == "window")
+            mark_published(spark, staged)
+            return True
+    return False
 
 
 def publish_quote_refresh(
@@ -134,35 +155,42 @@ def publish_quote_refresh(
 ) -> None:
     """Publish ``refresh(stored, stage, as_of, days)`` into the month-partitioned ``target``.
 
-    When the target already has the month layout, only months from the
-    cutoff's month on are recomputed and replaced (dynamic partition
-    overwrite); if one of them would be left with no rows, which a partial
-    overwrite cannot express, or the target has another layout, the whole
-    table is rewritten.  A run whose new content was staged completely under
-    ``run_key`` is republished from that copy instead of recomputed.
+    When the target already has the month layout, only months from the cutoff's month
+    on are recomputed and replaced (dynamic partition overwrite).  If one of them
+    would be left with no rows, which a partial overwrite cannot express, or the
+    target has another layout, the whole table is rewritten.  New content is staged
+    under ``run_key`` before the target is touched and deleted once it is published.
     """
     spark = stage.sparkSession
-    keys = {"window": f"{run_key}|window", "full": f"{run_key}|full"}
-    for kind, key in keys.items():
-        prior = completed_publication(spark, target, key)
-        if prior is not None:
-            publish_staged(spark, prior, target, QUOTE_PARTITION, dynamic=kind == "window")
-            return
+    _finish_quote_publication(spark, target, run_key)
+    copies = []
     if partitioned_by(spark, target, QUOTE_PARTITION):
         stored = spark.read.parquet(target)
         first_month = F.trunc(F.to_date(window_cutoff(as_of, days)), "month")
-        in_window = stored.where(F.col(QUOTE_PARTITION) >= first_month)
-        window = _month_layout(refresh(align_to_schema(in_window, QUOTES), stage, as_of, days))
-        emptied = (
-            in_window.select(QUOTE_PARTITION)
-            .distinct()
-            .join(window.select(QUOTE_PARTITION).distinct(), QUOTE_PARTITION, "left_anti")
+        month = F.col(QUOTE_PARTITION)
+        recent = stored.where(month >= first_month)
+        copies.append(
+            stage_publication(
+                _month_layout(refresh(align_to_schema(recent, QUOTES), stage, as_of, days)),
+                target,
+                f"{run_key}|window",
+                QUOTE_PARTITION,
+            )
         )
+        window = read_or_empty(spark, copies[0], _BY_MONTH)
+        months = window.select(QUOTE_PARTITION).distinct()
+        emptied = recent.select(QUOTE_PARTITION).distinct().join(months, QUOTE_PARTITION, "left_anti")
         if emptied.isEmpty():
-            publish_once(window, target, keys["window"], QUOTE_PARTITION, dynamic=True)
+            publish_staged(spark, copies[0], target, _BY_MONTH, QUOTE_PARTITION, dynamic=True)
+            discard(spark, copies[0])
             return
-    result = refresh(read_quote_history(spark, target), stage, as_of, days)
-    publish_once(_month_layout(result), target, keys["full"], QUOTE_PARTITION)
+        result = stored.where(month.isNull() | (month < first_month)).unionByName(window)
+    else:
+        result = _month_layout(refresh(read_quote_history(spark, target), stage, as_of, days))
+    copies.append(stage_publication(result, target, f"{run_key}|full", QUOTE_PARTITION))
+    publish_staged(spark, copies[-1], target, _BY_MONTH, QUOTE_PARTITION)
+    for copy in copies:
+        discard(spark, copy)
 
 
 def load_quotes(
@@ -175,32 +203,26 @@ def load_quotes(
 ) -> LoadResult:
     """Weekly quote refresh of the table at ``target`` through a stage.
 
-    1. Decode the universe's responses into the stage (replacing the last one).
-    2. Refuse to publish, keeping the target, when the stage is empty.
-    3. Make the target its rows before ``as_of - days`` (or undated) plus the
-       stage's rows from then on.
-
-    The target is kept partitioned by month, and a weekly refresh rewrites
-    only the one or two months its window touches (see
-    :func:`publish_quote_refresh`).  Rerunning with the same ``as_of`` after a
-    stop gives the same table: the new content is staged under a key of
-    (target, as_of, days) before publishing, and a rerun republishes a
-    completely staged copy instead of reading a target the stop may have left
-    half-written.
+    1. If an earlier run stopped while publishing, complete the target from the copy it
+       had staged.
+    2. Decode the universe's responses into the stage (replacing the last one).
+    3. Refuse to publish, keeping the target, when the stage is empty.
+    4. Make the target its rows before ``as_of - days`` (or undated) plus the stage's
+       rows from then on.
+
+    Every run decodes the responses it is given, so a rerun with corrected responses
+    publishes the corrections.  The target may be empty or missing, and may end up so.
+    It is kept partitioned by month, and a weekly refresh rewrites only the one or two
+    months its window touches (see :func:`publish_quote_refresh`).
     """
     spark = assets.sparkSession
-    run_key = f"quotes|{as_of}|{days}"
-    for kind in ("window", "full"):
-        prior = completed_publication(spark, target, f"{run_key}|{kind}")
-        if prior is not None:
-            publish_staged(spark, prior, target, QUOTE_PARTITION, dynamic=kind == "window")
-            return LoadResult(read_quote_history(spark, target), None)
+    _finish_quote_publication(spark, target, "quotes")
     truncate_load(quote_stage(assets, landed, as_of), stage_path, QUOTES)
     stage = spark.read.parquet(stage_path)
     if stage.isEmpty():
         raise EmptyBatchError("quote stage is empty; stock_quotes_history left unchanged")
     failed = _missing_keys(ticker_universe(assets), stage)
-    publish_quote_refresh(stage, target, as_of, days, run_key)
+    publish_quote_refresh(stage, target, as_of, days, "quotes")
     return LoadResult(read_quote_history(spark, target), None, failed=failed)
 
 
@@ -242,40 +264,48 @@ def append_news_once(
         missing = materialize(
             appended.exceptAll(already), f"{run_dir(spark, 'news_append')}/missing"
         )
+        if missing.isEmpty():
+            return appended
     append_by_name(missing, target, NEWS)
     return appended
 
 
-def load_news(
-    assets: DataFrame,
-    landed: DataFrame,
-    target: str,
-    stage_path: str,
-    run_id: str,
-) -> LoadResult:
+def load_news(assets: DataFrame, landed: DataFrame, target: str, stage_path: str) -> LoadResult:
     """Daily news load: stage the decoded batch, append what is newer than the mark.
 
-    The stage replaces the previous one, with a 0-based ``index``.  Rows
-    published after the latest publication time stored in ``target`` are
-    appended by name; the stage is emptied after a successful append.
-    ``audit`` holds the stage size, rows appended and the publication marks
-    before and after.  A rerun of a finished load appends nothing; a rerun of
-    a load stopped part-way (same ``run_id``) appends exactly the rows still
-    missing (see :func:`append_news_once`).
+    The stage replaces the previous one, with a 0-based ``index``.  Rows published
+    after the latest publication time stored in ``target`` are appended by name; the
+    stage is emptied after a successful append, and nothing is written when no row
+    passes.  ``audit`` holds the stage size, rows appended and the publication marks
+    before and after.
+
+    If an earlier run stopped while appending, the rows it had staged and not yet
+    appended are added first (see :func:`append_news_once`); they belong to this
+    run's result, and its audit counts from the mark that run had found.
     """
     spark = assets.sparkSession
-    run_key = f"news|{run_id}"
-    if completed_publication(spark, target, run_key) is not None:
-        appended = append_news_once(spark, None, target, run_key)
-        return LoadResult(appended, None)
     work = run_dir(spark, "load_news")
+    parts, first_mark = [], None
+    stopped = completed_publication(spark, target, "news")
+    if stopped is not None:
+        first_mark = spark.read.parquet(stopped).agg(F.max(NEWS_MARK)).first()[0]
+        parts.append(append_news_once(spark, None, target, "news"))
+        mark_published(spark, stopped)
     truncate_load(row_index(news_stage(assets, landed), "index"), stage_path, NEWS)
     stage = spark.read.parquet(stage_path)
-    current = align_to_schema(spark.read.parquet(target), NEWS)
+    current = align_to_schema(read_or_empty(spark, target, NEWS), NEWS)
     audit = materialize(load_audit(stage, current), f"{work}/audit")
-    mark = current.select(F.max(published_at())).scalar()
-    new_rows = align_to_schema(filter_after_mark(stage, mark), NEWS).withColumn(NEWS_MARK, mark)
-    appended = append_news_once(spark, new_rows, target, run_key)
+    found = audit.first()
+    if found["new_rows"]:
+        mark = F.lit(found["mark_before"]).cast("timestamp_ntz")
+        new_rows = align_to_schema(filter_after_mark(stage, mark), NEWS).withColumn(NEWS_MARK, mark)
+        parts.append(append_news_once(spark, new_rows, target, "news"))
+        mark_published(spark, completed_publication(spark, target, "news"))
+    if stopped is not None:
+        audit = materialize(
+            load_audit(stage, current, F.lit(first_mark).cast("timestamp_ntz")), f"{work}/audit-resumed"
+        )
+    appended = union_batches([empty_frame(spark, NEWS), *parts])
     n = appended.count()
     if n > 0:
         truncate_load(empty_frame(spark, NEWS), stage_path, NEWS)
@@ -323,13 +353,7 @@ __all__ = [
 
 
 # ------------------------------------------------------------------ oracle SQL
-# DuckDB statements of what the model build and the backup report.
-
-BUILD_MODELS_SQL = f"""
-SELECT 'positions' AS table_name, (SELECT count(*) FROM ({DAILY_POSITIONS_SQL})) AS row_count
-UNION ALL SELECT 'returns', (SELECT count(*) FROM ({PORTFOLIO_RETURNS_SQL}))
-UNION ALL SELECT 'stocks', (SELECT count(*) FROM ({STOCKS_OWNED_SQL}))
-"""
+# DuckDB statements of what the backup and the quote refresh give.
 
 BACKED_UP_TABLES = [
     "transac",

@@ -5,7 +5,8 @@ per name (``{root}/transac.parquet``, ``{root}/stock_quotes_history.parquet``
 and so on), and returns a DataFrame.  Reports are lazy plans; jobs that must
 write (loads, the model build, the backup, streams) write under a fresh run
 folder in the session's shared checkpoint folder and return what they wrote,
-read back.  The input folder is never modified.
+read back.  The input folder is never modified.  Reports and loads over the
+refresh window also take ``as_of``, the time of the run.
 """
 
 from __future__ import annotations
@@ -24,9 +25,6 @@ from marketbook.session import read_table, run_dir
 from marketbook.sinks import read_or_empty
 from marketbook.sources import payloads
 
-# The time of the run whose responses the landed tables hold; loads and
-# window reports default to it.  Pass another ``as_of`` for another run.
-RUN_AS_OF = _dt.datetime(2024, 7, 5, 18, 0, 0)
 REFRESH_DAYS = incremental.REFRESH_DAYS
 
 STORED_TABLES = jobs.BACKED_UP_TABLES
@@ -146,7 +144,7 @@ def duplicate_news(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stale_tickers(
-    spark: SparkSession, root: str, as_of=RUN_AS_OF, days: int = REFRESH_DAYS
+    spark: SparkSession, root: str, as_of: str | _dt.datetime, days: int = REFRESH_DAYS
 ) -> DataFrame:
     """Universe tickers whose latest quote is older than the refresh window."""
     return quality.stale_tickers(
@@ -262,7 +260,7 @@ def late_news_lost(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unpromoted_quotes(
-    spark: SparkSession, root: str, as_of=RUN_AS_OF, days: int = REFRESH_DAYS
+    spark: SparkSession, root: str, as_of: str | _dt.datetime, days: int = REFRESH_DAYS
 ) -> DataFrame:
     """Fetched bars before the cutoff that the refresh will not promote."""
     return changes.unpromoted_quotes(
@@ -271,7 +269,7 @@ def unpromoted_quotes(
 
 
 def quote_refresh_changes(
-    spark: SparkSession, root: str, as_of=RUN_AS_OF, days: int = REFRESH_DAYS
+    spark: SparkSession, root: str, as_of: str | _dt.datetime, days: int = REFRESH_DAYS
 ) -> DataFrame:
     """Rows the quote refresh removes and adds per ticker, and days it loses."""
     return changes.quote_refresh_changes(
@@ -331,7 +329,7 @@ def load_stock_info(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_quotes(
-    spark: SparkSession, root: str, as_of=RUN_AS_OF, days: int = REFRESH_DAYS
+    spark: SparkSession, root: str, as_of: str | _dt.datetime, days: int = REFRESH_DAYS
 ) -> DataFrame:
     """Refresh the trailing window of a copy of the quote history from the landed responses.
 
@@ -351,7 +349,7 @@ def load_quotes(
     ).table
 
 
-def load_news(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+def load_news(spark: SparkSession, root: str) -> DataFrame:
     """Append newer landed articles to a copy of stock_news; returns the appended rows."""
     work = run_dir(spark, "load_news")
     target = f"{work}/stock_news"
@@ -361,7 +359,6 @@ def load_news(spark: SparkSession, root: str, run_id: str | None = None) -> Data
         _t(spark, root, "news_payloads"),
         target,
         f"{work}/stg_stock_news",
-        run_id or str(RUN_AS_OF),
     ).table
 
 
@@ -441,7 +438,7 @@ def _appended_log(spark: SparkSession, log: str) -> DataFrame:
 
 
 def stream_quote_refresh(
-    spark: SparkSession, root: str, as_of=RUN_AS_OF, days: int = REFRESH_DAYS
+    spark: SparkSession, root: str, as_of: str | _dt.datetime, days: int = REFRESH_DAYS
 ) -> DataFrame:
     """Refresh a copy of the quote history micro-batch by micro-batch; returns the result."""
     work = run_dir(spark, "stream_quote_refresh")

@@ -1,20 +1,21 @@
 """Writers: snapshot replace, truncate-and-load, append by name, backups.
 
-Tables are Parquet folders.  Replacing uses Spark's overwrite mode; a result
-that reads the table it replaces is first written to a run folder under the
-shared checkpoint folder and swapped in from there, because Spark cannot
-overwrite a path it is reading.  Plain Parquet has no atomic swap, so
-``publish_once`` keys the staged copy by target and run: a rerun after a stop
-republishes a completely staged result rather than recomputing from a target
-the stop may have left half-written.
+Tables are Parquet folders, which cannot be swapped in one step.  New data is
+therefore written in full to a run folder under the shared checkpoint folder
+before the target is touched: a failed computation leaves the old table as it was.
+``publish_once`` also keys that copy by target and run, so that a run after a stop
+in the middle of publishing finds it and completes the target first.
 """
 
 from __future__ import annotations
 
 import hashlib
 import uuid
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketbook.functions.frames import align_to_schema
@@ -22,20 +23,29 @@ from marketbook.session import run_dir, shared_dir
 
 
 def replace_snapshot(df: DataFrame, target: str) -> None:
-    """Replace the table at ``target`` (rows and schema) with ``df``."""
-    df.write.mode("overwrite").parquet(target)
+    """Replace the table at ``target`` (rows and schema) with ``df``.
 
+    ``df``, which may read ``target`` itself, is first written in full to a run
+    folder, so a failure while computing it leaves the old table as it was.
+    """
+    _replace_all({target: df})
 
-def replace_from_self(df: DataFrame, target: str, label: str = "swap") -> None:
-    """Replace ``target`` with ``df`` when ``df`` may read ``target`` itself.
 
-    ``df`` is written to a fresh run folder first; only that copy is read while
-    ``target`` is overwritten.
-    """
-    spark = df.sparkSession
-    staged = f"{run_dir(spark, label)}/data"
-    df.write.parquet(staged)
-    replace_snapshot(spark.read.parquet(staged), target)
+def _replace_all(frames: dict[str, DataFrame]) -> None:
+    """Compute every frame before the first target is touched, then replace them all."""
+    staged = {}
+    for target, df in frames.items():
+        staged[target] = f"{run_dir(df.sparkSession, 'replace')}/data"
+        df.write.parquet(staged[target])
+    for target, df in frames.items():
+        df.sparkSession.read.parquet(staged[target]).write.mode("overwrite").parquet(target)
+        discard(df.sparkSession, staged[target])
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a staged copy that the calling run wrote itself."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -44,6 +54,9 @@ def _fs_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+_PUBLISHED = "/_PUBLISHED"
+
+
 def publication_folder(spark: SparkSession, target: str, run_key: str) -> str:
     """Where results destined for ``target`` in the run ``run_key`` are staged."""
     digest = hashlib.sha1(f"{target}|{run_key}".encode()).hexdigest()[:20]
@@ -51,17 +64,26 @@ def publication_folder(spark: SparkSession, target: str, run_key: str) -> str:
 
 
 def completed_publication(spark: SparkSession, target: str, run_key: str) -> str | None:
-    """A fully written staged result for ``target`` and ``run_key``, if one exists."""
+    """A fully written staged result for ``target`` and ``run_key`` that is not yet published.
+
+    A copy counts as published once :func:`mark_published` was called on it.
+    """
     fs, base = _fs_path(spark, publication_folder(spark, target, run_key))
     if not fs.exists(base):
         return None
     for status in fs.listStatus(base):
         attempt = status.getPath()
-        if fs.exists(attempt.suffix("/_SUCCESS")):
+        if fs.exists(attempt.suffix("/_SUCCESS")) and not fs.exists(attempt.suffix(_PUBLISHED)):
             return attempt.toString()
     return None
 
 
+def mark_published(spark: SparkSession, staged: str) -> None:
+    """Note that the target holds this staged copy, so that no later run resumes from it."""
+    fs, hpath = _fs_path(spark, staged)
+    fs.create(hpath.suffix(_PUBLISHED), True).close()
+
+
 def stage_publication(
     df: DataFrame, target: str, run_key: str, partition_by: str | None = None
 ) -> str:
@@ -83,15 +105,16 @@ def publish_staged(
     spark: SparkSession,
     staged: str,
     target: str,
+    schema: T.StructType,
     partition_by: str | None = None,
     dynamic: bool = False,
 ) -> None:
-    """Overwrite ``target`` with a staged copy.
+    """Overwrite ``target`` with a staged copy, which has no rows when it has no files.
 
     With ``dynamic``, only the partitions present in the copy are replaced and
     all others are left as they are.
     """
-    writer = spark.read.parquet(staged).write.mode("overwrite")
+    writer = read_or_empty(spark, staged, schema).write.mode("overwrite")
     if partition_by:
         mode = "dynamic" if dynamic else "static"
         writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", mode)
@@ -114,7 +137,7 @@ def publish_once(
     half-written.
     """
     staged = stage_publication(df, target, run_key, partition_by)
-    publish_staged(df.sparkSession, staged, target, partition_by, dynamic)
+    publish_staged(df.sparkSession, staged, target, df.schema, partition_by, dynamic)
 
 
 def partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
@@ -127,7 +150,7 @@ def partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
 
 def truncate_load(df: DataFrame, target: str, schema: T.StructType) -> None:
     """Empty a stage but keep its schema, then load ``df`` by column name."""
-    replace_snapshot(align_to_schema(df, schema), target)
+    align_to_schema(df, schema).write.mode("overwrite").parquet(target)
 
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -141,32 +164,29 @@ def append_by_name(df: DataFrame, target: str, schema: T.StructType) -> None:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path``, or an empty frame with ``schema`` when none was written."""
+    """The table at ``path``, or no rows of ``schema`` when it has no data files."""
     fs, hpath = _fs_path(spark, path)
     if fs.exists(hpath):
-        return spark.read.schema(schema).parquet(path)
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException as e:  # a partitioned table without rows has no files
+            if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
     return empty_frame(spark, schema)
 
 
 def export_snapshot(tables: dict[str, DataFrame], dest: str) -> DataFrame:
     """Copy every table to ``dest/<name>``, replacing the last copy; count the copies.
 
-    Returns ``(table_name, row_count)``; the counts are read from the written
-    files (Parquet footers), so the report shows what actually landed.
+    All copies are complete before the first old one is replaced.  Returns
+    ``(table_name, row_count)``, counted from the written files.
     """
-    from pyspark.sql import functions as F
-
-    spark = next(iter(tables.values())).sparkSession
-    counts = []
-    for name, df in tables.items():
-        path = f"{dest.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        counts.append(
-            spark.read.parquet(path).agg(
-                F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")
-            )
+    paths = {name: f"{dest.rstrip('/')}/{name}" for name in tables}
+    _replace_all({paths[name]: df for name, df in tables.items()})
+    counts = [
+        df.sparkSession.read.parquet(paths[name]).agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")
         )
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        for name, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)

@@ -29,10 +29,12 @@ from marketbook.operators.incremental import REFRESH_DAYS, filter_after_mark, pu
 from marketbook.operators.staging import news_stage, quote_stage
 from marketbook.plans.jobs import NEWS_MARK, append_news_once, publish_quote_refresh
 from marketbook.schemas import AMOUNT, NEWS
+from marketbook.session import materialize, run_dir
 from marketbook.sinks import (
     completed_publication,
     partitioned_by,
     publish_once,
+    read_or_empty,
     stage_publication,
 )
 from marketbook.sources.payloads import NEWS_COLUMNS, decode_news, decode_quote_history
@@ -109,11 +111,19 @@ def holdings_aggregate(trades: DataFrame) -> DataFrame:
 
 HOLDING_BUCKETS = 64
 _BUCKET = "bucket"
+HOLDINGS = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("total_quantity", T.LongType()),
+        T.StructField("total_position", T.DecimalType(38, 6)),
+        T.StructField("trades", T.LongType()),
+    ]
+)
 
 
 def read_holdings(spark: SparkSession, output: str) -> DataFrame:
     """The current holdings table written by :func:`streaming_holdings`."""
-    return spark.read.parquet(output).select("ticker", "total_quantity", "total_position", "trades")
+    return read_or_empty(spark, output, HOLDINGS).select(HOLDINGS.names)
 
 
 def streaming_holdings(
@@ -135,6 +145,8 @@ def streaming_holdings(
     """
 
     def publish(changed: DataFrame, batch_id: int) -> None:
+        if changed.isEmpty():
+            return
         spark = changed.sparkSession
         key = f"holdings|{checkpoint}|{batch_id}"
         bucket = F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast(T.IntegerType())
@@ -182,7 +194,7 @@ def stream_news_after_mark(
         run_key = f"stream|{checkpoint}|{batch_id}"
         new_rows = None
         if completed_publication(spark, target, run_key) is None:
-            current = spark.read.schema(NEWS).parquet(target)
+            current = read_or_empty(spark, target, NEWS)
             mark = current.select(F.max(published_at())).scalar()
             stage = row_index(news_stage(assets, batch), "index")
             new_rows = align_to_schema(filter_after_mark(stage, mark), NEWS).withColumn(
@@ -233,7 +245,10 @@ def stream_quote_refresh(
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        stage = quote_stage(assets, batch, as_of)
+        # parsed once: the refresh reads the stage several times
+        stage = materialize(
+            quote_stage(assets, batch, as_of), f"{run_dir(batch.sparkSession, 'quote_batch')}/stage"
+        )
         if stage.isEmpty():
             return
         # keyed by batch: a replayed batch republishes what it staged before

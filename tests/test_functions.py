@@ -20,7 +20,6 @@ from marketbook.functions import (
     timestamp_to_text,
     truncate_to_day,
     union_batches,
-    whole_number,
     window_cutoff,
 )
 
@@ -39,7 +38,6 @@ def test_scalar_helpers(spark):
         window_cutoff("2024-01-15 13:00:00", 7).alias("cut"),
         average_price("pos", "qty").alias("pm"),
         average_price("pos", F.lit(0)).alias("pm0"),
-        whole_number("x").alias("rounded"),
     ).collect()[0]
     assert r.sym == "ABCD3.SA"
     assert r.ts == dt.datetime(2024, 1, 4, 13, 0)
@@ -48,7 +46,6 @@ def test_scalar_helpers(spark):
     assert r.day == dt.date(2024, 1, 4)
     assert r.cut == dt.datetime(2024, 1, 8, 13, 0)
     assert r.pm == 2.5 and r.pm0 is None
-    assert r.rounded == 3
 
 
 def test_timestamps_ignore_session_zone(spark):

@@ -162,35 +162,59 @@ def test_load_news_twice_appends_once(spark):
     assets = spark.createDataFrame([("AAAA3", "stock")], "stock string, type string")
     items = [{"id": "n5", "content": {"id": "n5", "title": "x", "pubDate": "2024-01-12T00:00:00Z"}}]
     landed = _landed(spark, [("AAAA3.SA", json.dumps(items), None)])
-    first = jobs.load_news(assets, landed, target, os.path.join(work, "stg"), "day1")
+    first = jobs.load_news(assets, landed, target, os.path.join(work, "stg"))
     assert first.rows_written == 1
-    second = jobs.load_news(assets, landed, target, os.path.join(work, "stg"), "day2")
+    second = jobs.load_news(assets, landed, target, os.path.join(work, "stg"))
     assert second.rows_written == 0
     assert spark.read.parquet(target).count() == 2
 
 
-def test_load_news_resumes_a_partial_append(spark):
+def _articles(*dated):
+    """A news response made up for the test."""
+    return json.dumps([{"id": i, "content": {"id": i, "title": "x", "pubDate": p}} for i, p in dated])
+
+
+def test_load_news_repeated_changes_no_file(spark):
     work = tempfile.mkdtemp(prefix="loads-")
-    target = os.path.join(work, "news")
-    stored = _news(spark, [("n1", "AAAA3.SA", "2024-01-10T12:00:00Z")])
-    stored.write.parquet(target)
+    target, stage = os.path.join(work, "news"), os.path.join(work, "stg")
+    _news(spark, [("n1", "AAAA3.SA", "2024-01-10T12:00:00Z")]).write.parquet(target)
     assets = spark.createDataFrame([("AAAA3", "stock")], "stock string, type string")
-    # articles made up for the test, one of them repeated
-    items = [{"id": i, "content": {"id": i, "title": "x", "pubDate": p}}
-             for i, p in [("n5", "2024-01-12T00:00:00Z"), ("n6", "2024-01-13T00:00:00Z"),
-                          ("n6", "2024-01-13T00:00:00Z")]]
-    landed = _landed(spark, [("AAAA3.SA", json.dumps(items), None)])
-    done = jobs.load_news(assets, landed, target, os.path.join(work, "stg"), "day1")
-    assert done.rows_written == 3
-    full = sorted(tuple(r) for r in spark.read.parquet(target).collect())
-    # a stop during the append's commit leaves only some of the new rows stored
-    partial = stored.unionByName(spark.read.parquet(target).where("id = 'n6'").limit(1))
-    partial.write.mode("overwrite").parquet(os.path.join(work, "partial"))
-    spark.read.parquet(os.path.join(work, "partial")).write.mode("overwrite").parquet(target)
-    jobs.load_news(assets, landed, target, os.path.join(work, "stg"), "day1")
-    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == full
-    jobs.load_news(assets, landed, target, os.path.join(work, "stg"), "day1")
-    assert sorted(tuple(r) for r in spark.read.parquet(target).collect()) == full
+    landed = _landed(spark, [("AAAA3.SA", _articles(("n5", "2024-01-12T00:00:00Z")), None)])
+    jobs.load_news(assets, landed, target, stage)
+    files = sorted(os.listdir(target))
+    again = jobs.load_news(assets, landed, target, stage)
+    assert again.table.count() == 0 and sorted(os.listdir(target)) == files
+
+
+def test_load_news_completes_a_stopped_append(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="loads-")
+    target, stage = os.path.join(work, "news"), os.path.join(work, "stg")
+    _news(spark, [("n1", "AAAA3.SA", "2024-01-10T12:00:00Z")]).write.parquet(target)
+    assets = spark.createDataFrame([("AAAA3", "stock"), ("BBBB4", "stock")], "stock string, type string")
+    n6 = ("n6", "2024-01-13T00:00:00Z")
+    doc = _articles(("n5", "2024-01-12T00:00:00Z"), n6, n6)
+    landed = _landed(spark, [("AAAA3.SA", doc, None)])
+    append = jobs.append_by_name
+
+    def stop_half_way(df, path, schema):
+        append(df.where("id = 'n6'").limit(1), path, schema)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(jobs, "append_by_name", stop_half_way)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.load_news(assets, landed, target, stage)
+    monkeypatch.setattr(jobs, "append_by_name", append)
+    # the rerun also gets a response that had failed before
+    more = landed.unionByName(_landed(spark, [("BBBB4.SA", _articles(("n7", "2024-01-14T00:00:00Z")), None)]))
+    result = jobs.load_news(assets, more, target, stage)
+    assert result.rows_written == 4
+    assert sorted(r.id for r in result.table.collect()) == ["n5", "n6", "n6", "n7"]
+    assert sorted(r.id for r in spark.read.parquet(target).collect()) == ["n1", "n5", "n6", "n6", "n7"]
+    audit = result.audit.first()
+    assert (audit.stage_rows, audit.new_rows) == (4, 4)
+    assert (audit.mark_before, audit.mark_after) == (T(2024, 1, 10, 12), T(2024, 1, 14))
+    assert spark.read.parquet(stage).count() == 0
+    assert jobs.load_news(assets, more, target, stage).rows_written == 0
 
 
 def _month_files(target, month):
@@ -235,22 +259,72 @@ def test_load_quotes_rewrites_all_when_a_month_empties(spark):
     assert not os.path.exists(os.path.join(target, "month=2024-02-01"))
 
 
-def test_load_quotes_rerun_after_stop_republishes(spark):
+def _response(*bars):
+    """A quote response made up for the test."""
+    return json.dumps({"results": [{"historicalDataPrice": [_bar(e, c) for e, c in bars]}]})
+
+
+JAN_12 = 1705064400  # 13:00 of that day
+ONE_STOCK = [("AAAA3", "stock")], "stock string, type string"
+
+
+def test_load_quotes_after_a_stop_publishes_the_current_responses(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="loads-")
+    target, stage = os.path.join(work, "quotes"), os.path.join(work, "stg")
+    stored = [("AAAA3", T(2024, 1, 5, 13), 11), ("AAAA3", T(2024, 1, 12, 13), 10)]
+    jobs.write_quote_history(_quotes(spark, stored), target)
+    assets = spark.createDataFrame([("AAAA3", "stock"), ("BBBB4", "stock")], "stock string, type string")
+    first = [("AAAA3", _response((JAN_12, 12)), None), ("BBBB4", None, "timeout")]
+    publish = jobs.publish_staged
+
+    def stop_half_way(*args, **kwargs):
+        jobs.write_quote_history(_quotes(spark, [("AAAA3", T(2024, 1, 5, 13), 0)]), target)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(jobs, "publish_staged", stop_half_way)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.load_quotes(assets, _landed(spark, first), target, stage, AS_OF)
+    monkeypatch.setattr(jobs, "publish_staged", publish)
+    corrected = [("AAAA3", _response((JAN_12, 13)), None), ("BBBB4", _response((JAN_12, 7)), None)]
+    result = jobs.load_quotes(assets, _landed(spark, corrected), target, stage, AS_OF)
+    got = sorted((r.ticker, r.date.day, float(r.close)) for r in result.table.collect())
+    assert got == [("AAAA3", 5, 11.0), ("AAAA3", 12, 13.0), ("BBBB4", 12, 7.0)]
+    assert result.failed.collect() == []
+    # A later run with other responses is not held back by the finished one.
+    again = jobs.load_quotes(assets, _landed(spark, first), target, stage, AS_OF)
+    assert sorted(float(r.close) for r in again.table.collect()) == [11.0, 12.0]
+    assert [r.ticker for r in again.failed.collect()] == ["BBBB4"]
+
+
+@pytest.mark.parametrize(
+    "stored,bar,expected",
+    [
+        ([], JAN_12, [12.0]),  # a first load
+        ([T(2024, 1, 12, 13)], JAN_12 - 30 * 86400, []),  # only old bars: the window is emptied
+        ([T(2023, 11, 1, 13)], JAN_12 - 30 * 86400, [1.0]),  # nothing in the window's month
+    ],
+)
+def test_load_quotes_from_and_to_no_rows(spark, stored, bar, expected):
     work = tempfile.mkdtemp(prefix="loads-")
     target = os.path.join(work, "quotes")
-    jobs.write_quote_history(
-        _quotes(spark, [("AAAA3", T(2024, 1, 5, 13), 11), ("AAAA3", T(2024, 1, 12, 13), 10)]), target)
-    assets = spark.createDataFrame([("AAAA3", "stock")], "stock string, type string")
-    # a response made up for the test: one bar on 2024-01-12 13:00 with close 12
-    doc = json.dumps({"results": [{"historicalDataPrice": [_bar(1705064400, 12)]}]})
-    landed = _landed(spark, [("AAAA3", doc, None)])
-    first = sorted(tuple(r) for r in jobs.load_quotes(
-        assets, landed, target, os.path.join(work, "stg"), AS_OF).table.collect())
-    # a stop in the middle of publishing leaves a damaged target
-    jobs.write_quote_history(_quotes(spark, [("AAAA3", T(2024, 1, 5, 13), 0)]), target)
-    again = jobs.load_quotes(assets, landed, target, os.path.join(work, "stg"), AS_OF).table
-    assert sorted(tuple(r) for r in again.collect()) == first
-    assert [float(r.close) for r in sorted(again.collect(), key=lambda r: r.date)] == [11.0, 12.0]
+    jobs.write_quote_history(_quotes(spark, [("AAAA3", d, 1) for d in stored]), target)
+    landed = _landed(spark, [("AAAA3", _response((bar, 12)), None)])
+    for _ in range(2):
+        result = jobs.load_quotes(
+            spark.createDataFrame(*ONE_STOCK), landed, target, os.path.join(work, "stg"), AS_OF
+        )
+        assert [float(r.close) for r in result.table.collect()] == expected
+
+
+def test_row_index_is_complete_without_reused_shuffles(spark):
+    df = spark.range(300_000).selectExpr("id % 1000 AS k", "id AS v")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        for order in (None, ["k"]):
+            seen = row_index(df, "n", order).selectExpr("min(n)", "max(n)", "count(DISTINCT n)").first()
+            assert tuple(seen) == (0, 299_999, 300_000)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_row_index_is_stable_across_recomputation(spark):
