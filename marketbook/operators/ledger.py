@@ -37,6 +37,22 @@ SEGMENT_COLUMNS = ["ticker", "start_dt", "end_dt", "total_position", "total_quan
 # ------------------------------------------------------------------ aggregates
 
 
+def mend_trades(transac: DataFrame) -> DataFrame:
+    """Every trade with one spelling of its ticker, and the ``fault`` that bars it from models.
+
+    Tickers lose outer white space and become upper case; a blank one becomes null.
+    ``fault`` is the first that applies of 'no date', 'no ticker' and 'no price', else
+    null.  Repeated rows stay, since a repeat may be a genuine equal trade.
+    """
+    ticker = F.nullif(F.upper(F.btrim("ticker", F.lit(" \t\n\x0b\f\r"))), F.lit(""))
+    fault = (
+        F.when(F.col("transac_date").isNull(), "no date")
+        .when(F.col("ticker").isNull(), "no ticker")
+        .when(F.col("price").isNull(), "no price")
+    )
+    return transac.select("transac_date", ticker.alias("ticker"), "quantity", "price").withColumn("fault", fault)
+
+
 def daily_trade_totals(transac: DataFrame) -> DataFrame:
     """Net cash and net shares per ``(ticker, transac_date)``; null keys group together.
 

@@ -230,3 +230,33 @@ def portfolio_weights(returns: DataFrame) -> DataFrame:
         F.when(F.col("_day_total") != 0, F.col("_day_total")).cast("double"),
     )
     return joined.select("dt", "ticker", "position_close", weight.alias("weight"))
+
+
+def dividend_adjusted_returns(quotes: DataFrame) -> DataFrame:
+    """Each stock's return since its previous bar, by price alone and with dividends.
+
+    A ticker's bar of a day is, among its rows with both closes, the last loaded (then
+    the latest, then the highest).  ``same_load`` tells whether both bars come from one
+    load; closes of different loads may be adjusted for different dividends.
+    """
+    best = F.max(F.struct("loaded_at", "date", "close", "adjustedClose")).alias("bar")
+    bars = (
+        quotes.where("date IS NOT NULL AND close IS NOT NULL AND adjustedClose IS NOT NULL")
+        .groupBy("ticker", truncate_to_day("date").alias("dt"))
+        .agg(best)
+    )
+    by_day = Window.partitionBy("ticker").orderBy("dt")
+    pairs = bars.select(
+        "ticker", "dt", "bar", F.lag("dt").over(by_day).alias("previous_dt"), F.lag("bar").over(by_day).alias("before")
+    ).where("previous_dt IS NOT NULL")
+    gain = lambda name: F.try_divide(
+        F.col(f"bar.{name}").cast("double"), F.col(f"before.{name}").cast("double")
+    ) - F.lit(1.0)
+    return pairs.select(
+        "ticker",
+        "dt",
+        "previous_dt",
+        gain("close").alias("price_return"),
+        gain("adjustedClose").alias("adjusted_return"),
+        F.col("bar.loaded_at").eqNullSafe(F.col("before.loaded_at")).alias("same_load"),
+    )

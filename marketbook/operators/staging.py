@@ -9,12 +9,14 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import types as T
 
 from marketbook.functions.columns import as_of_column
 from marketbook.operators.dimension import news_universe, ticker_universe
 from marketbook.schemas import QUOTES
 from marketbook.sources.payloads import (
     NEWS_COLUMNS,
+    NO_FIELDS,
     decode_news,
     decode_quote_history,
     decode_stock_info,
@@ -44,7 +46,9 @@ def news_stage(assets: DataFrame, landed: DataFrame) -> DataFrame:
     return decode_news(for_universe(landed, news_universe(assets))).select(*NEWS_COLUMNS)
 
 
-def info_rows(assets: DataFrame, landed: DataFrame) -> DataFrame:
-    """Decoded attribute rows of the stock universe."""
-    return decode_stock_info(for_universe(landed, ticker_universe(assets)))
+def info_rows(
+    assets: DataFrame, landed: DataFrame, fields: T.StructType = NO_FIELDS
+) -> DataFrame:
+    """Decoded attribute rows of the stock universe, with any further ``fields``."""
+    return decode_stock_info(for_universe(landed, ticker_universe(assets)), fields)
 

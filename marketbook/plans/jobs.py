@@ -25,9 +25,9 @@ from marketbook.operators.incremental import (
     published_at,
     refresh_trailing_window,
 )
-from marketbook.operators.ledger import daily_positions
+from marketbook.operators.ledger import daily_positions, mend_trades
 from marketbook.operators.returns import portfolio_returns
-from marketbook.operators.staging import info_rows, news_stage, quote_stage
+from marketbook.operators.staging import for_universe, info_rows, news_stage, quote_stage
 from marketbook.schemas import ASSETS, NEWS, QUOTES, STOCK_INFO
 from marketbook.session import materialize, run_dir
 from marketbook.sinks import (
@@ -44,7 +44,7 @@ from marketbook.sinks import (
     stage_publication,
     truncate_load,
 )
-from marketbook.sources.payloads import decode_asset_catalog
+from marketbook.sources.payloads import NO_FIELDS, decode_asset_catalog, decode_info_fields
 
 
 class EmptyBatchError(RuntimeError):
@@ -65,37 +65,72 @@ def _missing_keys(universe: DataFrame, rows: DataFrame) -> DataFrame:
     return universe.join(rows.select("ticker").distinct(), "ticker", "left_anti")
 
 
-def load_assets(pages: DataFrame, target: str) -> LoadResult:
+def load_assets(pages: DataFrame, target: str, fields: T.StructType = NO_FIELDS) -> LoadResult:
     """Weekly catalogue load: decode the landed pages and replace the asset snapshot.
 
-    ``index`` is a dense 0-based row number.  Fails, leaving ``target``
+    ``index`` is a dense 0-based row number; ``fields`` names further fields of an
+    entry to store.  Fails, leaving ``target``
     untouched, when no page yields an asset.
     """
     spark = pages.sparkSession
     work = run_dir(spark, "load_assets")
-    decoded = materialize(decode_asset_catalog(pages).drop("page"), f"{work}/decoded")
+    decoded = materialize(decode_asset_catalog(pages, fields).drop("page"), f"{work}/decoded")
     if decoded.isEmpty():
         raise EmptyBatchError("no catalogue page parsed; assets snapshot left unchanged")
-    replace_snapshot(align_to_schema(row_index(decoded, "index"), ASSETS), target)
+    replace_snapshot(align_to_schema(row_index(decoded, "index"), T.StructType(ASSETS.fields + fields.fields)), target)
     return LoadResult(spark.read.parquet(target), None)
 
 
-def load_stock_info(assets: DataFrame, landed: DataFrame, target: str) -> LoadResult:
+def load_stock_info(
+    assets: DataFrame, landed: DataFrame, target: str, fields: T.StructType = NO_FIELDS
+) -> LoadResult:
     """Monthly attribute load: decode info responses of the universe, replace the snapshot.
 
+    ``fields`` names further fields of a result to store, such as industry or address.
     ``failed`` lists universe tickers that gave no rows.  Fails, leaving
     ``target`` untouched, when no ticker gives a row.
     """
     spark = assets.sparkSession
     work = run_dir(spark, "load_stock_info")
-    decoded = materialize(info_rows(assets, landed), f"{work}/decoded")
+    decoded = materialize(info_rows(assets, landed, fields), f"{work}/decoded")
     if decoded.isEmpty():
         raise EmptyBatchError("no info response decoded; stock_info left unchanged")
-    replace_snapshot(align_to_schema(row_index(decoded, "index"), STOCK_INFO), target)
+    replace_snapshot(align_to_schema(row_index(decoded, "index"), T.StructType(STOCK_INFO.fields + fields.fields)), target)
     failed = _missing_keys(ticker_universe(assets), decoded)
     return LoadResult(spark.read.parquet(target), None, failed=failed)
 
 
+def load_info_fields(assets: DataFrame, landed: DataFrame, target: str) -> LoadResult:
+    """Monthly attribute load that keeps every field sent, one row per field.
+
+    Replaces the field table at ``target``.  Fails, leaving it untouched, when no
+    ticker of the universe gives a row.
+    """
+    spark = assets.sparkSession
+    universe = ticker_universe(assets)
+    decoded = materialize(
+        decode_info_fields(for_universe(landed, universe)), f"{run_dir(spark, 'load_info_fields')}/decoded"
+    )
+    if decoded.isEmpty():
+        raise EmptyBatchError("no info response decoded; the field table is left unchanged")
+    replace_snapshot(decoded, target)
+    return LoadResult(spark.read.parquet(target), None, failed=_missing_keys(universe, decoded))
+
+
+def clean_ledger(transac: DataFrame, clean: str, quarantine: str) -> LoadResult:
+    """Write the trades fit for the models to ``clean`` and the others to ``quarantine``.
+
+    Both tables keep the ``fault`` column of :func:`mend_trades`.  The result holds all
+    rows as written, and as ``audit`` the number of rows per fault.
+    """
+    spark = transac.sparkSession
+    mended = materialize(mend_trades(transac), f"{run_dir(spark, 'clean_ledger')}/mended")
+    replace_snapshot(mended.where("fault IS NULL"), clean)
+    replace_snapshot(mended.where("fault IS NOT NULL"), quarantine)
+    written = spark.read.parquet(clean).unionByName(spark.read.parquet(quarantine))
+    return LoadResult(written, None, audit=written.groupBy("fault").agg(F.count(F.lit(1)).alias("rows")))
+
+
 QUOTE_PARTITION = "month"
 
 
@@ -345,7 +380,9 @@ __all__ = [
     "LoadResult",
     "backup",
     "build_models",
+    "clean_ledger",
     "load_assets",
+    "load_info_fields",
     "load_news",
     "load_quotes",
     "load_stock_info",

@@ -53,6 +53,11 @@ def portfolio_returns(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def dividend_adjusted_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Each stock's daily return with dividends next to its plain price return."""
+    return returns.dividend_adjusted_returns(_quotes(spark, root))
+
+
 def stocks_owned(spark: SparkSession, root: str) -> DataFrame:
     """Every stock_info row plus the ever-traded flag."""
     return dimension.stocks_owned(_t(spark, root, "stock_info"), _t(spark, root, "transac"))
@@ -328,6 +333,21 @@ def load_stock_info(spark: SparkSession, root: str) -> DataFrame:
     ).table
 
 
+def load_info_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the landed info responses, one row per field (written to a run folder)."""
+    return jobs.load_info_fields(
+        _t(spark, root, "assets_raw"),
+        _t(spark, root, "info_payloads"),
+        f"{run_dir(spark, 'info_fields')}/stock_info_fields",
+    ).table
+
+
+def clean_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger with mended tickers, split into a clean and a quarantine table."""
+    work = run_dir(spark, "ledger")
+    return jobs.clean_ledger(_t(spark, root, "transac"), f"{work}/clean", f"{work}/quarantine").table
+
+
 def load_quotes(
     spark: SparkSession, root: str, as_of: str | _dt.datetime, days: int = REFRESH_DAYS
 ) -> DataFrame:

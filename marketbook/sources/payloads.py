@@ -62,20 +62,37 @@ def succeeded(landed: DataFrame) -> DataFrame:
     return landed.where(F.col("error").isNull())
 
 
-def catalog_entries() -> Column:
+NO_FIELDS = T.StructType([])
+
+
+def _with_fields(payload: T.DataType, fields: T.StructType, *path: str) -> T.DataType:
+    """The payload schema with ``fields`` added to the elements of the array at ``path``."""
+    if isinstance(payload, T.ArrayType):
+        return T.ArrayType(_with_fields(payload.elementType, fields, *path))
+    if not path:
+        return T.StructType([*payload.fields, *fields.fields])
+    return T.StructType(
+        [
+            T.StructField(f.name, _with_fields(f.dataType, fields, *path[1:]) if f.name == path[0] else f.dataType)
+            for f in payload.fields
+        ]
+    )
+
+
+def catalog_entries(fields: T.StructType = NO_FIELDS) -> Column:
     """The ``stocks`` array of a catalogue page; null when the page does not parse."""
-    return json_extract("payload", CATALOG_PAYLOAD).getField("stocks")
+    return json_extract("payload", _with_fields(CATALOG_PAYLOAD, fields, "stocks")).getField("stocks")
 
 
-def quote_bars() -> Column:
+def quote_bars(fields: T.StructType = NO_FIELDS) -> Column:
     """The bars of the first result of a quote response; null when unusable."""
-    results = json_extract("payload", QUOTE_PAYLOAD).getField("results")
-    return first_element(results).getField("historicalDataPrice")
+    schema = _with_fields(QUOTE_PAYLOAD, fields, "results", "historicalDataPrice")
+    return first_element(json_extract("payload", schema).getField("results")).getField("historicalDataPrice")
 
 
-def info_results() -> Column:
+def info_results(fields: T.StructType = NO_FIELDS) -> Column:
     """All results of an info response; null when unusable."""
-    return json_extract("payload", INFO_PAYLOAD).getField("results")
+    return json_extract("payload", _with_fields(INFO_PAYLOAD, fields, "results")).getField("results")
 
 
 def news_items() -> Column:
@@ -88,36 +105,72 @@ def news_items() -> Column:
     return F.when(is_array, json_extract("payload", NEWS_PAYLOAD))
 
 
-def decode_asset_catalog(pages: DataFrame) -> DataFrame:
+def decode_asset_catalog(pages: DataFrame, fields: T.StructType = NO_FIELDS) -> DataFrame:
     """One row per element of each page's ``stocks`` array, with its page number.
 
     Pages that do not parse give nothing; repeated entries stay; text is kept as
     sent.  The catalogue's other arrays (indexes, sectors, types) are not assets.
+    ``fields`` names further fields of an entry to keep as columns.
     """
-    return pages.select("page", F.explode(catalog_entries()).alias("e")).select(
-        "page", *[F.col("e").getField(c).alias(c) for c in CATALOG_COLUMNS]
+    return pages.select("page", F.explode(catalog_entries(fields)).alias("e")).select(
+        "page", *[F.col("e").getField(c).alias(c) for c in CATALOG_COLUMNS + fields.names]
     )
 
 
-def decode_quote_history(landed: DataFrame) -> DataFrame:
+def decode_quote_history(landed: DataFrame, fields: T.StructType = NO_FIELDS) -> DataFrame:
     """Daily bars of the first result of every successful quote response.
 
     ``date`` is the bar's epoch seconds as a zoneless UTC timestamp; prices are
     the sent numbers as ``decimal(18,6)``.  A ticker with two successful
-    responses contributes its bars twice.
+    responses contributes its bars twice.  ``fields`` names further fields of a bar to
+    keep as columns.
     """
-    bars = succeeded(landed).select("ticker", F.explode(quote_bars()).alias("b"))
+    bars = succeeded(landed).select("ticker", F.explode(quote_bars(fields)).alias("b"))
     return bars.select(
         "ticker",
         epoch_to_timestamp(F.col("b.date")).alias("date"),
-        *[F.col("b").getField(c).alias(c) for c in QUOTE_COLUMNS[2:]],
+        *[F.col("b").getField(c).alias(c) for c in QUOTE_COLUMNS[2:] + fields.names],
+    )
+
+
+def decode_stock_info(landed: DataFrame, fields: T.StructType = NO_FIELDS) -> DataFrame:
+    """One attribute row per element of ``results`` of every successful response.
+
+    ``fields`` names further fields of a result to keep as columns.
+    """
+    rows = succeeded(landed).select("ticker", F.explode(info_results(fields)).alias("r"))
+    return rows.select(
+        "ticker", *[F.col("r").getField(c).alias(c) for c in INFO_COLUMNS[1:] + fields.names]
     )
 
 
-def decode_stock_info(landed: DataFrame) -> DataFrame:
-    """One attribute row per element of ``results`` of every successful response."""
-    rows = succeeded(landed).select("ticker", F.explode(info_results()).alias("r"))
-    return rows.select("ticker", *[F.col("r").getField(c).alias(c) for c in INFO_COLUMNS[1:]])
+# From the last match on: whole strings and all other text up to the next number, which
+# is thus never inside a string.
+_BEFORE_NUMBER = r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"\d-]++)*+)'
+_NUMBER = r"(-?\d[\d.eE+-]*+)"
+
+
+def decode_info_fields(landed: DataFrame) -> DataFrame:
+    """Every field of every info result as text, whether a schema declares it or not.
+
+    One row per ``ticker``, ``requested_at``, ``position`` of the result and ``field``.
+    Numbers stay as sent, objects and arrays are JSON text, and a JSON null is null.
+    """
+    schema = T.StructType(
+        [T.StructField("results", T.ArrayType(T.MapType(T.StringType(), T.StringType())))]
+    )
+    results = lambda payload: json_extract(payload, schema).getField("results")
+    # Parsing rewrites numbers (1.50 as 1.5), so they are also read as quoted text.
+    exact = F.regexp_replace("payload", _BEFORE_NUMBER + _NUMBER, '$1"$2"')
+    rows = (
+        succeeded(landed)
+        .select("ticker", "requested_at", F.arrays_zip(results("payload").alias("r"), results(exact).alias("q")).alias("z"))
+        .select("ticker", "requested_at", F.posexplode("z").alias("position", "z"))
+        .select("ticker", "requested_at", "position", "z.q", F.explode("z.r").alias("field", "value"))
+    )
+    nested = F.col("value").startswith("{") | F.col("value").startswith("[")
+    value = F.when(nested, F.col("value")).otherwise(F.col("q")[F.col("field")])
+    return rows.select("ticker", "requested_at", "position", "field", value.alias("value"))
 
 
 def decode_news(landed: DataFrame) -> DataFrame:
