@@ -166,11 +166,11 @@ def mixed_rows(
     Texts are never shuffled: the thresholds are one small row per source.
     """
     _, limits = _plan(docs, id_col, text_col, weights, share, most)
-    here = [F.col(f"d.{c}") for c in docs.columns]
-    times = f"passes + if(shiftrightunsigned(xxhash64(d.{id_col}), {64 - _HASH_BITS}) < below, 1, 0)"
+    row = F.struct(*(F.col(f"d.{c}") for c in docs.columns))
+    extra = f"if(shiftrightunsigned(xxhash64(d.{id_col}), {64 - _HASH_BITS}) < m.below, 1, 0)"
     return (
         docs.alias("d")
         .join(limits.alias("m"), F.expr("d.source <=> m._source"))
-        .select(*here, F.explode(F.expr(f"array_repeat(0, int({times}))")).alias("_copy"))
-        .drop("_copy")
+        .select(F.explode(F.array_repeat(row, F.expr(f"int(m.passes + {extra})"))).alias("row"))
+        .select("row.*")
     )
