@@ -61,6 +61,29 @@ def refresh_trailing_window(
     return kept.unionByName(fresh)
 
 
+def mend_quote_history(stored: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The best bar of every ticker and day among stored and fetched ones.
+
+    A bar with a close beats one without; then the last loaded counts, then the latest,
+    then the greatest values in the order close, adjustedClose, open, high, low, volume.
+    Undated bars are left out.  Beside the bar's columns, ``replaced`` is the best stored
+    bar of that day (null when there was none) and ``n_stored`` the number of stored rows.
+    """
+    order = ["loaded_at", "date", "close", "adjustedClose", "open", "high", "low", "volume"]
+    bar = F.struct(F.col("close").isNotNull().alias("priced"), *order)
+    both = stored.withColumn("_stored", F.lit(True)).unionByName(fetched.withColumn("_stored", F.lit(False)))
+    return (
+        both.where("date IS NOT NULL")
+        .groupBy("ticker", F.to_date("date").alias("_day"))
+        .agg(
+            F.max(bar).alias("bar"),
+            F.max(F.when(F.col("_stored"), bar)).alias("replaced"),
+            F.count_if("_stored").alias("n_stored"),
+        )
+        .select("ticker", *(f"bar.{c}" for c in order), "replaced", "n_stored")
+    )
+
+
 def published_at(column: str = "pubDate") -> Column:
     """``pubDate`` text read as a zoneless timestamp, any zone offset discarded."""
     return parse_iso_timestamp(column)

@@ -34,6 +34,28 @@ def check_ledger_nulls(transac: DataFrame) -> DataFrame:
     return null_counts(transac, LEDGER_COLUMNS)
 
 
+def compare_rows(expected: DataFrame, actual: DataFrame) -> DataFrame:
+    """One row: ``row_count`` of ``actual``, and the rows it lacks and has beyond ``expected``.
+
+    Whole rows are compared, text exactly and null equal to null, and repeats count.
+    Long texts travel as their SHA-256 digest, so the shuffle stays narrow.
+    """
+    text = lambda c: F.when(F.length(c) > 64, F.concat(F.lit("#"), F.sha2(c, 256))).otherwise(F.col(c))
+    keys = {f.name: text(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in expected.schema}
+    side = lambda df, n: df.select(
+        *(c.alias(f"c{i}") for i, c in enumerate(keys.values())), F.lit(n).alias("_side")
+    )
+    rows = side(expected, 1).unionAll(side(actual, -1)).groupBy(*(f"c{i}" for i in range(len(keys)))).agg(
+        F.sum("_side").alias("missing"), F.count_if(F.col("_side") == -1).alias("found")
+    )
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(T.LongType())
+    return rows.agg(
+        total("found").alias("row_count"),
+        total(F.greatest("missing", F.lit(0))).alias("lost_rows"),
+        total(F.greatest(-F.col("missing"), F.lit(0))).alias("extra_rows"),
+    )
+
+
 def check_not_null(
     models: dict[str, DataFrame], columns: Sequence[str] = ("dt", "ticker")
 ) -> DataFrame:

@@ -22,6 +22,7 @@ from marketbook.operators.dimension import stocks_owned, ticker_universe
 from marketbook.operators.incremental import (
     REFRESH_DAYS,
     filter_after_mark,
+    mend_quote_history,
     published_at,
     refresh_trailing_window,
 )
@@ -261,6 +262,35 @@ def load_quotes(
     return LoadResult(read_quote_history(spark, target), None, failed=failed)
 
 
+def repair_quotes(assets: DataFrame, landed: DataFrame, target: str, as_of: str | _dt.datetime) -> LoadResult:
+    """Mend the whole quote history at ``target`` from the landed responses.
+
+    Days that earlier refreshes missed are filled, late corrections are taken, and one
+    bar per ticker and day stays (see :func:`mend_quote_history`).  ``audit`` has one row:
+    ``days_filled``, ``days_corrected`` (another price or volume) and ``surplus_rows``, the
+    stored repeats dropped.  The new table is complete before the old one is touched, and
+    running the job again with the same responses changes nothing.
+    """
+    spark = assets.sparkSession
+    _finish_quote_publication(spark, target, "quotes")
+    mended = materialize(
+        mend_quote_history(read_quote_history(spark, target), quote_stage(assets, landed, as_of)),
+        f"{run_dir(spark, 'repair_quotes')}/mended",
+    )
+    values = ("close", "adjustedClose", "open", "high", "low", "volume")
+    same = F.struct(*values).eqNullSafe(F.struct(*(F.col(f"replaced.{v}").alias(v) for v in values)))
+    known = F.col("n_stored") > 0
+    audit = mended.agg(
+        F.count_if(~known).alias("days_filled"),
+        F.count_if(known & ~same).alias("days_corrected"),
+        F.coalesce(F.sum(F.when(known, F.col("n_stored") - 1)), F.lit(0)).alias("surplus_rows"),
+    )
+    staged = stage_publication(_month_layout(mended), target, "quotes|full", QUOTE_PARTITION)
+    publish_staged(spark, staged, target, _BY_MONTH, QUOTE_PARTITION)
+    discard(spark, staged)
+    return LoadResult(read_quote_history(spark, target), None, audit=audit)
+
+
 NEWS_MARK = "_mark_before"
 
 
@@ -386,6 +416,7 @@ __all__ = [
     "load_news",
     "load_quotes",
     "load_stock_info",
+    "repair_quotes",
 ]
 
 

@@ -12,17 +12,19 @@ refresh window also take ``as_of``, the time of the run.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketbook.operators import approx, changes, dimension, incremental, ledger, quality, returns
+from marketbook.operators import approx, changes, dimension, incremental, ledger, performance, quality, returns
 from marketbook.operators.staging import info_rows, news_stage, quote_stage
 from marketbook.plans import jobs
 from marketbook import streaming
 from marketbook.schemas import LANDED, NEWS, TRANSAC
 from marketbook.session import read_table, run_dir
-from marketbook.sinks import read_or_empty
+from marketbook.sinks import read_or_empty, restore_snapshot as restore_tables
 from marketbook.sources import payloads
 
 REFRESH_DAYS = incremental.REFRESH_DAYS
@@ -58,6 +60,21 @@ def dividend_adjusted_returns(spark: SparkSession, root: str) -> DataFrame:
     return returns.dividend_adjusted_returns(_quotes(spark, root))
 
 
+def time_weighted_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Return and growth of the whole portfolio per market day, whatever was paid in or out."""
+    return performance.time_weighted_returns(_t(spark, root, "transac"), _quotes(spark, root))
+
+
+def realized_pnl_by_ticker(spark: SparkSession, root: str) -> DataFrame:
+    """Profit realized by sales per ticker and month, against average purchase cost."""
+    return performance.realized_profit(_t(spark, root, "transac"))
+
+
+def news_price_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Price move around the publication day of every stored article."""
+    return performance.news_price_moves(_t(spark, root, "stock_news"), _quotes(spark, root))
+
+
 def stocks_owned(spark: SparkSession, root: str) -> DataFrame:
     """Every stock_info row plus the ever-traded flag."""
     return dimension.stocks_owned(_t(spark, root, "stock_info"), _t(spark, root, "transac"))
@@ -369,6 +386,15 @@ def load_quotes(
     ).table
 
 
+def repair_quote_history(spark: SparkSession, root: str, as_of: str | _dt.datetime) -> DataFrame:
+    """Mend a copy of the whole quote history from the landed responses; returns the result."""
+    target = f"{run_dir(spark, 'repair_quote_history')}/stock_quotes_history"
+    jobs.write_quote_history(_quotes(spark, root), target)
+    return jobs.repair_quotes(
+        _t(spark, root, "assets_raw"), _t(spark, root, "quote_payloads"), target, as_of
+    ).table
+
+
 def load_news(spark: SparkSession, root: str) -> DataFrame:
     """Append newer landed articles to a copy of stock_news; returns the appended rows."""
     work = run_dir(spark, "load_news")
@@ -398,6 +424,20 @@ def export_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return jobs.backup(tables, f"{run_dir(spark, 'backup')}/backup")
 
 
+def restore_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Back up the nine tables, rebuild them from the backup alone, and compare all rows."""
+    work = run_dir(spark, "restore")
+    tables = {name: _t(spark, root, name) for name in STORED_TABLES}
+    jobs.backup(tables, f"{work}/backup")
+    restored = {name: f"{work}/restored/{name}" for name in tables}
+    restore_tables(spark, f"{work}/backup", restored)
+    found = [
+        quality.compare_rows(df, spark.read.parquet(restored[name])).select(F.lit(name).alias("table_name"), "*")
+        for name, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
 # ------------------------------------------------------------------- streaming
 # The table folder doubles as a landing folder: each stream picks its feed's
 # files by name and processes everything that has arrived.

@@ -190,3 +190,13 @@ def export_snapshot(tables: dict[str, DataFrame], dest: str) -> DataFrame:
         for name, df in tables.items()
     ]
     return reduce(DataFrame.unionByName, counts)
+
+
+def restore_snapshot(spark: SparkSession, source: str, targets: dict[str, str]) -> None:
+    """Replace the table at each path in ``targets`` by its copy ``source/<name>``.
+
+    Every copy is read in full before the first table is touched, so a missing or
+    unreadable one raises and leaves all tables as they were.
+    """
+    copies = {path: spark.read.parquet(f"{source.rstrip('/')}/{name}") for name, path in targets.items()}
+    _replace_all(copies)
