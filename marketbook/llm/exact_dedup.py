@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketbook.llm.text import keep_once
 from marketbook.session import materialize, run_dir
 
 
@@ -84,7 +85,13 @@ def deduplicate(
 def drop_duplicates(
     docs: DataFrame, table: str, id_col: str = "doc_id", text_col: str = "text", path: str | None = None
 ) -> DataFrame:
-    """Keep the rows that ``deduplicate`` keeps, columns unchanged."""
+    """Keep one row of every text that is new to ``table``, columns unchanged.
+
+    It is the one ``deduplicate`` names; of rows that repeat id and text one stays.
+    """
+    name = lambda digest: F.struct(F.col(id_col).alias("id"), digest.alias("digest")).alias("name")
+    rows = docs.select(F.struct("*").alias("row"), name(text_digest(F.col(text_col))))
     decided = deduplicate(docs, table, id_col, text_col, path)
-    dropped = decided.where("not kept").select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    return keep_once(
+        rows, decided.select(name(F.unhex("text_sha256")), "kept"), run_dir(docs.sparkSession, "distinct")
+    )

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbook.llm.text import SPACES, words
+from marketbook.llm.text import SPACES, name_rows, words
 from marketbook.session import materialize, run_dir
 
 _POSITION_BITS = 27  # of a packed shingle: its place in the text
@@ -191,6 +191,8 @@ def rate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
 
 
 def drop_low_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep the rows whose text passes the rules, columns unchanged."""
-    dropped = rate(docs, id_col, text_col).where("not kept").select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    """Keep the rows whose text passes the rules, columns unchanged, repeats included."""
+    rows = name_rows(docs, id_col, text_col, "lang", "source")
+    judged = rate(rows.select("name", "text", "row.lang", "row.source"), "name")
+    dropped = judged.where("not kept").select("name").distinct()
+    return rows.join(dropped, "name", "left_anti").select("row.*")

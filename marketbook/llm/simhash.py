@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketbook.llm.components import connected_components
+from marketbook.llm.text import keep_once, name_rows
 from marketbook.session import materialize, run_dir
 
 _SEED = 42
@@ -267,8 +268,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the row with the smallest id of every near-duplicate group, columns unchanged.
 
-    Rows that repeat the kept id are kept too, as are rows without an id.
+    Rows without an id come last.  Of rows that repeat id and text one stays.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
-    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    rows = name_rows(docs, id_col, text_col)
+    groups = near_duplicates(rows, "name", "text", shingle_words, max_distance)
+    verdicts = groups.select("name", (F.col("name") == F.col("component_id")).alias("kept"))
+    return keep_once(rows, verdicts, run_dir(docs.sparkSession, "distinct"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketbook.session import materialize
+
 SPACES = " \t\n\x0b\f\r"  # the ASCII white space that separates words
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -20,3 +22,33 @@ def words(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words of a text; zero for a null text."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def name_rows(docs: DataFrame, id_col: str, text_col: str, *more: str) -> DataFrame:
+    """Every row as one column ``row``, with its ``text`` and a ``name`` of its own.
+
+    The name is the id and a hash of the text and of the columns ``more``, so rows that
+    share an id, or have none, are told apart.  Names order by id, nulls last.
+    """
+    identity = F.col(id_col)
+    return docs.select(
+        F.struct("*").alias("row"),
+        F.col(text_col).alias("text"),
+        F.struct(
+            identity.isNull().alias("no_id"), identity.alias("id"), F.xxhash64(text_col, *more).alias("hash")
+        ).alias("name"),
+    )
+
+
+def keep_once(rows: DataFrame, verdicts: DataFrame, path: str) -> DataFrame:
+    """Every ``row`` whose ``name`` is kept, one for each name, with its original columns.
+
+    ``verdicts`` has ``name`` and ``kept`` for every row.
+    """
+    names = materialize(
+        verdicts.groupBy("name").agg(F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("n")).where("not kept or n > 1"),
+        f"{path}/names",
+    )
+    repeated = materialize(names.where("kept").select("name"), f"{path}/repeated")
+    single = rows.join(names.select("name"), "name", "left_anti")
+    return single.unionByName(rows.join(repeated, "name", "left_semi").dropDuplicates(["name"])).select("row.*")

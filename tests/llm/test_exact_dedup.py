@@ -43,6 +43,14 @@ def test_drop_duplicates_keeps_columns_and_empty_tables_work(spark):
     assert kept.columns == df.columns
     assert sorted(map(str, (r.doc_id for r in kept.collect()))) == ["2", "None"]
     spark.sql(f"DROP TABLE {table}")
+    # Repeated rows, rows without an id, and one id with two texts leave one row for each text.
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "b"), (None, "c"), (None, "c"), (None, "a"), (3, None), (3, "")]
+    table = f"digests_{uuid.uuid4().hex}"
+    kept = E.drop_duplicates(
+        spark.createDataFrame([(i, t, "x", 0) for i, t in rows], SCHEMA), table, path=run_dir(spark, "index")
+    )
+    assert sorted((r.text or "", r.doc_id) for r in kept.collect()) == [("", 3), ("a", 1), ("b", 2), ("c", None)]
+    spark.sql(f"DROP TABLE {table}")
     table = f"digests_{uuid.uuid4().hex}"
     assert E.deduplicate(df.limit(0), table, path=run_dir(spark, "index")).collect() == []
     spark.sql(f"DROP TABLE {table}")

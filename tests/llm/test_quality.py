@@ -49,6 +49,9 @@ def test_outliers_of_a_group_go_and_usual_texts_stay(spark):
     assert {r.doc_id for r in rated if r.base_failed} == {201, 202}
     kept = Q.drop_low_quality(df)
     assert kept.columns == df.columns and kept.count() == len(rows) + 1 - 3
+    # A rejected text takes no other row of its id with it, and goes without an id too.
+    odd = [(5, None, "en", "web", "x", 1), (None, None, "en", "web", "x", 1), (None, rows[2][1], None, "web", "x", 1)]
+    assert Q.drop_low_quality(df.unionByName(spark.createDataFrame(odd, SCHEMA))).count() == kept.count() + 1
 
 
 def test_merged_sketches_give_the_thresholds_of_all_rows(spark):

@@ -110,6 +110,12 @@ def test_near_duplicates_against_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i, _ in rows if want[i] == i)
 
 
+def test_one_row_stays_even_of_repeated_rows_and_ids(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (1, "other words here"), (None, "no id"), (None, "no id"), (None, "a b c d"), (7, None)]
+    kept = S.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text or "", r.doc_id) for r in kept) == [("", 7), ("a b c d", 1), ("no id", None), ("other words here", 1)]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert S.near_duplicates(empty).collect() == []
