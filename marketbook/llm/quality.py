@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbook.llm.text import SPACES, name_rows, words
+from marketbook.llm.text import SPACES, words
 from marketbook.session import materialize, run_dir
 
 _POSITION_BITS = 27  # of a packed shingle: its place in the text
@@ -190,9 +190,11 @@ def rate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     return judge(measured, materialize(thresholds(sketch(measured)), f"{run}/limits"))
 
 
-def drop_low_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep the rows whose text passes the rules, columns unchanged, repeats included."""
-    rows = name_rows(docs, id_col, text_col, "lang", "source")
-    judged = rate(rows.select("name", "text", "row.lang", "row.source"), "name")
-    dropped = judged.where("not kept").select("name").distinct()
-    return rows.join(dropped, "name", "left_anti").select("row.*")
+def drop_low_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Keep the rows whose text passes the rules, columns unchanged, repeats included.
+
+    Each row is written once beside its measures and judged there, so no text is
+    shuffled and rows need no id.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), "lang", "source")
+    return rate(rows, "row").where("kept").select("row.*")

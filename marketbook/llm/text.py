@@ -24,18 +24,18 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def name_rows(docs: DataFrame, id_col: str, text_col: str, *more: str) -> DataFrame:
+def name_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every row as one column ``row``, with its ``text`` and a ``name`` of its own.
 
-    The name is the id and a hash of the text and of the columns ``more``, so rows that
-    share an id, or have none, are told apart.  Names order by id, nulls last.
+    The name is the id and a hash of the text, so rows that share an id, or have none,
+    are told apart.  Names order by id, nulls last.
     """
     identity = F.col(id_col)
     return docs.select(
         F.struct("*").alias("row"),
         F.col(text_col).alias("text"),
         F.struct(
-            identity.isNull().alias("no_id"), identity.alias("id"), F.xxhash64(text_col, *more).alias("hash")
+            identity.isNull().alias("no_id"), identity.alias("id"), F.xxhash64(text_col).alias("hash")
         ).alias("name"),
     )
 
