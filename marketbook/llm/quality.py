@@ -139,14 +139,26 @@ def thresholds(
     """The most extreme accepted value of each trait per group, as ``{trait}_limit``.
 
     The limit lies ``spread`` times the distance from the median to the quartile on
-    the bad side away from the median, and at least the trait's slack.
+    the bad side away from the median, and at least the trait's slack.  Junk in a group
+    widens that distance, so no more than the distance in all groups together counts.
+    Where junk is the median itself, the limit still lies no farther from the median of
+    all groups than ``spread`` times their distance or the slack, whichever is more.
     """
+    everywhere = merge_sketches(sketches, ()).select(*(F.col(t.name).alias(f"_{t.name}") for t in TRAITS))
     columns = []
     for t in TRAITS:
-        at = lambda q, t=t: F.kll_sketch_get_quantile_double(t.name, F.lit(q))
-        away = F.greatest(F.abs(at(0.75 if t.high_is_bad else 0.25) - at(0.5)) * spread, F.lit(t.slack))
-        columns.append((at(0.5) + away if t.high_is_bad else at(0.5) - away).alias(f"{t.name}_limit"))
-    return sketches.select(*groups, *columns)
+        at = lambda name, q: F.kll_sketch_get_quantile_double(name, F.lit(q))
+        bad = 0.75 if t.high_is_bad else 0.25
+        median, overall = at(t.name, 0.5), at(f"_{t.name}", 0.5)
+        distance, common = F.abs(at(t.name, bad) - median), F.abs(at(f"_{t.name}", bad) - overall)
+        away = F.greatest(F.least(distance, common) * spread, F.lit(t.slack))
+        farthest = F.greatest(common, F.lit(t.slack)) * spread
+        if t.high_is_bad:
+            limit = F.least(median + away, overall + farthest)
+        else:
+            limit = F.greatest(median - away, overall - farthest)
+        columns.append(limit.alias(f"{t.name}_limit"))
+    return sketches.crossJoin(F.broadcast(everywhere)).select(*groups, *columns)
 
 
 def judge(
@@ -187,7 +199,8 @@ def rate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     """
     run = run_dir(docs.sparkSession, "quality")
     measured = materialize(measure(docs, text_col, (id_col, "lang", "source")), f"{run}/measured")
-    return judge(measured, materialize(thresholds(sketch(measured)), f"{run}/limits"))
+    sketches = materialize(sketch(measured), f"{run}/sketches")
+    return judge(measured, materialize(thresholds(sketches), f"{run}/limits"))
 
 
 def drop_low_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -54,6 +54,19 @@ def test_outliers_of_a_group_go_and_usual_texts_stay(spark):
     assert Q.drop_low_quality(df.unionByName(spark.createDataFrame(odd, SCHEMA))).count() == kept.count() + 1
 
 
+def test_junk_of_a_group_does_not_widen_its_own_limits(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(4, 8)))
+    plain_text = lambda: " ".join(word() for _ in range(80))
+    junk_text = lambda: " ".join(word() + "$$$$" for _ in range(80))  # made up: symbols after every word
+    rows = [(i, plain_text(), "en", "web", "x", 1) for i in range(150)]
+    for start, source, clean, junk in ((1000, "third", 20, 10), (2000, "most", 10, 20), (3000, "small", 2, 2)):
+        rows += [(start + i, plain_text(), "en", source, "x", 1) for i in range(clean)]
+        rows += [(start + 500 + i, junk_text(), "en", source, "x", 1) for i in range(junk)]
+    dropped = {r.doc_id for r in Q.rate(spark.createDataFrame(rows, SCHEMA)).where("not kept").collect()}
+    assert dropped == {r[0] for r in rows if r[0] % 1000 >= 500}
+
+
 def test_merged_sketches_give_the_thresholds_of_all_rows(spark):
     rows = [(i, f"{'a' * (i % 7 + 1)}, " * 60, "en", "s", "x", 1) for i in range(60)]
     measured = Q.measure(spark.createDataFrame(rows, SCHEMA), carry=("doc_id", "lang", "source"))
