@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from marketbook.llm.text import SPACES, name_rows, words
 from marketbook.session import materialize, run_dir
 
-_POSITION_BITS = 27  # of a packed shingle: its place in the text
-_PLACE = (1 << _POSITION_BITS) - 1
-
 
 @dataclass(frozen=True)
 class Trait:
@@ -43,8 +40,8 @@ def measure(docs: DataFrame, text_col: str = "text", carry: Sequence[str] = ("do
     """Counts and shares of every text, beside the columns named in ``carry``.
 
     ``n_repeat_words`` counts the words that lie in a three-word window found more
-    than once.  Each window becomes one long of hash and position; after sorting,
-    equal windows are neighbours.  Null and blank texts have zero counts.
+    than once.  Windows are sorted by hash and position, so that equal ones are
+    neighbours.  Null and blank texts have zero counts.
     """
     keep = list(carry)
     text = F.col("_text")
@@ -78,30 +75,20 @@ def measure(docs: DataFrame, text_col: str = "text", carry: Sequence[str] = ("do
         .alias("_hashes"),
     )
     counts = [*keep, "n_words", "word_chars", "n_letters", "n_symbols", "n_lines", "n_dup_lines"]
-    h, s, r = F.col("_hashes"), F.col("_sorted"), F.col("_repeats")
-    packed = hashed.select(
+    s, r = F.col("_sorted"), F.col("_repeats")
+    ordered = hashed.select(
         *counts,
-        "_hashes",
         F.sort_array(
-            F.transform(h, lambda x, i: x.bitwiseAND(F.lit(~_PLACE)).bitwiseOR(i.cast("long")))
+            F.transform("_hashes", lambda x, i: F.struct(x.alias("hash"), i.cast("long").alias("place")))
         ).alias("_sorted"),
-        F.size(h).alias("_n"),
     )
-
-    def same(x, y):
-        place = lambda v: v.bitwiseAND(F.lit(_PLACE)).cast("int")
-        near = F.shiftrightunsigned(x.bitwiseXOR(y), _POSITION_BITS) == 0
-        return F.coalesce(near & (F.get(h, place(x)) == F.get(h, place(y))), F.lit(False))
-
-    repeats = packed.select(
+    same = lambda x, y: F.coalesce(x["hash"] == y["hash"], F.lit(False))
+    repeats = ordered.select(
         *counts,
         F.sort_array(
             F.transform(
-                F.filter(
-                    s,
-                    lambda x, j: same(x, F.get(s, j - 1)) | same(x, F.get(s, j + 1)),
-                ),
-                lambda x: x.bitwiseAND(F.lit(_PLACE)),
+                F.filter(s, lambda x, j: same(x, F.get(s, j - 1)) | same(x, F.get(s, j + 1))),
+                lambda x: x["place"],
             )
         ).alias("_repeats"),
     )

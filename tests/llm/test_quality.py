@@ -23,6 +23,8 @@ def test_counts_match_a_word_by_word_count(spark):
     texts = [None, "", "  \n\t ", "one", "a b", "a b c", "a a a a a", "a b c a b c", "é#* |<x>\nq\n q\nq\n\n", "x y\x1fz\x0bw"]
     texts += [" ".join(rng.choices("abc", k=n)) for n in (5, 9, 20, 60)]
     texts += ["\n".join(rng.choices(["a b", "c d e", " ", "a b "], k=30)), " ".join(str(i % 5000) for i in range(12000))]
+    # The hashes of these windows begin with the same 37 bits, and one stands between two of the other.
+    texts.append("w1031157 b c 1 w1931945 b c 2 w1031157 b c")
     df = spark.createDataFrame([(i, t, "en", "s", "x", 1) for i, t in enumerate(texts)], SCHEMA)
     rows = Q.measure(df).collect()
     got = {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in rows}
