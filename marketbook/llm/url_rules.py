@@ -8,6 +8,9 @@ exactly which are rules.  URLs without a rule are judged by a second list, of ho
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from itertools import chain
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -128,11 +131,64 @@ def judge_urls(
     )
 
 
-#: Words in host names that stand for link spam.
-SPAM_WORDS = ("casino", "pills", "poker", "porn", "spam", "viagra")
-
+#: Words that, as a part of a host's name, tell what it is for.  Words that ordinary hosts
+#: use as well, such as ``bet``, ``pharmacy`` or ``tracking``, count only in compounds.
+#: A hyphen may be left out.
+UNWANTED_WORDS = {
+    "adult": (
+        "adult", "camgirls", "erotic", "erotica", "escort", "escorts", "fetish", "hentai", "hookup", "hookups",
+        "milf", "nude", "nudes", "porn", "porno", "sex", "sex-cam", "sex-cams", "sexy", "webcam-girls", "xxx",
+    ),
+    "gambling": (
+        "bets", "betting", "bingo", "blackjack", "bookmaker", "bookmakers", "casino", "casinos", "gambling",
+        "jackpot", "online-bet", "poker", "roulette", "slot-machines", "slots", "sports-bet", "sports-book",
+    ),
+    "advertising and tracking": (
+        "ad-click", "ad-network", "ad-server", "ad-service", "ad-tech", "ad-tracker", "ad-tracking", "ads", "adserv",
+        "adware", "adwords", "click-tracker", "click-tracking", "pop-ads", "pop-under", "pop-up-ads",
+        "tracking-pixel", "web-bug",
+    ),
+    "pharmacy": (
+        "canadian-pharmacy", "cheap-meds", "cialis", "discount-pharmacy", "kamagra", "levitra", "online-pharmacy",
+        "phentermine", "pills", "tramadol", "viagra", "xanax",
+    ),
+    "spam": (
+        "click-bait", "free-money", "get-rich", "link-farm", "make-money-fast", "malware", "payday-loan",
+        "payday-loans", "phishing", "replica-watches", "spam", "warez",
+    ),
+}
+
+#: Well-known hosts whose names need not say what they are for; each covers its subdomains.
+UNWANTED_HOSTS = {
+    "adult": (
+        "chaturbate.com", "livejasmin.com", "onlyfans.com", "pornhub.com", "redtube.com", "stripchat.com",
+        "xhamster.com", "xnxx.com", "xvideos.com", "youporn.com",
+    ),
+    "gambling": (
+        "888.com", "bet365.com", "betfair.com", "betway.com", "bwin.com", "draftkings.com", "fanduel.com",
+        "ladbrokes.com", "paddypower.com", "pokerstars.com", "unibet.com", "williamhill.com",
+    ),
+    "advertising and tracking": (
+        "2mdn.net", "adnxs.com", "adsrvr.org", "amazon-adsystem.com", "casalemedia.com", "criteo.com", "criteo.net",
+        "demdex.net", "doubleclick.net", "google-analytics.com", "googleadservices.com", "googlesyndication.com",
+        "googletagmanager.com", "hotjar.com", "openx.net", "outbrain.com", "popads.net", "pubmatic.com",
+        "quantserve.com", "rubiconproject.com", "scorecardresearch.com", "taboola.com",
+    ),
+}
+
+
+def spam_hosts(
+    pages: DataFrame,
+    url_col: str = "url",
+    words: Iterable[str] = tuple(chain.from_iterable(UNWANTED_WORDS.values())),
+    known: Iterable[str] = tuple(chain.from_iterable(UNWANTED_HOSTS.values())),
+) -> DataFrame:
+    """Unwanted hosts of the corpus, one row each.
 
-def spam_hosts(pages: DataFrame, url_col: str = "url", words: tuple[str, ...] = SPAM_WORDS) -> DataFrame:
-    """Hosts of the corpus with a spam word as a part of their name, one row each."""
-    pattern = rf"(^|[.-])({'|'.join(words)})([.-]|$)"
-    return pages.select(host_of(F.col(url_col)).alias("host")).distinct().where(F.col("host").rlike(pattern))
+    These have one of ``words`` as a part of their name, or are one of the ``known``
+    hosts or their subdomains.
+    """
+    host = F.col("host")
+    named = rf"(^|[.-])({'|'.join(w.replace('-', '-?') for w in words)})([.-]|$)"
+    listed = rf"(^|\.)({'|'.join(h.replace('.', '[.]') for h in known)})$"
+    return pages.select(host_of(F.col(url_col)).alias("host")).distinct().where(host.rlike(named) | host.rlike(listed))

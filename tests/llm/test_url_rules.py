@@ -78,3 +78,21 @@ def test_spam_words_are_whole_parts_of_a_name(spark):
     urls = ["http://cheap-pills.example.com/a", "http://spam.org", "http://spammer.org", "http://pokerface.de", None]
     pages = spark.createDataFrame([(u,) for u in urls], "url string")
     assert {r.host for r in U.spam_hosts(pages).collect()} == {"cheap-pills.example.com", "spam.org"}
+
+
+def test_every_kind_of_unwanted_host_is_found(spark):
+    unwanted = [
+        "hentai.example.org",
+        "xxx-videos.example.com",
+        "www.betting-tips.example.net",
+        "sportsbook.example.com",
+        "ads.example.com",
+        "adserver.example.org",
+        "stats.g.doubleclick.net",
+        "bet365.com",
+        "online-pharmacy.example.com",
+        "phishing.example.net",
+    ]
+    wanted = ["essex.example.org", "pharmacy.example.edu", "tracking.example.com", "bet.com", "mybet365.com", "uploads.example.com"]
+    pages = spark.createDataFrame([(f"https://{h}/a",) for h in unwanted + wanted], "url string")
+    assert {r.host for r in U.spam_hosts(pages).collect()} == set(unwanted)
