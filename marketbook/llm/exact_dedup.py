@@ -23,24 +23,21 @@ def add_to_index(groups: DataFrame, table: str, path: str | None = None, buckets
     """Append the digests that ``table`` lacks and return the index.
 
     ``groups`` has one row (``digest``, ``keep_id``) per digest.  The table is
-    created when it does not exist, at ``path`` if given.  Adding the same rows
-    again appends nothing, so an interrupted load can be repeated.
+    created empty when it does not exist, at ``path`` if given, so that the first load
+    takes the same way as all later ones.  Adding the same rows again appends
+    nothing, so an interrupted load can be repeated.
     """
     spark = groups.sparkSession
-    new = groups.select("digest", "keep_id")
-    exists = spark.catalog.tableExists(table)
-    if exists:
-        new = new.join(spark.table(table).hint("merge"), "digest", "left_anti")
-    writer = (
-        new.repartition(F.pmod(F.hash("digest"), F.lit(buckets)))  # a bucket's rows in one file
-        .write.format("parquet")
-        .bucketBy(buckets, "digest")
-        .sortBy("digest")
-        .mode("append")
+    rows = groups.select("digest", "keep_id")
+    bucketed = lambda df: (
+        df.write.format("parquet").bucketBy(buckets, "digest").sortBy("digest").mode("append")
     )
-    if path and not exists:
-        writer = writer.option("path", path)
-    writer.saveAsTable(table)
+    if not spark.catalog.tableExists(table):
+        writer = bucketed(spark.createDataFrame([], rows.schema))
+        (writer.option("path", path) if path else writer).saveAsTable(table)
+    new = rows.join(spark.table(table).hint("merge"), "digest", "left_anti")
+    # A bucket's rows in one file.
+    bucketed(new.repartition(F.pmod(F.hash("digest"), F.lit(buckets)))).saveAsTable(table)
     return spark.table(table)
 
 

@@ -36,6 +36,22 @@ def test_largest_id_stays_and_later_loads_meet_the_index(spark):
     spark.sql(f"DROP TABLE {table}")
 
 
+def test_the_first_load_is_compared_with_the_index_too(spark, monkeypatch):
+    table = f"digests_{uuid.uuid4().hex}"
+    groups = spark.createDataFrame([(b"a", 1), (b"b", 2)], "digest binary, keep_id long")
+    kinds, join = [], type(groups).join
+
+    def noted(self, other, on=None, how=None):
+        kinds.append(how)
+        return join(self, other, on, how)
+
+    monkeypatch.setattr(type(groups), "join", noted)
+    index = E.add_to_index(groups, table, path=run_dir(spark, "index"), buckets=4)
+    assert kinds == ["left_anti"]
+    assert sorted(map(tuple, index.collect())) == [(b"a", 1), (b"b", 2)]
+    spark.sql(f"DROP TABLE {table}")
+
+
 def test_drop_duplicates_keeps_columns_and_empty_tables_work(spark):
     table = f"digests_{uuid.uuid4().hex}"
     df = spark.createDataFrame([(1, "a", "x", 0), (2, "a", None, 0), (None, "b", None, 0)], SCHEMA)
