@@ -6,18 +6,25 @@ table, reads whole tables and returns one row per document, page or piece.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import uuid
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketbook.llm import (
+    bpe,
     exact_dedup,
     licenses,
     mixing,
     packing,
+    periodic,
     quality,
     simhash,
+    spelling,
     toxicity,
     url_rules,
     warc,
@@ -105,3 +112,63 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     pages = read_table(spark, root, "pages")
     rules = spark.createDataFrame(URL_RULES, "rule string, allow boolean")
     return url_rules.judge_urls(pages, rules, url_rules.spam_hosts(pages))
+
+
+@F.pandas_udf(T.StringType())
+def _digest_of_ids(ids: pd.Series) -> pd.Series:
+    """SHA-256 of token ids as little-endian 32-bit numbers."""
+    return ids.map(lambda a: hashlib.sha256(a.astype("<u4").tobytes()).hexdigest())
+
+
+def token_ids(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Number and digest of every document's token ids, and of the text decoded from them.
+
+    ``tokenizers`` is the folder of the rank file, by default that in ``TOKENIZER_DIR``.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    tokens = bpe.read_ranks(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
+    encoded = bpe.encode(read_table(spark, root, "documents"), tokens)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        _digest_of_ids("ids").alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids"), tokens), 256).alias("decoded_sha256"),
+    )
+
+
+def repetitions(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every text, its most repetitive one, and digests of all.
+
+    ``collapsed_sha256`` is that of the text with one period of every run left.
+    """
+    run = F.array_max(
+        F.transform(
+            "runs",
+            lambda r: F.struct(
+                (r["length"] / r["period"]).alias("exponent"),
+                (-r["start"]).alias("earlier"),
+                (-r["period"]).alias("shorter"),
+                r["length"].alias("length"),
+            ),
+        )
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (
+        periodic.find_runs(docs)
+        .withColumn("most", run)
+        .select(
+            "doc_id",
+            F.size("runs").cast("long").alias("n_runs"),
+            (-F.col("most.earlier")).alias("start"),
+            F.col("most.length").alias("length"),
+            (-F.col("most.shorter")).alias("period"),
+            F.expr("1000 * most.length div -most.shorter").alias("exponent_milli"),
+            F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+            F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        )
+    )
+
+
+def word_variants(docs: DataFrame) -> DataFrame:
+    """Variants among the words of at least six characters that occur five times or more."""
+    return spelling.group_variants(spelling.count_words(docs).where("length(word) >= 6 AND n >= 5"))
