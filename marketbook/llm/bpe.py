@@ -89,8 +89,11 @@ def split_words(text: str) -> Iterator[list[str]]:
 
 def _pack(values: np.ndarray) -> bytes:
     """Unsigned 32-bit numbers as compressed bytes, equal places together."""
-    planes = values.astype("<u4").view(np.uint8).reshape(-1, 4).T
-    return pa.compress(np.ascontiguousarray(planes).tobytes(), "zstd", asbytes=True)
+    single = np.ascontiguousarray(values, "<u4").view(np.uint8)
+    planes = np.empty((4, len(values)), np.uint8)
+    for k in range(4):
+        planes[k] = single[k::4]
+    return pa.Codec("zstd", compression_level=9).compress(planes, asbytes=True)
 
 
 def _unpack(data: bytes, n: int) -> np.ndarray:
@@ -120,12 +123,13 @@ class _Block:
     def rows(self) -> pa.RecordBatch:
         """One row with the texts' word numbers (share -1), and one for each share's words."""
         places = np.concatenate([np.empty(0, np.uint32), *self.places])
+        self.places.clear()  # a block is most of a task's memory
         words = list(self.number)
         share = np.fromiter((crc32(w.encode()) % self.shares for w in words), np.int64, len(words))
         often = np.bincount(places, minlength=len(words))
         ranked = np.lexsort((-often, share))
         used, first, sizes = np.unique(share[ranked], return_index=True, return_counts=True)
-        numbers = np.empty(len(words), np.int64)
+        numbers = np.empty(len(words), np.uint32)
         numbers[ranked] = (np.arange(len(words)) - np.repeat(first, sizes)) * self.shares + share[ranked]
         rows = [(-1, self.keys, _pack(np.array(self.sizes)), len(places), _pack(numbers[places]))]
         for s, a, n in zip(used.tolist(), first.tolist(), sizes.tolist()):
