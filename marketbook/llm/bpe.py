@@ -34,7 +34,7 @@ from marketbook.session import materialize, run_dir
 #: How the vocabulary's texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCK_CHARS = 1 << 25  # of texts whose words are listed together
+_BLOCK_CHARS = 3 << 23  # of texts whose words are listed together
 _SLICE_CHARS = 1 << 16  # of a text split at once
 _OUTPUT_IDS = 1 << 20
 
@@ -126,7 +126,9 @@ class _Block:
         self.places.clear()  # a block is most of a task's memory
         words = list(self.number)
         share = np.fromiter((crc32(w.encode()) % self.shares for w in words), np.int64, len(words))
-        often = np.bincount(places, minlength=len(words))
+        often = np.zeros(len(words), np.int64)
+        for start in range(0, len(places), _OUTPUT_IDS):
+            often += np.bincount(places[start : start + _OUTPUT_IDS], minlength=len(words))
         ranked = np.lexsort((-often, share))
         used, first, sizes = np.unique(share[ranked], return_index=True, return_counts=True)
         numbers = np.empty(len(words), np.uint32)
@@ -161,10 +163,11 @@ def _word_lists(docs: DataFrame, shares: int) -> DataFrame:
                 block = block or _Block(next(numbers), shares, batch.schema.field(0).type)
                 block.add(key.as_py(), (text.as_py() or b"").decode(errors="replace"))
                 if block.chars >= _BLOCK_CHARS:
-                    yield block.rows()
-                    block = None
+                    rows, block = block.rows(), None
+                    yield rows
         if block:
-            yield block.rows()
+            rows, block = block.rows(), None
+            yield rows
 
     return docs.mapInArrow(
         run, f"block long, share int, keys array<{kind}>, sizes binary, n long, data binary"
