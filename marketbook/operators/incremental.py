@@ -114,6 +114,27 @@ def append_after_mark(target: DataFrame, stage: DataFrame, column: str = "pubDat
     return filter_after_mark(stage, mark, column)
 
 
+def late_or_new(stage: DataFrame, stored: DataFrame, days: int = 3) -> DataFrame:
+    """Articles that ``stored`` lacks, published up to ``days`` days before its mark or later.
+
+    ``stage`` comes from :func:`~marketbook.sources.payloads.decode_news` with its order.  One
+    row per id and ticker: of several, the one requested first, then the one earliest in
+    its response.  ``late`` says that an article is not newer than the mark.  Rows without
+    an id or a readable publication time never pass.
+    """
+    mark = stored.select(F.max(published_at())).scalar()
+    oldest = mark - F.make_dt_interval(F.lit(days))
+    first = F.min_by(F.struct(*stage.columns), F.struct("requested_at", "position")).alias("row")
+    return (
+        filter_after_mark(stage.where("id IS NOT NULL"), oldest)
+        .groupBy("id", "ticker")
+        .agg(first)
+        .join(stored.select("id", "ticker"), ["id", "ticker"], "left_anti")
+        .select("row.*")
+        .withColumn("late", F.coalesce(published_at() <= mark, F.lit(False)))
+    )
+
+
 HIGH_WATER_MARK_SQL = """
 SELECT max(TRY_CAST(regexp_replace(trim(pubDate), '(Z|[+-][0-9]{2}:[0-9]{2})$', '')
                     AS TIMESTAMP)) AS mark

@@ -199,6 +199,67 @@ def daily_positions(transac: DataFrame, quotes: DataFrame) -> DataFrame:
     return expand_segments(filter_open_positions(balance_segments(transac, quotes)))
 
 
+def changed_since(
+    before: DataFrame, now: DataFrame, last_day_before: Column, last_day_now: Column
+) -> DataFrame:
+    """The day from which every ticker's positions have to be computed anew.
+
+    ``before`` and ``now`` are the daily trade totals of the stored positions and of today's
+    ledger.  One row (``ticker``, ``from_dt``) per ticker: its first trade day whose totals
+    differ, but no later than the day on which the two calendars part.
+    """
+    both = ["total_position", "total_quantity"]
+    old, new = before.alias("old"), now.where("transac_date IS NOT NULL").alias("new")
+    same_day = F.col("old.ticker").eqNullSafe(F.col("new.ticker")) & (
+        F.col("old.transac_date") == F.col("new.transac_date")
+    )
+    value = lambda side: F.struct(F.col(f"{side}.transac_date"), *(F.col(f"{side}.{c}") for c in both))
+    on_new_side = F.col("new.transac_date").isNotNull()
+    day = F.coalesce("new.transac_date", "old.transac_date")
+    both_known = last_day_before.isNotNull() & last_day_now.isNotNull()
+    parted = F.date_add(F.when(both_known, F.least(last_day_before, last_day_now)).otherwise(F.lit("0001-01-01").cast("date")), 1)
+    return (
+        old.join(new, same_day, "full")
+        .select(
+            F.when(on_new_side, F.col("new.ticker")).otherwise(F.col("old.ticker")).alias("ticker"),
+            F.when(~value("old").eqNullSafe(value("new")), day).alias("changed"),
+        )
+        .groupBy("ticker")
+        .agg(F.min("changed").alias("changed"))
+        .select("ticker", F.least("changed", parted).alias("from_dt"))
+    )
+
+
+def positions_since(segments: DataFrame, since: DataFrame) -> DataFrame:
+    """Daily positions from each ticker's ``from_dt`` on, given its balance segments."""
+    renamed = since.withColumnRenamed("ticker", "_ticker")
+    recent = segments.join(renamed, F.col("ticker").eqNullSafe(F.col("_ticker"))).where("end_dt >= from_dt")
+    clipped = recent.withColumn("start_dt", F.greatest("start_dt", "from_dt")).select(*SEGMENT_COLUMNS)
+    return expand_segments(filter_open_positions(clipped))
+
+
+def position_differences(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Days on which two position tables differ: ``ticker``, ``dt`` and ``kind``.
+
+    ``kind`` is 'added' (only in ``now``), 'removed' (only in ``before``) or 'changed'
+    (another cost or quantity).
+    """
+    values = ["total_position", "total_quantity"]
+    day = lambda df, side: df.select("ticker", "dt", F.struct(*values).alias("held"), F.lit(side).alias("side"))
+    held = lambda side: F.max(F.when(F.col("side") == side, F.col("held")))
+    return (
+        day(before, "before").unionByName(day(now, "now"))
+        .groupBy("ticker", "dt")
+        .agg(held("before").alias("old"), held("now").alias("new"))
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(
+            "ticker",
+            "dt",
+            F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed").alias("kind"),
+        )
+    )
+
+
 def month_start_positions(transac: DataFrame, quotes: DataFrame) -> DataFrame:
     """Cumulative cost and shares per ticker on the first day of each calendar month.
 

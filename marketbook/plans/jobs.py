@@ -172,13 +172,12 @@ def read_quote_history(spark: SparkSession, target: str) -> DataFrame:
 
 def _finish_quote_publication(spark: SparkSession, target: str, run_key: str) -> bool:
     """Complete the target from a copy that a stopped run staged but did not publish."""
-    for kind in ("full", "window"):
-        staged = completed_publication(spark, target, f"{run_key}|{kind}")
-        if staged is not None:
-            publish_staged(spark, staged, target, _BY_MONTH, QUOTE_PARTITION, dynamic=kind == "window")
-            mark_published(spark, staged)
-            return True
-    return False
+    staged = completed_publication(spark, target, f"{run_key}|window")
+    if staged is None:
+        return False
+    publish_staged(spark, staged, target, _BY_MONTH, QUOTE_PARTITION, dynamic=True)
+    mark_published(spark, staged)
+    return True
 
 
 def publish_quote_refresh(
@@ -194,39 +193,34 @@ def publish_quote_refresh(
     When the target already has the month layout, only months from the cutoff's month
     on are recomputed and replaced (dynamic partition overwrite).  If one of them
     would be left with no rows, which a partial overwrite cannot express, or the
-    target has another layout, the whole table is rewritten.  New content is staged
-    under ``run_key`` before the target is touched and deleted once it is published.
+    target has another layout, the whole table is replaced.  New months are staged
+    under ``run_key`` before the target is touched and deleted once they are published.
     """
     spark = stage.sparkSession
     _finish_quote_publication(spark, target, run_key)
-    copies = []
     if partitioned_by(spark, target, QUOTE_PARTITION):
         stored = spark.read.parquet(target)
         first_month = F.trunc(F.to_date(window_cutoff(as_of, days)), "month")
         month = F.col(QUOTE_PARTITION)
         recent = stored.where(month >= first_month)
-        copies.append(
-            stage_publication(
-                _month_layout(refresh(align_to_schema(recent, QUOTES), stage, as_of, days)),
-                target,
-                f"{run_key}|window",
-                QUOTE_PARTITION,
-            )
+        staged = stage_publication(
+            _month_layout(refresh(align_to_schema(recent, QUOTES), stage, as_of, days)),
+            target,
+            f"{run_key}|window",
+            QUOTE_PARTITION,
         )
-        window = read_or_empty(spark, copies[0], _BY_MONTH)
+        window = read_or_empty(spark, staged, _BY_MONTH)
         months = window.select(QUOTE_PARTITION).distinct()
         emptied = recent.select(QUOTE_PARTITION).distinct().join(months, QUOTE_PARTITION, "left_anti")
         if emptied.isEmpty():
-            publish_staged(spark, copies[0], target, _BY_MONTH, QUOTE_PARTITION, dynamic=True)
-            discard(spark, copies[0])
-            return
-        result = stored.where(month.isNull() | (month < first_month)).unionByName(window)
+            publish_staged(spark, staged, target, _BY_MONTH, QUOTE_PARTITION, dynamic=True)
+        else:
+            older = stored.where(month.isNull() | (month < first_month))
+            replace_snapshot(older.unionByName(window), target, QUOTE_PARTITION)
+        discard(spark, staged)
     else:
         result = _month_layout(refresh(read_quote_history(spark, target), stage, as_of, days))
-    copies.append(stage_publication(result, target, f"{run_key}|full", QUOTE_PARTITION))
-    publish_staged(spark, copies[-1], target, _BY_MONTH, QUOTE_PARTITION)
-    for copy in copies:
-        discard(spark, copy)
+        replace_snapshot(result, target, QUOTE_PARTITION)
 
 
 def load_quotes(
@@ -285,9 +279,7 @@ def repair_quotes(assets: DataFrame, landed: DataFrame, target: str, as_of: str
         F.count_if(known & ~same).alias("days_corrected"),
         F.coalesce(F.sum(F.when(known, F.col("n_stored") - 1)), F.lit(0)).alias("surplus_rows"),
     )
-    staged = stage_publication(_month_layout(mended), target, "quotes|full", QUOTE_PARTITION)
-    publish_staged(spark, staged, target, _BY_MONTH, QUOTE_PARTITION)
-    discard(spark, staged)
+    replace_snapshot(_month_layout(mended), target, QUOTE_PARTITION)
     return LoadResult(read_quote_history(spark, target), None, audit=audit)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from marketbook.operators import approx, changes, dimension, incremental, ledger, performance, quality, returns
 from marketbook.operators.staging import info_rows, news_stage, quote_stage
-from marketbook.plans import jobs
+from marketbook.plans import jobs, upkeep
 from marketbook import streaming
 from marketbook.schemas import LANDED, NEWS, TRANSAC
 from marketbook.session import read_table, run_dir
@@ -408,6 +408,27 @@ def load_news(spark: SparkSession, root: str) -> DataFrame:
     ).table
 
 
+def load_late_news(spark: SparkSession, root: str, days: int = 3) -> DataFrame:
+    """Append landed articles, late ones too, to a copy of stock_news; returns the appended rows."""
+    target = f"{run_dir(spark, 'load_late_news')}/stock_news"
+    _t(spark, root, "stock_news").write.parquet(target)
+    return upkeep.load_late_news(_t(spark, root, "assets_raw"), _t(spark, root, "news_payloads"), target, days).table
+
+
+def stock_info_history(spark: SparkSession, root: str, stored_at: str) -> DataFrame:
+    """What was known about each stock and when, from the stored snapshot and the landed responses.
+
+    ``stored_at`` is the time of the load that wrote stock_info.
+    """
+    return upkeep.update_info_history(
+        _t(spark, root, "assets_raw"),
+        _t(spark, root, "info_payloads"),
+        f"{run_dir(spark, 'info_history')}/stock_info_history",
+        _t(spark, root, "stock_info"),
+        stored_at,
+    ).drop("seen")
+
+
 def build_models(spark: SparkSession, root: str) -> DataFrame:
     """Materialise positions, returns (from the written positions) and stocks."""
     return jobs.build_models(

@@ -53,6 +53,19 @@ STOCK_INFO = T.StructType(
     ]
 )
 
+#: Attributes of a stock whose changes over time are kept.
+INFO_ATTRIBUTES = ("symbol", "shortName", "longName", "currency", "marketCap", "logourl")
+
+POSITIONS = T.StructType(
+    [
+        T.StructField("dt", T.DateType()),
+        T.StructField("ticker", T.StringType()),
+        T.StructField("total_position", AMOUNT),
+        T.StructField("total_quantity", T.LongType()),
+        T.StructField("pm", T.DoubleType()),
+    ]
+)
+
 QUOTES = T.StructType(
     [
         T.StructField("date", T.TimestampNTZType()),

@@ -1,10 +1,14 @@
 """Writers: snapshot replace, truncate-and-load, append by name, backups.
 
-Tables are Parquet folders, which cannot be swapped in one step.  New data is
-therefore written in full to a run folder under the shared checkpoint folder
-before the target is touched: a failed computation leaves the old table as it was.
-``publish_once`` also keys that copy by target and run, so that a run after a stop
-in the middle of publishing finds it and completes the target first.
+Tables are Parquet folders.  A whole table is replaced by writing the new one once,
+beside the old one, and swapping the two by renaming: whatever fails, the old or the new
+table is there in full, and the next run completes a swap that was stopped half-way.
+The table replaced stays beside the new one, as ``_<name>.previous``, until the next
+replacement writes over it.
+
+Where only some partitions change, ``publish_once`` first stages them in the shared
+checkpoint folder, keyed by target and run, so that a run after a stop in the middle of
+publishing finds that copy and completes the target first.
 """
 
 from __future__ import annotations
@@ -22,24 +26,67 @@ from marketbook.functions.frames import align_to_schema
 from marketbook.session import run_dir, shared_dir
 
 
-def replace_snapshot(df: DataFrame, target: str) -> None:
+def replace_snapshot(df: DataFrame, target: str, partition_by: str | None = None) -> None:
     """Replace the table at ``target`` (rows and schema) with ``df``.
 
-    ``df``, which may read ``target`` itself, is first written in full to a run
-    folder, so a failure while computing it leaves the old table as it was.
+    ``df`` may read ``target`` itself.  It is written once, and a failure at any point
+    leaves the old or the new table whole.  One writer at a time.
     """
-    _replace_all({target: df})
+    _replace_all({target: df}, partition_by)
 
 
-def _replace_all(frames: dict[str, DataFrame]) -> None:
-    """Compute every frame before the first target is touched, then replace them all."""
-    staged = {}
+def _replace_all(frames: dict[str, DataFrame], partition_by: str | None = None) -> None:
+    """Write every new table before the first old one is touched, then swap them all."""
     for target, df in frames.items():
-        staged[target] = f"{run_dir(df.sparkSession, 'replace')}/data"
-        df.write.parquet(staged[target])
+        complete_swap(df.sparkSession, target)
+        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        writer.mode("overwrite").parquet(_beside(target, "previous"))
     for target, df in frames.items():
-        df.sparkSession.read.parquet(staged[target]).write.mode("overwrite").parquet(target)
-        discard(df.sparkSession, staged[target])
+        _swap(df.sparkSession, target)
+
+
+def _beside(target: str, role: str) -> str:
+    """A folder next to ``target`` that readers of the parent folder skip."""
+    parent, _, name = target.rstrip("/").rpartition("/")
+    return f"{parent}/_{name}.{role}" if parent else f"_{name}.{role}"
+
+
+def _swap(spark: SparkSession, target: str) -> None:
+    """Exchange ``target`` with the complete table written beside it."""
+    new, old = _beside(target, "previous"), _beside(target, "replaced")
+    replacing = _exists(spark, target)
+    if replacing:
+        _move(spark, target, old)
+    try:
+        _move(spark, new, target)
+    except Exception:
+        if replacing:
+            _move(spark, old, target)
+        raise
+    if replacing:
+        _move(spark, old, new)
+    spark.catalog.refreshByPath(target)
+
+
+def complete_swap(spark: SparkSession, target: str) -> None:
+    """Finish a replacement of ``target`` that stopped between two renames, if there is one."""
+    new, old = _beside(target, "previous"), _beside(target, "replaced")
+    if not _exists(spark, old):
+        return
+    if not _exists(spark, target):
+        _move(spark, new, target)
+    _move(spark, old, new)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return fs.exists(hpath)
+
+
+def _move(spark: SparkSession, source: str, dest: str) -> None:
+    fs, hpath = _fs_path(spark, source)
+    if not fs.rename(hpath, _fs_path(spark, dest)[1]):
+        raise OSError(f"could not rename {source} to {dest}")
 
 
 def discard(spark: SparkSession, path: str) -> None:
@@ -142,6 +189,7 @@ def publish_once(
 
 def partitioned_by(spark: SparkSession, path: str, column: str) -> bool:
     """Whether the table at ``path`` exists and is partitioned on ``column``."""
+    complete_swap(spark, path)
     fs, hpath = _fs_path(spark, path)
     if not fs.exists(hpath):
         return False
@@ -165,8 +213,8 @@ def append_by_name(df: DataFrame, target: str, schema: T.StructType) -> None:
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or no rows of ``schema`` when it has no data files."""
-    fs, hpath = _fs_path(spark, path)
-    if fs.exists(hpath):
+    complete_swap(spark, path)
+    if _exists(spark, path):
         try:
             return spark.read.parquet(path)
         except AnalysisException as e:  # a partitioned table without rows has no files
@@ -178,7 +226,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 def export_snapshot(tables: dict[str, DataFrame], dest: str) -> DataFrame:
     """Copy every table to ``dest/<name>``, replacing the last copy; count the copies.
 
-    All copies are complete before the first old one is replaced.  Returns
+    All copies are written before the first old one is replaced.  Returns
     ``(table_name, row_count)``, counted from the written files.
     """
     paths = {name: f"{dest.rstrip('/')}/{name}" for name in tables}

@@ -173,16 +173,20 @@ def decode_info_fields(landed: DataFrame) -> DataFrame:
     return rows.select("ticker", "requested_at", "position", "field", value.alias("value"))
 
 
-def decode_news(landed: DataFrame) -> DataFrame:
+def decode_news(landed: DataFrame, order: bool = False) -> DataFrame:
     """Flat article rows with the seven stored news columns.
 
     The ticker is the requested one (with its exchange suffix).  An article
     returned for two tickers gives two rows; a null ``clickThroughUrl`` keeps
-    the row with a null URL.
+    the row with a null URL.  With ``order``, ``requested_at`` and the ``position`` in
+    the response say which of several rows came first.
     """
-    items = succeeded(landed).select("ticker", F.explode(news_items()).alias("a"))
+    items = succeeded(landed).select(
+        "ticker", *(["requested_at"] if order else []), F.posexplode(news_items()).alias("position", "a")
+    )
     c = F.col("a.content")
     return items.select(
+        *(["requested_at", "position"] if order else []),
         c.getField("id").alias("id"),
         c.getField("title").alias("title"),
         c.getField("summary").alias("summary"),
