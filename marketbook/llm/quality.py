@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketbook.llm.text import SPACES, name_rows, words
+from marketbook.llm.text import SPACES, drop_named, name_rows, words
 from marketbook.session import materialize, run_dir
 
 
@@ -194,5 +194,6 @@ def drop_low_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """Keep the rows whose text passes the rules, columns unchanged, repeats included."""
     rows = name_rows(docs, id_col, text_col, "lang", "source")
     judged = rate(rows.select("name", "text", "row.lang", "row.source"), "name")
-    dropped = judged.where("not kept").select("name").distinct()
-    return rows.join(dropped, "name", "left_anti").select("row.*")
+    run = run_dir(docs.sparkSession, "quality")
+    dropped = materialize(judged.where("not kept").select("name").distinct(), f"{run}/dropped")
+    return drop_named(rows, dropped, run)
