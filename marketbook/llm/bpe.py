@@ -278,6 +278,11 @@ def encode(
     )
 
 
+def text_of(ids: np.ndarray, tokens: list[bytes]) -> bytes:
+    """The bytes that token ids stand for."""
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
 def decode(ids: Column, tokens: list[bytes]) -> Column:
     """The bytes that an array of token ids stands for; null for a null array.
 
@@ -286,6 +291,6 @@ def decode(ids: Column, tokens: list[bytes]) -> Column:
 
     @F.pandas_udf("binary")
     def joined(column: pd.Series) -> pd.Series:
-        return column.map(lambda a: b"".join(map(tokens.__getitem__, a.tolist())), na_action="ignore")
+        return column.map(lambda a: text_of(a, tokens), na_action="ignore")
 
     return joined(ids)

@@ -9,11 +9,11 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from marketbook.llm import (
     bpe,
@@ -114,10 +114,25 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return url_rules.judge_urls(pages, rules, url_rules.spam_hosts(pages))
 
 
-@F.pandas_udf(T.StringType())
-def _digest_of_ids(ids: pd.Series) -> pd.Series:
-    """SHA-256 of token ids as little-endian 32-bit numbers."""
-    return ids.map(lambda a: hashlib.sha256(a.astype("<u4").tobytes()).hexdigest())
+def _token_digests(tokens: list[bytes]):
+    """Digests of token ids, as little-endian 32-bit numbers, and of the text they stand for."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, ends = batch.column("ids").values.to_numpy(), batch.column("ids").offsets.to_numpy()
+            rows = [ids[a:b] for a, b in zip(ends, ends[1:])]
+            digest = lambda values: pa.array([hashlib.sha256(v).hexdigest() for v in values], pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id"),
+                    pa.array(map(len, rows), pa.int64()),
+                    digest(r.astype("<u4") for r in rows),
+                    digest(bpe.text_of(r, tokens) for r in rows),
+                ],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+            )
+
+    return run
 
 
 def token_ids(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
@@ -128,11 +143,9 @@ def token_ids(spark: SparkSession, root: str, tokenizers: str | None = None) ->
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     tokens = bpe.read_ranks(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
     encoded = bpe.encode(read_table(spark, root, "documents"), tokens)
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), tokens), 256).alias("decoded_sha256"),
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.mapInArrow(
+        _token_digests(tokens), f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )
 
 

@@ -1,12 +1,14 @@
 """Byte-level BPE against encoding each text alone with the tokenizer library."""
 
+import hashlib
 import os
+import struct
 
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from marketbook.llm import bpe
+from marketbook.llm import bpe, queries
 from marketbook.session import read_table
 
 TEXTS = [
@@ -67,3 +69,14 @@ def test_an_empty_table_and_null_ids_arrays(spark, tokens):
     assert bpe.encode(empty, tokens).collect() == []
     ids = spark.createDataFrame([(None,), ([],), ([0, 0],)], "ids array<int>")
     assert [r[0] for r in ids.select(bpe.decode(F.col("ids"), tokens)).collect()] == [None, b"", tokens[0] * 2]
+
+
+def test_digests_of_ids_and_decoded_texts(spark, library, sf0001):
+    texts = {r.doc_id: r.text or "" for r in read_table(spark, sf0001, "documents").select("doc_id", "text").collect()}
+    rows = queries.token_ids(spark, sf0001).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        ids = library.encode_ordinary(texts[row.doc_id])
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        expected = (len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(texts[row.doc_id].encode()).hexdigest())
+        assert (row.n_tokens, row.ids_sha256, row.decoded_sha256) == expected
