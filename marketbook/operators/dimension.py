@@ -61,6 +61,61 @@ def traded_without_info(transac: DataFrame, info: DataFrame) -> DataFrame:
     return trades.join(known, "ticker", "left_anti")
 
 
+
+def _with_one_character_less(text: str) -> Column:
+    """The text itself and every text that removing one character makes of it."""
+    place = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    less = F.transform(place, lambda i: F.concat(F.left(text, i - 1), F.substr(text, i + 1)))
+    return F.array_union(F.array(text), less)
+
+
+def one_character_apart(unknown: DataFrame, listed: DataFrame) -> DataFrame:
+    """Pairs ``ticker``, ``match`` with one character inserted, removed or replaced.
+
+    Both inputs have distinct non-null values in their first column.  Such a pair has
+    a text in common when each side also offers all its texts with one character less,
+    so the two meet in an equality join instead of all against all.
+    """
+    offered = lambda df, name: df.select(F.col(df.columns[0]).alias(name)).select(
+        name, F.explode(_with_one_character_less(name)).alias("_key")
+    )
+    met = offered(unknown, "ticker").join(offered(listed, "match"), "_key")
+    return met.select("ticker", "match").distinct().where(F.levenshtein("ticker", "match") == 1)
+
+
+def match_unknown_tickers(trades: DataFrame, listed: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Listed symbols one typing error away from every traded ticker that is not listed.
+
+    ``listed`` has distinct symbols in one column.  ``trades`` counts the ticker's trades, and
+    ``fitting`` those whose price lies within the day's quoted range of the ``match``; a
+    ticker that nothing matches has one row with a null ``match``.
+    """
+    symbol = listed.columns[0]
+    # One row for equal trades, so that a busy ticker is small before it meets its matches.
+    unknown = (
+        trades.join(listed, F.col("ticker") == F.col(symbol), "left_anti")
+        .groupBy("ticker", "transac_date", "price")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    totals = unknown.groupBy("ticker").agg(F.sum("n").alias("trades"))
+    matches = one_character_apart(totals.select("ticker"), listed)
+    ranges = quotes.groupBy(F.col("ticker").alias("match"), F.to_date("date").alias("transac_date")).agg(
+        F.min("low").alias("low"), F.max("high").alias("high")
+    )
+    fitting = (
+        unknown.join(matches, "ticker")
+        .join(ranges, ["match", "transac_date"])
+        .where(F.col("price").between(F.col("low"), F.col("high")))
+        .groupBy("ticker", "match")
+        .agg(F.sum("n").alias("fitting"))
+    )
+    return (
+        totals.join(matches, "ticker", "left")
+        .join(fitting, ["ticker", "match"], "left")
+        .select("ticker", "match", "trades", F.coalesce("fitting", F.lit(0)).cast("long").alias("fitting"))
+    )
+
+
 TICKER_UNIVERSE_SQL = "SELECT DISTINCT stock AS ticker FROM assets_raw WHERE type = 'stock'"
 
 TRADED_WITHOUT_INFO_SQL = """

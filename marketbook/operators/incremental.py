@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketbook.functions.columns import parse_iso_timestamp, window_cutoff
@@ -135,6 +135,31 @@ def late_or_new(stage: DataFrame, stored: DataFrame, days: int = 3) -> DataFrame
     )
 
 
+def missing_quotes(bar_days: DataFrame, before: DataFrame, days: int = REFRESH_DAYS) -> tuple[DataFrame, DataFrame]:
+    """Gaps of more than ``days`` days that newly arrived bars reveal, and the new state.
+
+    ``bar_days`` has the ``ticker`` and ``day`` of each new bar, none earlier than those seen
+    before; ``before`` is the last state: per ticker its latest ``last_dt`` and whether
+    an alarm was ``raised`` for it.  An alarm names the ticker, the day of its last bar and
+    the first day, more than ``days`` later, on which any ticker has a bar.
+    """
+    new = bar_days.distinct()
+    market = new.agg(F.collect_set("day").alias("market"))  # one row, one entry per calendar day
+    by_day = Window.partitionBy("ticker").orderBy("last_dt")
+    seen = before.unionByName(new.select("ticker", F.col("day").alias("last_dt"), F.lit(False).alias("raised")))
+    once = seen.groupBy("ticker", "last_dt").agg(F.bool_or("raised").alias("raised"))
+    silent = once.withColumn("next_dt", F.lead("last_dt").over(by_day)).where(
+        F.col("next_dt").isNull() | (F.date_diff("next_dt", "last_dt") > days)
+    )
+    after = F.array_min(F.filter("market", lambda d: d > F.date_add("last_dt", days)))
+    judged = silent.crossJoin(F.broadcast(market)).withColumn("raised_dt", after)
+    alarms = judged.where(~F.col("raised") & F.col("raised_dt").isNotNull()).select("ticker", "last_dt", "raised_dt")
+    state = judged.where("next_dt IS NULL").select(
+        "ticker", "last_dt", (F.col("raised") | F.col("raised_dt").isNotNull()).alias("raised")
+    )
+    return alarms, state
+
+
 HIGH_WATER_MARK_SQL = """
 SELECT max(TRY_CAST(regexp_replace(trim(pubDate), '(Z|[+-][0-9]{2}:[0-9]{2})$', '')
                     AS TIMESTAMP)) AS mark

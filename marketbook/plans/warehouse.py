@@ -22,7 +22,7 @@ from marketbook.operators import approx, changes, dimension, incremental, ledger
 from marketbook.operators.staging import info_rows, news_stage, quote_stage
 from marketbook.plans import jobs, upkeep
 from marketbook import streaming
-from marketbook.schemas import LANDED, NEWS, TRANSAC
+from marketbook.schemas import LANDED, NEWS, QUOTES, TRANSAC
 from marketbook.session import read_table, run_dir
 from marketbook.sinks import read_or_empty, restore_snapshot as restore_tables
 from marketbook.sources import payloads
@@ -534,3 +534,12 @@ def stream_quote_refresh(
         days,
     )
     return jobs.read_quote_history(spark, target)
+
+
+def missing_quote_alarms(spark: SparkSession, root: str, days: int = REFRESH_DAYS) -> DataFrame:
+    """One alarm per ticker and gap of more than ``days`` days in the stream of bars."""
+    work = run_dir(spark, "missing_quote_alarms")
+    streaming.stream_missing_quotes(
+        _landing(spark, root, "stock_quotes_history", QUOTES), f"{work}/alarms", f"{work}/state", f"{work}/checkpoint", days
+    )
+    return streaming.read_alarms(spark, f"{work}/alarms")

@@ -8,9 +8,11 @@ repeating rows.  ``trigger_once=True`` processes what has arrived and stops.
 
 from marketbook.streaming.jobs import (
     landing_stream,
+    read_alarms,
     read_holdings,
     stream_decode_news,
     stream_decode_quotes,
+    stream_missing_quotes,
     stream_news_after_mark,
     stream_quote_refresh,
     streaming_holdings,
@@ -18,9 +20,11 @@ from marketbook.streaming.jobs import (
 
 __all__ = [
     "landing_stream",
+    "read_alarms",
     "read_holdings",
     "stream_decode_news",
     "stream_decode_quotes",
+    "stream_missing_quotes",
     "stream_news_after_mark",
     "stream_quote_refresh",
     "streaming_holdings",

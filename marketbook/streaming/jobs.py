@@ -7,6 +7,8 @@
   the tickers it changed.
 * ``stream_news_after_mark``: each micro-batch appends its articles newer than
   the target's high-water mark, which therefore advances batch by batch.
+* ``stream_missing_quotes``: an alarm for every ticker that falls silent for longer than
+  the quote refresh can mend.
 * ``stream_quote_refresh``: each micro-batch replaces, for the tickers it
   carries, their trailing window in the target.
 
@@ -25,13 +27,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketbook.functions.columns import window_cutoff
 from marketbook.functions.frames import align_to_schema, row_index
-from marketbook.operators.incremental import REFRESH_DAYS, filter_after_mark, published_at
+from marketbook.operators.incremental import REFRESH_DAYS, filter_after_mark, missing_quotes, published_at
 from marketbook.operators.staging import news_stage, quote_stage
 from marketbook.plans.jobs import NEWS_MARK, append_news_once, publish_quote_refresh
 from marketbook.schemas import AMOUNT, NEWS
 from marketbook.session import materialize, run_dir
 from marketbook.sinks import (
     completed_publication,
+    empty_frame,
     partitioned_by,
     publish_once,
     read_or_empty,
@@ -208,6 +211,52 @@ def stream_news_after_mark(
     return _run(writer, trigger_once)
 
 
+ALARMS = T.StructType(
+    [
+        T.StructField("ticker", T.StringType()),
+        T.StructField("last_dt", T.DateType()),
+        T.StructField("raised_dt", T.DateType()),
+    ]
+)
+_SILENCE = T.StructType([*ALARMS.fields[:2], T.StructField("raised", T.BooleanType())])
+
+
+def read_alarms(spark: SparkSession, output: str) -> DataFrame:
+    """All alarms written by :func:`stream_missing_quotes`."""
+    return align_to_schema(read_or_empty(spark, output, ALARMS), ALARMS)
+
+
+def stream_missing_quotes(
+    stream: DataFrame,
+    output: str,
+    state: str,
+    checkpoint: str,
+    days: int = REFRESH_DAYS,
+    trigger_once: bool = True,
+) -> StreamingQuery:
+    """Raise one alarm per ticker and gap when no bar arrives for more than ``days`` days.
+
+    Bars arrive in order of date over all tickers; time passes with the bars of any of
+    them, not with the clock, so the alarms do not depend on how the stream is cut into
+    batches.  Each batch writes its alarms to ``output/batch=n`` and the tickers' last days to
+    one of two folders under ``state``, reading the other, so a replayed batch writes the
+    same again.
+    """
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        last = f"{state}/{(batch_id - 1) % 2}"
+        before = read_or_empty(spark, last, _SILENCE) if batch_id else empty_frame(spark, _SILENCE)
+        bars = batch.where("date IS NOT NULL").select("ticker", F.to_date("date").alias("day"))
+        alarms, after = missing_quotes(
+            materialize(bars.distinct(), f"{run_dir(spark, 'missing_quotes')}/days"), before, days
+        )
+        align_to_schema(alarms, ALARMS).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        align_to_schema(after, _SILENCE).write.mode("overwrite").parquet(f"{state}/{batch_id % 2}")
+
+    return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(watch), trigger_once)
+
+
 def refresh_tickers_window(
     target: DataFrame, stage: DataFrame, as_of: str | _dt.datetime, days: int = REFRESH_DAYS
 ) -> DataFrame:
