@@ -3,7 +3,8 @@
 A notice that may have k errors is cut into k + 1 pieces, one of which must then
 appear unchanged.  Searching for the pieces is fast and finds the places worth a
 closer look; there the ``regex`` library's bounded-error matching says whether the
-notice stands there, where exactly and with how many errors.
+notice stands there, where exactly and with how many errors.  Version numbers have to
+be right.
 """
 
 from __future__ import annotations
@@ -100,6 +101,22 @@ def _windows(text: bytes, pieces, length: int, errors: int) -> list[list[int]]:
     return joined
 
 
+def _matches(pattern: regex.Pattern, text: bytes, low: int, high: int, length: int) -> Iterator[regex.Match]:
+    """All notices in a stretch: the best one is found first, then those before and after it."""
+    stretches = [(low, high)]
+    while stretches:
+        low, high = stretches.pop()
+        m = pattern.search(text, low, high) if 2 * (high - low) > length else None
+        if m:
+            yield m
+            stretches += [(low, m.start()), (m.end(), high)]
+
+
+def _numbers(text: bytes) -> bytes:
+    """The version number in a notice, such as 20 for 2 0."""
+    return b"".join(word for word in text.split() if word.isdigit())
+
+
 def scan_text(text: bytes | None, phrases: Mapping[str, str], notices: Mapping[str, str]) -> dict:
     """Exact phrases and bounded-error notices of one text, by word number."""
     words = plain_words(text)
@@ -109,8 +126,10 @@ def scan_text(text: bytes | None, phrases: Mapping[str, str], notices: Mapping[s
     for notice, label in notices.items():
         pieces, errors, pattern = _search_plan(notice)
         for low, high in _windows(plain, pieces, len(notice), errors):
-            for m in pattern.finditer(plain, low, high):
+            for m in _matches(pattern, plain, low, high, len(notice)):
                 found = m.group()
+                if _numbers(found) != _numbers(notice.encode()):
+                    continue  # another version of the licence
                 start = m.start() + len(found) - len(found.lstrip())
                 start = plain.rfind(b" ", 0, start + 1) + 1  # the beginning of the word
                 fuzzy.append((start, label, found.strip(), sum(m.fuzzy_counts), len(notice)))

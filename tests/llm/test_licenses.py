@@ -67,10 +67,27 @@ def test_any_allowed_errors_are_found(notice):
         wrong = list(notice)
         for k in range(errors):  # spread over the notice
             at = (start + k * len(notice) // errors) % len(notice)
+            at -= 4 * any(c.isdigit() for c in notice[max(0, at - 1) : at + 2])  # version numbers stay
             wrong[at] = "q" if wrong[at] != " " else " "
         found = L.scan_text(("zz " + "".join(wrong) + " zz").encode(), {}, {notice: "x"})["fuzzy"]
         assert [x["word"] for x in found] == [1], "".join(wrong)
 
 
+def test_another_version_is_another_licence():
+    labels = lambda text: [x["label"] for x in L.scan_text(text, {}, L.NOTICES)["fuzzy"]]
+    # made up: notices with wrong letters
+    assert labels(b"Licensed under the Apache License, Version 1.1") == []
+    assert labels(b"Licenced under the Apache Licence, Version 2.0") == ["apache-2.0"]
+    assert labels(b"licensed under CC-BY-SA 3.0") == []
+
+
+def test_neighbouring_notices_are_all_found():
+    # made up: the second notice has fewer errors than the others
+    text = b"all rights resrved all rights reserved all rihts reserved " * 400
+    found = L.scan_text(text, {}, {"all rights reserved": "reserved"})["fuzzy"]
+    assert [x["word"] for x in found] == list(range(0, 3600, 3))
+    assert [x["errors"] for x in found] == [1, 0, 1] * 400
+
+
 def test_empty_table(spark):
     assert L.summarize(scan(spark, ["a"]).limit(0)).collect() == []
