@@ -177,14 +177,19 @@ def publish_once(
 ) -> None:
     """Replace ``target`` (or, with ``dynamic``, its partitions present in ``df``).
 
-    ``df`` is staged under ``target`` and ``run_key`` before ``target`` is
-    touched.  Callers first check :func:`completed_publication`: when a
-    previous run of the same key staged its result completely, they republish
-    that copy instead of recomputing from a target a stop may have left
-    half-written.
+    ``df`` is staged under ``target`` and ``run_key`` before ``target`` is touched, and
+    the staged copy is deleted once it is published.  A copy that a stopped run of the
+    same key left is published instead of ``df``, whose source that run may have
+    left half-written.
     """
-    staged = stage_publication(df, target, run_key, partition_by)
-    publish_staged(df.sparkSession, staged, target, df.schema, partition_by, dynamic)
+    spark = df.sparkSession
+    left = completed_publication(spark, target, run_key)
+    staged = left or stage_publication(df, target, run_key, partition_by)
+    publish_staged(spark, staged, target, df.schema, partition_by, dynamic)
+    if left:
+        mark_published(spark, staged)
+    else:
+        discard(spark, staged)
 
 
 def partitioned_by(spark: SparkSession, path: str, column: str) -> bool:

@@ -34,11 +34,11 @@ from marketbook.schemas import AMOUNT, NEWS
 from marketbook.session import materialize, run_dir
 from marketbook.sinks import (
     completed_publication,
+    discard,
     empty_frame,
     partitioned_by,
     publish_once,
     read_or_empty,
-    stage_publication,
 )
 from marketbook.sources.payloads import NEWS_COLUMNS, decode_news, decode_quote_history
 
@@ -143,8 +143,8 @@ def streaming_holdings(
     changed; ``output`` is partitioned by a hash bucket of the ticker, and a
     batch rewrites only the buckets holding its tickers (dynamic partition
     overwrite), so its cost follows the batch, not the number of tickers.
-    The batch's rows and the merged buckets are staged under the batch id, so
-    a replayed batch republishes the same content.
+    The merged buckets are staged under the batch id until they are in place, so a
+    replayed batch publishes the same content.
     """
 
     def publish(changed: DataFrame, batch_id: int) -> None:
@@ -153,19 +153,18 @@ def streaming_holdings(
         spark = changed.sparkSession
         key = f"holdings|{checkpoint}|{batch_id}"
         bucket = F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast(T.IntegerType())
-        staged = spark.read.parquet(
-            stage_publication(changed.withColumn(_BUCKET, bucket), output, f"{key}|changed")
-        )
-        if not partitioned_by(spark, output, _BUCKET):
-            publish_once(staged, output, f"{key}|merged", _BUCKET)
-            return
-        kept = (
-            spark.read.parquet(output)
-            .join(staged.select(_BUCKET).distinct(), _BUCKET, "left_semi")
-            .join(staged.select("ticker"), "ticker", "left_anti")
-        )
-        merged = kept.unionByName(staged)
-        publish_once(merged, output, f"{key}|merged", _BUCKET, dynamic=True)
+        work = f"{run_dir(spark, 'holdings')}/changed"
+        merged = rows = materialize(changed.withColumn(_BUCKET, bucket), work)
+        stored = partitioned_by(spark, output, _BUCKET)
+        if stored:
+            kept = (
+                spark.read.parquet(output)
+                .join(rows.select(_BUCKET).distinct(), _BUCKET, "left_semi")
+                .join(rows.select("ticker"), "ticker", "left_anti")
+            )
+            merged = kept.unionByName(rows)
+        publish_once(merged, output, key, _BUCKET, dynamic=stored)
+        discard(spark, work)
 
     writer = (
         holdings_aggregate(stream)

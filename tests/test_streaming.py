@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import json
 import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from helpers import assert_same_rows, rows_of
-from marketbook import streaming
+from marketbook import sinks, streaming
 from marketbook.schemas import LANDED, NEWS, QUOTES, TRANSAC
 from marketbook.sources import payloads
 
@@ -155,3 +158,30 @@ def test_holdings_batch_rewrites_only_its_buckets(spark):
     assert [b for b in buckets if before[b] != after[b]] == [f"bucket={changed}"]
     got = {r.ticker: (r.total_quantity, r.trades) for r in streaming.read_holdings(spark, f"{work}/out").collect()}
     assert len(got) == 40 and got["T000"] == (6, 2) and got["T039"] == (1, 1)
+
+
+def test_a_stopped_holdings_batch_is_published_again_and_leaves_no_copies(spark, tmp_path, monkeypatch):
+    out, checkpoint, landing = (str(tmp_path / name) for name in ("out", "ckpt", "landing"))
+    day = dt.date(2024, 1, 4)
+    publish = sinks.publish_staged
+
+    def run():
+        stream = spark.readStream.schema(TRANSAC).option("recursiveFileLookup", "true").parquet(landing)
+        streaming.streaming_holdings(stream, out, checkpoint, buckets=2)
+
+    def stop_half_way(spark, staged, target, *args, **kwargs):
+        spark.read.parquet(target).where("ticker = 'AAAA3'").limit(0).write.mode("overwrite").parquet(target)
+        raise RuntimeError("stopped")
+
+    _land(spark, landing, [(day, t, 10, Decimal(1)) for t in ("AAAA3", "BBBB4", "CCCC3")], "part1")
+    run()
+    folder = lambda batch: sinks.publication_folder(spark, out, f"holdings|{checkpoint}|{batch}")
+    assert not glob.glob(f"{folder(0).removeprefix('file:')}/*/**/*.parquet", recursive=True)
+    _land(spark, landing, [(day, t, 5, Decimal(1)) for t in ("AAAA3", "BBBB4", "CCCC3")], "part2")
+    monkeypatch.setattr(sinks, "publish_staged", stop_half_way)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    monkeypatch.setattr(sinks, "publish_staged", publish)
+    run()
+    got = {r.ticker: r.total_quantity for r in streaming.read_holdings(spark, out).collect()}
+    assert got == {"AAAA3": 15, "BBBB4": 15, "CCCC3": 15}
