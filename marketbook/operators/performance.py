@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from marketbook.functions.columns import truncate_to_day
 from marketbook.operators.incremental import published_at
+from marketbook.operators.ledger import current_holdings, last_quote_day
+from marketbook.operators.returns import dividend_adjusted_returns
 from marketbook.schemas import AMOUNT
 
 
@@ -201,3 +203,68 @@ def news_price_moves(news: DataFrame, quotes: DataFrame) -> DataFrame:
         F.col("after.dt").alias("after_dt"),
         (F.try_divide(F.col("after.close").cast("double"), F.col("before.close").cast("double")) - 1).alias("price_move"),
     )
+
+
+def historical_gains(transac: DataFrame, quotes: DataFrame) -> DataFrame:
+    """What today's holdings would gain or lose if each past market day happened again.
+
+    One row per day ``dt`` on which a holding's price moved: the ``gain`` (negative for a
+    loss), the ``moved_value`` of the holdings that moved, and ``gain_share``, the gain as a
+    fraction of all holdings' value (null when that is zero).
+    """
+    held = current_holdings(transac, quotes).where("market_value IS NOT NULL").select("ticker", "market_value")
+    moves = dividend_adjusted_returns(quotes).where("price_return IS NOT NULL").select("ticker", "dt", "price_return")
+    total = held.select(F.sum("market_value").cast("double")).scalar()
+    return (
+        moves.join(held, "ticker")
+        .groupBy("dt")
+        .agg(
+            F.sum(F.col("market_value").cast("double") * F.col("price_return")).alias("gain"),
+            F.sum("market_value").cast(AMOUNT).alias("moved_value"),
+        )
+        .withColumn("gain_share", F.try_divide("gain", total))
+    )
+
+
+def value_at_risk(gains: DataFrame, exceeded: tuple[float, ...] = (0.05, 0.01)) -> DataFrame:
+    """The loss, as a positive amount, that is exceeded on each of these shares of the days."""
+    losses = gains.agg(F.percentile("gain", F.array(*map(F.lit, exceeded))).alias("gains"))
+    pairs = F.arrays_zip(F.array(*map(F.lit, exceeded)).alias("exceeded"), F.col("gains"))
+    return losses.select(F.inline(pairs)).toDF("exceeded", "gain").select("exceeded", (-F.col("gain")).alias("loss"))
+
+
+def open_lots(transac: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The purchases that make up the shares held today, first in first out.
+
+    Sales use up the oldest purchases, so the shares left are those bought last.  One row
+    per ticker and purchase day with shares left: ``bought_on``, ``days_held``, ``quantity``
+    left, their ``cost`` at the day's average price, and the ``unrealized`` gain at the last
+    close.  Purchases without a price add shares but no cost.
+    """
+    last_day = last_quote_day(quotes)
+    lots = (
+        transac.where((F.col("quantity") > 0) & (F.col("transac_date") <= last_day))
+        .groupBy("ticker", F.col("transac_date").alias("bought_on"))
+        .agg(
+            F.sum("quantity").alias("bought"),
+            F.sum(F.col("quantity") * F.col("price")).cast("double").alias("paid"),
+        )
+    )
+    held = current_holdings(transac, quotes).select(F.col("ticker").alias("_ticker"), "total_quantity", "last_close")
+    later = Window.partitionBy("ticker").orderBy(F.desc("bought_on")).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.least("bought", F.col("total_quantity") - F.coalesce("_later", F.lit(0)))
+    return (
+        lots.withColumn("_later", F.sum("bought").over(later))
+        .join(held, F.col("ticker").eqNullSafe(F.col("_ticker")))
+        .withColumn("quantity", left.cast("long"))
+        .where("quantity > 0")
+        .withColumn("cost", F.col("quantity") * F.col("paid") / F.col("bought"))
+        .select(
+            "ticker",
+            "bought_on",
+            F.date_diff(last_day, "bought_on").alias("days_held"),
+            "quantity",
+            "cost",
+            (F.col("quantity") * F.col("last_close").cast("double") - F.col("cost")).alias("unrealized"),
+        )
+    )

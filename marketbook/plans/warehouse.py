@@ -70,6 +70,16 @@ def realized_pnl_by_ticker(spark: SparkSession, root: str) -> DataFrame:
     return performance.realized_profit(_t(spark, root, "transac"))
 
 
+def historical_var(spark: SparkSession, root: str) -> DataFrame:
+    """What today's holdings would gain or lose if each past market day happened again."""
+    return performance.historical_gains(_t(spark, root, "transac"), _quotes(spark, root))
+
+
+def open_lots(spark: SparkSession, root: str) -> DataFrame:
+    """The purchases that make up the shares held today, first in first out."""
+    return performance.open_lots(_t(spark, root, "transac"), _quotes(spark, root))
+
+
 def news_price_moves(spark: SparkSession, root: str) -> DataFrame:
     """Price move around the publication day of every stored article."""
     return performance.news_price_moves(_t(spark, root, "stock_news"), _quotes(spark, root))
