@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketbook.functions.frames import align_to_schema
-from marketbook.session import run_dir, shared_dir
+from marketbook.session import shared_dir
 
 
 def replace_snapshot(df: DataFrame, target: str, partition_by: str | None = None) -> None:
