@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketbook.operators import approx, changes, dimension, incremental, ledger, performance, quality, returns
+from marketbook.operators import approx, changes, dimension, incremental, ledger, performance, quality, returns, statements
 from marketbook.operators.staging import info_rows, news_stage, quote_stage
 from marketbook.plans import jobs, upkeep
 from marketbook import streaming
@@ -75,6 +75,16 @@ def historical_var(spark: SparkSession, root: str) -> DataFrame:
     return performance.historical_gains(_t(spark, root, "transac"), _quotes(spark, root))
 
 
+def monthly_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Opening value, money in and out, gain and closing value per ticker and month."""
+    return statements.monthly_statement(_t(spark, root, "transac"), _quotes(spark, root))
+
+
+def money_weighted_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly return on the money put into each ticker."""
+    return statements.money_weighted_returns(_t(spark, root, "transac"), _quotes(spark, root))
+
+
 def open_lots(spark: SparkSession, root: str) -> DataFrame:
     """The purchases that make up the shares held today, first in first out."""
     return performance.open_lots(_t(spark, root, "transac"), _quotes(spark, root))
