@@ -36,6 +36,7 @@ _SHARD_BITS = 8  # of each half
 _SHARD_LOW = np.uint64((1 << _SHARD_BITS) - 1)
 _BLOCK_ROWS = 1 << 15  # shard rows gathered before they are compared
 _BLOCK_VALUES = 1 << 21  # flipped values compared at once
+_SPLIT_BITS = 4  # of each half, by which rows with more values are divided
 
 
 def simhash(text: bytes | None, shingle_words: int = 3) -> int:
@@ -92,22 +93,22 @@ def _signed(mask: int) -> int:
     return mask - (1 << 64) if mask >> 63 else mask
 
 
-def _inner_flips() -> dict[tuple[int, int], np.ndarray]:
-    """Flips outside the shard bits, by (their number, half): half 2 stands for both."""
-    bits = range(_SHARD_BITS, 32)
+def _inner_flips(settled: int) -> dict[tuple[int, int], np.ndarray]:
+    """Flips from bit ``settled`` of each half on, by (their number, half): half 2 stands for both."""
+    bits = range(settled, 32)
     table = {(0, 2): [0], (1, 2): _halves(bits), (2, 2): _pairs(bits)}
     for half in (0, 1):
         table[1, half] = [1 << (32 * half + b) for b in bits]
     return {k: np.array(v, np.uint64) for k, v in table.items()}
 
 
-def _flipped(shard: np.ndarray, prints: np.ndarray, low: int, high: int):
+def _flipped(shard: np.ndarray, prints: np.ndarray, settled: int, low: int, high: int):
     """Yield (row numbers, values, flips) of what ``prints`` emit within their shards.
 
-    ``shard`` holds the fingerprint with some shard bits flipped.  Odd fingerprints
-    make up to ``low`` flips in all, even ones up to ``high``.
+    ``shard`` holds the fingerprint with some of the first ``settled`` bits of its halves
+    flipped.  Odd fingerprints make up to ``low`` flips in all, even ones up to ``high``.
     """
-    inner = _inner_flips()
+    inner = _inner_flips(settled)
     delta = shard ^ prints
     outer = np.bitwise_count(delta)
     limit = np.where(np.bitwise_count(prints) & 1, low, high)
@@ -123,50 +124,77 @@ def _flipped(shard: np.ndarray, prints: np.ndarray, low: int, high: int):
                     yield rows, shard[rows, None] ^ inner[flips_in, side], flips_out + flips_in
 
 
-def _meetings(shard: np.ndarray, prints: np.ndarray, max_distance: int) -> np.ndarray:
+def _emitted(shard: np.ndarray, prints: np.ndarray, settled: int, low: int, high: int) -> int:
+    """How many values ``_flipped`` yields in all."""
+    left = np.where(np.bitwise_count(prints) & 1, low, high) - np.bitwise_count(shard ^ prints).astype(np.int64)
+    free = 32 - settled
+    untouched = np.array([1, 1 + 2 * free, 1 + 2 * free + free * (free - 1)])
+    return int(np.where(shard == prints, untouched[left], np.where(left > 0, 1 + free, 1)).sum())
+
+
+def _split(
+    shard: np.ndarray, prints: np.ndarray, settled: int, low: int, high: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Divide rows by the next bits of the values they emit, flipping those bits on the way.
+
+    Every value belongs to one part, so all parts together emit what the whole would.
+    """
+    side = np.uint64((1 << _SPLIT_BITS) - 1)
+    key = (shard >> np.uint64(settled) & side) | (shard >> np.uint64(32 + settled) & side) << np.uint64(_SPLIT_BITS)
+    order = np.argsort(key, kind="stable")
+    shard, prints = shard[order], prints[order]
+    starts = np.searchsorted(key[order], np.arange((1 << 2 * _SPLIT_BITS) + 1, dtype=np.uint64))
+    bits = range(settled, settled + _SPLIT_BITS)
+    flips = [0, *_halves(bits), *_pairs(bits)]
+    moves = [(m >> settled & int(side)) | (m >> 32 + settled & int(side)) << _SPLIT_BITS for m in flips]
+    for part in range(1 << 2 * _SPLIT_BITS):
+        near = [(slice(starts[part ^ move], starts[(part ^ move) + 1]), np.uint64(m)) for m, move in zip(flips, moves)]
+        s, p = np.concatenate([shard[rows] ^ m for rows, m in near]), np.concatenate([prints[rows] for rows, _ in near])
+        delta = s ^ p
+        allowed = np.bitwise_count(delta) <= np.where(np.bitwise_count(p) & 1, low, high)
+        allowed &= (delta >> np.uint64(32) == 0) | (delta & np.uint64(0xFFFFFFFF) == 0)
+        if allowed.sum() > 1:
+            yield s[allowed], p[allowed]
+
+
+def _meetings(
+    shard: np.ndarray, prints: np.ndarray, max_distance: int, settled: int = _SHARD_BITS
+) -> Iterator[np.ndarray]:
     """Links (two columns of fingerprints) between rows that emit a common value.
 
     A value's members within the smaller radius are all close to each other and to
     every other member, so linking each member to the smallest of those keeps every
-    connection without listing pairs.
+    connection without listing pairs.  Rows that emit too many values to hold at once
+    are divided first, so the work grows with the values and the memory does not.
     """
     low, high = max_distance // 2, max_distance - max_distance // 2
-    total = len(prints) * 1057 // 14 + len(prints)
-    passes = max(1, -(-total // _BLOCK_VALUES))
-    found = []
-    for turn in range(passes):
-        values, rows, flips = [], [], []
-        step = max(1, _BLOCK_VALUES // 601)
-        for start in range(0, len(prints), step):
-            part = slice(start, start + step)
-            for r, v, n in _flipped(shard[part], prints[part], low, high):
-                r = np.repeat((r + start).astype(np.int32), v.shape[1])
-                v = v.ravel()
-                if passes > 1:
-                    mine = (v * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(passes) == turn
-                    r, v = r[mine], v[mine]
-                values.append(v)
-                rows.append(r)
-                flips.append(np.full(len(v), n, np.int8))
-        if not values:
-            continue
-        v, r, n = np.concatenate(values), np.concatenate(rows), np.concatenate(flips)
-        ordered = np.sort(v)
-        shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
-        if not len(shared):
-            continue
-        at = np.minimum(np.searchsorted(shared, v), len(shared) - 1)
-        hit = shared[at] == v
-        at, p, far = at[hit], prints[r[hit]], n[hit] > low
-        order = np.lexsort((p, far, at))
-        at, p, far = at[order], p[order], far[order]
-        first = np.r_[True, at[1:] != at[:-1]]
-        lead = np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))
-        keep = ~far[lead] & (p != p[lead])
-        links = np.stack([p[keep], p[lead][keep]], axis=1)
-        close = np.bitwise_count(links[:, 0] ^ links[:, 1]) <= max_distance
-        found.append(np.unique(links[close], axis=0))
-    return np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 2), np.uint64)
+    if settled < 32 and _emitted(shard, prints, settled, low, high) > _BLOCK_VALUES:
+        for part in _split(shard, prints, settled, low, high):
+            yield from _meetings(*part, max_distance, settled + _SPLIT_BITS)
+        return
+    values, rows, flips = [], [], []
+    for r, v, n in _flipped(shard, prints, settled, low, high):
+        values.append(v.ravel())
+        rows.append(np.repeat(r.astype(np.int32), v.shape[1]))
+        flips.append(np.full(v.size, n, np.int8))
+    if not values:
+        return
+    v, r, n = np.concatenate(values), np.concatenate(rows), np.concatenate(flips)
+    ordered = np.sort(v)
+    shared = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if not len(shared):
+        return
+    at = np.minimum(np.searchsorted(shared, v), len(shared) - 1)
+    hit = shared[at] == v
+    at, p, far = at[hit], prints[r[hit]], n[hit] > low
+    order = np.lexsort((p, far, at))
+    at, p, far = at[order], p[order], far[order]
+    first = np.r_[True, at[1:] != at[:-1]]
+    lead = np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))
+    keep = ~far[lead] & (p != p[lead])
+    links = np.stack([p[keep], p[lead][keep]], axis=1)
+    close = np.bitwise_count(links[:, 0] ^ links[:, 1]) <= max_distance
+    yield np.unique(links[close], axis=0)
 
 
 def close_fingerprints(prints: DataFrame, max_distance: int = 3) -> DataFrame:
@@ -192,21 +220,25 @@ def close_fingerprints(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []  # rows (shard, flipped fingerprint, fingerprint) of whole shards
 
-        def compare(rows: np.ndarray) -> pa.RecordBatch:
-            links = _meetings(rows[1], rows[2], max_distance).view(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+        def compare(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for links in _meetings(rows[1], rows[2], max_distance):
+                a, b = links.view(np.int64).T
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
+        size = 0
         for batch in batches:
             x, flip, shard = (c.to_numpy(zero_copy_only=False).view(np.uint64) for c in batch.columns)
+            if not len(x):
+                continue
             held.append(np.stack([shard, x ^ flip, x]))
-            if sum(h.shape[1] for h in held) >= _BLOCK_ROWS:
+            size += len(x)
+            if size >= _BLOCK_ROWS and held[0][0, 0] != shard[-1]:
                 rows = np.concatenate(held, axis=1)
-                last = int(np.flatnonzero(rows[0] != rows[0, -1])[-1]) + 1 if (rows[0] != rows[0, -1]).any() else 0
-                if last:
-                    yield compare(rows[:, :last])
-                held = [rows[:, last:]]
+                last = int(np.flatnonzero(rows[0] != shard[-1])[-1]) + 1
+                yield from compare(rows[:, :last])
+                held, size = [rows[:, last:]], rows.shape[1] - last
         if held:
-            yield compare(np.concatenate(held, axis=1))
+            yield from compare(np.concatenate(held, axis=1))
 
     return (
         sharded.repartition("shard")

@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -68,15 +69,26 @@ def test_links_connect_exactly_the_close_fingerprints(spark, distance):
     assert roots(nodes, got) == roots(nodes, want)
 
 
-def test_a_crowded_shard_is_compared_in_passes(monkeypatch):
-    import numpy as np
-
+def test_a_crowded_shard_is_divided_without_losing_links(monkeypatch):
     prints = np.array([(1 << a) | (1 << b) for a in range(10, 30) for b in range(40, 60)], np.uint64)
-    shard = prints.copy()
-    whole = S._meetings(shard, prints, 3)
-    monkeypatch.setattr(S, "_BLOCK_VALUES", 5000)
-    nodes = prints.tolist()
-    assert roots(nodes, S._meetings(shard, prints, 3).tolist()) == roots(nodes, whole.tolist())
+    prints = np.concatenate([prints, prints | np.uint64(1 << 33)])
+    whole = np.concatenate(list(S._meetings(prints, prints, 3)))
+    monkeypatch.setattr(S, "_BLOCK_VALUES", 300)
+    parts = list(S._meetings(prints, prints, 3))
+    assert len(parts) > 20
+    assert {tuple(x) for part in parts for x in part.tolist()} == {tuple(x) for x in whole.tolist()}
+
+
+def test_dividing_emits_every_value_once():
+    rng = np.random.default_rng(3)
+    prints = np.unique(rng.integers(0, 1 << 63, 40, np.uint64))
+    low, high = 1, 2
+    emitted = lambda s, p, settled: sum(v.size for _, v, _ in S._flipped(s, p, settled, low, high))
+    total = S._emitted(prints, prints, 8, low, high)
+    assert total == emitted(prints, prints, 8)
+    # Parts of one row meet nobody and are left out, so every row is there twice.
+    twice = np.repeat(prints, 2)
+    assert 2 * total == sum(emitted(s, p, 12) for s, p in S._split(twice, twice, 8, low, high))
 
 
 def test_components_of_chains_stars_and_repeats(spark):
