@@ -6,8 +6,6 @@ mix repeats or thins sources to their weights, and packing forms padded batches.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from marketbook.llm import exact_dedup, mixing, packing, quality, simhash
@@ -21,9 +19,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document for every text, looked up in a digest index of this run."""
-    return exact_dedup.drop_duplicates(
-        docs, table=f"text_digests_{uuid.uuid4().hex}", path=run_dir(spark, "digest-index")
-    )
+    with exact_dedup.temporary_index(spark) as index:
+        return exact_dedup.drop_duplicates(docs, **index)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -49,11 +48,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which document stays for every text, through a new digest index."""
-    return exact_dedup.deduplicate(
-        read_table(spark, root, "documents"),
-        table=f"text_digests_{uuid.uuid4().hex}",
-        path=run_dir(spark, "digest-index"),
-    )
+    with exact_dedup.temporary_index(spark) as index:
+        return exact_dedup.deduplicate(read_table(spark, root, "documents"), **index)
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

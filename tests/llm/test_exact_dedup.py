@@ -12,7 +12,7 @@ def decide(spark, rows, table, path):
     df = spark.createDataFrame([(i, t, "x", 0) for i, t in rows], SCHEMA)
     return {
         r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256)
-        for r in E.deduplicate(df, table, path=path, buckets=4).collect()
+        for r in E.deduplicate(df, table, path=path).collect()
     }
 
 
@@ -46,7 +46,7 @@ def test_the_first_load_is_compared_with_the_index_too(spark, monkeypatch):
         return join(self, other, on, how)
 
     monkeypatch.setattr(type(groups), "join", noted)
-    index = E.add_to_index(groups, table, path=run_dir(spark, "index"), buckets=4)
+    index = E.add_to_index(groups, table, path=run_dir(spark, "index"))
     assert kinds == ["left_anti"]
     assert sorted(map(tuple, index.collect())) == [(b"a", 1), (b"b", 2)]
     spark.sql(f"DROP TABLE {table}")
@@ -70,3 +70,20 @@ def test_drop_duplicates_keeps_columns_and_empty_tables_work(spark):
     table = f"digests_{uuid.uuid4().hex}"
     assert E.deduplicate(df.limit(0), table, path=run_dir(spark, "index")).collect() == []
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_the_number_of_buckets_follows_the_size_and_changes_nothing(spark, monkeypatch):
+    assert [E.bucket_count(n) for n in (0, 1, 256_000_000, 256_000_001, 50_000_000_000)] == [64, 64, 64, 128, 16384]
+    monkeypatch.setattr(E, "_LEAST_BUCKETS", 2)
+    before = spark.catalog.listTables()
+    docs = spark.createDataFrame([(i, f"text {i % 7}", "x", 0) for i in range(30)], SCHEMA)
+    more = spark.createDataFrame([(i, f"text {i % 11}", "x", 0) for i in range(30, 60)], SCHEMA)
+    found = []
+    for expected in (None, 30_000_000):
+        with E.temporary_index(spark) as index:
+            first = E.deduplicate(docs, **index, expected_texts=expected)
+            later = E.deduplicate(more, **index)  # takes the table's own number
+            assert E._buckets_of(spark, index["table"]) == (2 if expected is None else 8)
+        found.append([sorted(map(tuple, df.collect())) for df in (first, later)])
+    assert found[0] == found[1]
+    assert spark.catalog.listTables() == before
