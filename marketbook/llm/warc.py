@@ -1,9 +1,10 @@
 """Web pages as WARC records in ZIP archives, written and read in place.
 
-An archive is a ZIP file with two stored (not compressed) members: a WARC file whose
-records are compressed one by one, and an index of where each record lies.  Because
-nothing is compressed twice, a reader finds the members through the ZIP directory and
-then fetches any record by its byte range, without unpacking the archive.
+An archive is a ZIP file with stored (not compressed) members: WARC files below
+``archive/`` whose records are compressed one by one, and indexes below ``indexes/`` of
+where each record lies.  Because nothing is compressed twice, a reader finds the members
+through the ZIP directory and then fetches any record by its byte range, without
+unpacking the archive.  Archives written by other tools are read as well.
 
 Archives lie in a folder that all executors share and are reached through Arrow's
 file systems, so local paths, HDFS and object stores work alike.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import re
 import struct
 import uuid
@@ -31,6 +33,7 @@ _DATA, _INDEX = "archive/data.warc.gz", "indexes/index.cdx"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _MAX_RECORDS = 20_000  # per archive
 _RANGE_BYTES = 4 << 20  # fetched at once
+_CHUNK_BYTES = 1 << 16  # unpacked at once to find records
 _FULL = 0xFFFFFFFF  # a 32-bit field whose value is in the ZIP64 extension
 
 
@@ -38,34 +41,32 @@ def _open_fs(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^(file:)?/+", "file:///", uri))
 
 
-def revisits(pages: DataFrame, id_col: str, body: str, min_bytes: int = 100) -> DataFrame:
-    """Pages whose body an earlier page already has: ``id_col`` and ``refers_to``.
+def revisits(digests: DataFrame) -> DataFrame:
+    """Bodies that another page already holds: ``id``, ``digest`` and ``refers_to``.
 
-    Of equal bodies of at least ``min_bytes`` the smallest id holds the body.
+    ``digests`` has the ``id`` and body ``digest`` of every page.  Of equal bodies the
+    smallest id holds the body; rows without an id neither hold one for others nor refer.
     """
-    size = F.octet_length(F.col(body))
-    digests = materialize(
-        pages.where((size >= min_bytes) & F.col(id_col).isNotNull()).select(
-            id_col, F.unhex(F.sha2(F.col(body), 256)).alias("digest")
-        ),
-        f"{run_dir(pages.sparkSession, 'bodies')}/digests",
-    )
-    repeated = digests.groupBy("digest").agg(F.min(id_col).alias("refers_to"), F.count(F.lit(1)).alias("n"))
+    run = run_dir(digests.sparkSession, "bodies")
+    digests = materialize(digests.where("id IS NOT NULL").distinct(), f"{run}/digests")
+    repeated = digests.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
     # Only repeated bodies stay, written once so that a join on a very common one can be split.
-    repeated = materialize(
-        repeated.where("n > 1").drop("n"), f"{run_dir(pages.sparkSession, 'bodies')}/repeated"
-    )
-    return digests.join(repeated, "digest").where(F.col(id_col) != F.col("refers_to")).select(id_col, "refers_to")
+    repeated = materialize(repeated.where("n > 1").drop("n"), f"{run}/repeated")
+    return digests.join(repeated, "digest").where("id != refers_to").select("id", "digest", "refers_to")
+
+
+def _page_name(page_id: int | None) -> str:
+    return f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>"
 
 
-def _record(page_id: int, url: str | None, body: bytes, refers_to: int | None, date: str) -> bytes:
+def _record(page_id: int | None, url: str | None, body: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record; a revisit has the response's headers but not its body."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(body)}\r\n\r\n".encode()
     block = http if refers_to is not None else http + body
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: {_page_name(page_id)}",
         f"WARC-Date: {date}",
         f"WARC-Target-URI: {re.sub(r'\s', '', url or '')}",
         f"WARC-Payload-Digest: sha256:{hashlib.sha256(body).hexdigest()}",
@@ -73,7 +74,7 @@ def _record(page_id: int, url: str | None, body: bytes, refers_to: int | None, d
         f"Content-Length: {len(block)}",
     ]
     if refers_to is not None:
-        head += [f"WARC-Profile: {_PROFILE}", f"WARC-Refers-To: <urn:page:{refers_to}>"]
+        head += [f"WARC-Profile: {_PROFILE}", f"WARC-Refers-To: {_page_name(refers_to)}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -102,13 +103,16 @@ def write_archives(
     url_col: str = "url",
     html_col: str = "html",
     captured_at: str | None = None,
+    min_bytes: int = 100,
 ) -> DataFrame:
     """Write every page as a record into archives below ``folder``.
 
     Returns the written archives (``path``, ``records``), at least one per non-empty
-    partition.  A null html is an empty body.  Pages that repeat an earlier body become
-    revisits (see ``revisits``).  An empty table writes nothing.  ``captured_at`` is the
-    records' date, by default the time of the call.
+    partition.  A null html is an empty body.  Pages that repeat a body of at least
+    ``min_bytes`` become revisits of the smallest id that has it.  Every row is written:
+    repeated rows each as the first of them, pages with one id and different bodies each
+    with its own, and pages without an id always with their body.  An empty table writes
+    nothing.  ``captured_at`` is the records' date, by default the time of the call.
     """
     date = captured_at or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     picked = pages.select(
@@ -116,7 +120,13 @@ def write_archives(
         F.col(url_col).cast("string").alias("url"),
         F.coalesce(F.col(html_col).cast("binary"), F.lit(b"")).alias("body"),
     )
-    rows = picked.join(revisits(picked, "id", "body"), "id", "left").select("id", "url", "body", "refers_to")
+    digest = F.when(F.octet_length("body") >= min_bytes, F.unhex(F.sha2("body", 256)))
+    digests = picked.select("id", digest.alias("digest")).where("digest IS NOT NULL")
+    rows = (
+        picked.withColumn("digest", digest)
+        .join(revisits(digests), ["id", "digest"], "left")
+        .select("id", "url", "body", "refers_to")
+    )
     store, root = _open_fs(folder)
     store.create_dir(root, recursive=True)
 
@@ -183,43 +193,90 @@ def members(file, size: int) -> dict[str, tuple[int, int]]:
     return found
 
 
-def _ranges(path: str) -> Iterator[tuple[str, int, list[int]]]:
-    """Stretches of neighbouring records: archive, first byte, and the records' lengths."""
+def _indexed(lines: Iterator[str]) -> Iterator[tuple[str | None, int, int]]:
+    """File name, offset and length of every record that an index lists.
+
+    A header line such as `` CDX N b a S V g`` names the columns: V is the offset, S the
+    length and g the file.  Without a header, lines end in a JSON object with these fields.
+    """
+    columns: list[str] = []
+    for line in lines:
+        if line.startswith(" CDX "):
+            columns = line.split()[1:]
+        elif columns and line.strip():
+            row = dict(zip(columns, line.split()))
+            yield row.get("g"), int(row["V"]), int(row["S"])
+        elif "{" in line:
+            row = json.loads(line[line.index("{") :])
+            yield row.get("filename"), int(row["offset"]), int(row["length"])
+
+
+def _scanned(file, start: int, size: int) -> Iterator[tuple[int, int]]:
+    """Offset and length of the records in a WARC file without index, found by unpacking it."""
+    begun, unpack, at = 0, zlib.decompressobj(wbits=31), 0
+    while at < size:
+        file.seek(start + at)
+        data = file.read(min(_CHUNK_BYTES, size - at))
+        at += len(data)
+        while data:
+            unpack.decompress(data)
+            if not unpack.eof:
+                break
+            data = unpack.unused_data
+            yield begun, at - len(data) - begun
+            begun, unpack = at - len(data), zlib.decompressobj(wbits=31)
+
+
+def _ranges(path: str) -> Iterator[tuple[str, list[int], list[int]]]:
+    """Stretches of an archive to fetch at once: its path, and the records' first bytes and lengths."""
     store, name = _open_fs(path)
+    places: dict[str, set[tuple[int, int]]] = {}
     with store.open_input_file(name) as file:
         found = members(file, file.size())
-        base = found[_DATA][0]
-        file.seek(found[_INDEX][0])
-        lines = file.read(found[_INDEX][1]).decode().split("\n")[1:]
-    start, lengths = 0, []
-    for offset, length in (map(int, line.split()) for line in lines):
-        if lengths and offset + length - start > _RANGE_BYTES:
-            yield path, base + start, lengths
-            lengths = []
-        if not lengths:
-            start = offset
-        lengths.append(length)
-    if lengths:
-        yield path, base + start, lengths
-
-
-def _parse(record: bytes) -> tuple:
-    """Id, url, type, size and digest of the body, the record it refers to, and the body."""
+        data = {k: v for k, v in found.items() if k.startswith("archive/") and k.endswith(".warc.gz")}
+        for index in (k for k in found if data and k.startswith("indexes/") and k.endswith((".cdx", ".cdxj"))):
+            file.seek(found[index][0])
+            for member, offset, length in _indexed(file.read(found[index][1]).decode().split("\n")):
+                # An index that names no file belongs to the only one.
+                member = f"archive/{member.rsplit('/', 1)[-1]}" if member else next(iter(data))
+                places.setdefault(member, set()).add((offset, length))
+        for member, (base, size) in data.items():
+            starts, lengths = [], []
+            for offset, length in sorted(places.get(member) or _scanned(file, base, size)):
+                if starts and base + offset + length - starts[0] > _RANGE_BYTES:
+                    yield path, starts, lengths
+                    starts, lengths = [], []
+                starts.append(base + offset)
+                lengths.append(length)
+            if starts:
+                yield path, starts, lengths
+
+
+def _page_id(name: str | None) -> int | None:
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", name or "")
+    return int(found[1]) if found else None
+
+
+def _parse(record: bytes) -> tuple | None:
+    """The columns of ``read_archives`` for one record; None when it holds no page."""
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, body = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda text: int(text.rsplit(":", 1)[1].rstrip(">"))
-    page_id, url, kind = number(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], fields["WARC-Type"]
+    fields = {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode().split("\r\n")[1:])}
+    kind, name = fields["warc-type"], fields["warc-record-id"]
+    if kind not in ("response", "revisit"):
+        return None
+    http, _, body = rest[: int(fields["content-length"])].partition(b"\r\n\r\n")
+    known = (_page_id(name), name.strip("<>"), fields.get("warc-target-uri"), kind)
     if kind == "revisit":
-        size = int(re.search(rb"Content-Length: (\d+)", http)[1])
-        digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-        return page_id, url, kind, size, digest, number(fields["WARC-Refers-To"]), None
-    return page_id, url, kind, len(body), hashlib.sha256(body).hexdigest(), None, body
+        size = re.search(rb"(?i)\ncontent-length: *(\d+)", http)
+        digest = fields.get("warc-payload-digest", "").removeprefix("sha256:") or None
+        return *known, int(size[1]) if size else None, digest, _page_id(fields.get("warc-refers-to")), None
+    return *known, len(body), hashlib.sha256(body).hexdigest(), None, body
 
 
 _RECORD = pa.schema(
     [
         ("page_id", pa.int64()),
+        ("record_id", pa.string()),
         ("url", pa.string()),
         ("record_type", pa.string()),
         ("payload_bytes", pa.int64()),
@@ -231,12 +288,14 @@ _RECORD = pa.schema(
 
 
 def read_archives(archives: DataFrame, payload: bool = True) -> DataFrame:
-    """Every record of the archives named in column ``path``.
+    """Every response and revisit in the archives named in column ``path``.
 
-    Returns ``page_id``, ``url``, ``record_type``, ``payload_bytes``,
+    Returns ``page_id``, ``record_id``, ``url``, ``record_type``, ``payload_bytes``,
     ``payload_digest`` (SHA-256 of the body as read; a revisit's is the one on record),
-    ``refers_to`` and, unless switched off, ``payload`` (null for a revisit).  The
-    indexes are read first, so large archives are shared out among tasks.
+    ``refers_to`` and, unless switched off, ``payload`` (null for a revisit).  Records
+    that ``write_archives`` did not write have no ``page_id`` or ``refers_to``.  The
+    indexes are read first, so large archives are shared out among tasks; a WARC file
+    that no index covers is searched for its records.
     """
     fields = _RECORD if payload else _RECORD.remove(len(_RECORD) - 1)
 
@@ -247,30 +306,31 @@ def read_archives(archives: DataFrame, payload: bool = True) -> DataFrame:
                 if found:
                     paths, starts, lengths = zip(*found)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(paths), pa.array(starts), pa.array(lengths, pa.list_(pa.int64()))],
-                        names=["path", "start", "lengths"],
+                        [pa.array(paths), *(pa.array(x, pa.list_(pa.int64())) for x in (starts, lengths))],
+                        names=["path", "starts", "lengths"],
                     )
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, start, lengths in zip(*(c.to_pylist() for c in batch.columns)):
+            for path, starts, lengths in zip(*(c.to_pylist() for c in batch.columns)):
                 store, name = _open_fs(path)
                 with store.open_input_file(name) as file:
-                    data = memoryview(file.read_at(sum(lengths), start))
-                rows, at = [], 0
-                for n in lengths:
-                    rows.append(_parse(zlib.decompress(data[at : at + n], wbits=31)))
-                    at += n
+                    data = memoryview(file.read_at(starts[-1] + lengths[-1] - starts[0], starts[0]))
+                spans = ((at - starts[0], n) for at, n in zip(starts, lengths))
+                parsed = (_parse(zlib.decompress(data[at : at + n], wbits=31)) for at, n in spans)
+                rows = [row for row in parsed if row]
+                if not rows:
+                    continue
                 columns = list(zip(*rows))[: len(fields)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields
                 )
 
-    ranges = archives.select("path").mapInArrow(locate, "path string, start long, lengths array<long>")
+    ranges = archives.select("path").mapInArrow(locate, "path string, starts array<long>, lengths array<long>")
     kinds = {pa.int64(): "long", pa.string(): "string", pa.binary(): "binary"}
     # A range is a few bytes here but megabytes to fetch, so the number of tasks is fixed:
     # left to itself, Spark would join such small partitions into one.
     tasks = max(archives.sparkSession.sparkContext.defaultParallelism, 8 * archives.count())
-    return ranges.repartition(tasks, "path", "start").mapInArrow(
+    return ranges.repartition(tasks, "path", "starts").mapInArrow(
         fetch, ", ".join(f"{f.name} {kinds[f.type]}" for f in fields)
     )

@@ -1,5 +1,7 @@
+import gzip
 import hashlib
 import io
+import json
 import zipfile
 
 import pytest
@@ -38,6 +40,48 @@ def test_many_archives_and_ranges(tmp_path, monkeypatch):
     assert n == 20 and len(ranges) > 3 and sum(len(lengths) for _, _, lengths in ranges) == 20
 
 
+def test_repeated_and_missing_ids(spark):
+    long, other = "x" * 200, "y" * 200
+    rows = [(1, long), (1, long), (2, long), (5, long), (5, other), (6, other), (None, long), (None, long), (None, "z")]
+    pages = spark.createDataFrame([(i, "http://h", b, "r", "d") for i, b in rows], SCHEMA)
+    got = W.read_archives(W.write_archives(pages, f"{run_dir(spark, 'test')}/ids")).collect()
+    digest = lambda b: hashlib.sha256(b.encode()).hexdigest()
+    assert sorted((str(r.page_id), r.payload_digest, str(r.refers_to)) for r in got) == sorted(
+        (str(i), digest(b), str(holder)) for (i, b), holder in zip(rows, [None, None, 1, 1, None, 5, None, None, None])
+    )
+    assert all((r.payload is None) == (r.refers_to is not None) for r in got)
+
+
+@pytest.mark.parametrize("index", ["columns", "json", "none"])
+def test_archives_of_other_tools(spark, tmp_path, monkeypatch, index):
+    """Two WARC files, records of other kinds between the pages, and an index sorted by address."""
+    monkeypatch.setattr(W, "_CHUNK_BYTES", 50)
+
+    def record(kind, n):
+        block = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\nbody %d" % n if kind == "response" else b"software: made up"
+        head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID: <urn:uuid:{n}>\r\nWARC-Target-URI: http://h/{n}\r\n"
+        return gzip.compress(head.encode() + b"Content-Length: %d\r\n\r\n" % len(block) + block + b"\r\n\r\n")
+
+    lines = []
+    with zipfile.ZipFile(tmp_path / "other.wacz", "w") as z:
+        for name, numbers in (("one.warc.gz", (3, 1)), ("two.warc.gz", (2, 4))):
+            data = record("warcinfo", 0)
+            for n in numbers:
+                packed = record("response", n)
+                place = {"offset": str(len(data)), "length": str(len(packed)), "filename": name}
+                row = f"h)/{n} {len(packed)} {len(data)} {name}"
+                lines.append(row if index == "columns" else f"h)/{n} 2024 {json.dumps(place)}")
+                data += packed + record("request", n)
+            z.writestr(f"archive/{name}", data)
+        if index != "none":
+            head = [" CDX N S V g"] if index == "columns" else []
+            z.writestr("indexes/index.cdx", "\n".join(head + sorted(lines)) + "\n")
+        z.writestr("pages/pages.jsonl", "{}")
+    archives = spark.createDataFrame([(str(tmp_path / "other.wacz"),)], "path string")
+    got = sorted((r.record_id, r.url, r.page_id, r.payload) for r in W.read_archives(archives).collect())
+    assert got == [(f"urn:uuid:{n}", f"http://h/{n}", None, b"body %d" % n) for n in (1, 2, 3, 4)]
+
+
 class Far(io.RawIOBase):
     """A file of five billion zero bytes with a few written parts."""
 
