@@ -52,15 +52,15 @@ def landing_stream(
 ) -> DataFrame:
     """A file stream over the Parquet files landed in ``folder``.
 
-    ``name_glob`` restricts it to matching file names (for a folder shared by
-    several feeds); ``files_per_trigger`` bounds each micro-batch.
+    ``name_glob`` restricts it to matching entries (for a folder shared by several
+    feeds), each a single file or a folder of files; ``files_per_trigger`` bounds each
+    micro-batch.
     """
     reader = spark.readStream.schema(schema)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(folder)
+    # Braces make even a plain name a pattern: a path without one has to be a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name_glob}}}" if name_glob else folder)
 
 
 def _run(writer, trigger_once: bool) -> StreamingQuery:

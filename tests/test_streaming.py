@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import json
 import os
+import shutil
 import tempfile
 from decimal import Decimal
 
@@ -13,6 +14,7 @@ import pytest
 
 from helpers import assert_same_rows, rows_of
 from marketbook import sinks, streaming
+from marketbook.plans import warehouse
 from marketbook.schemas import LANDED, NEWS, QUOTES, TRANSAC
 from marketbook.sources import payloads
 
@@ -87,6 +89,25 @@ def _news_doc(items):
     return json.dumps([{"id": i, "content": {"id": i, "title": i, "pubDate": p}} for i, p in items])
 
 
+def _landed_as(spark, root, name, rows, single_file):
+    """Land responses as the table ``name`` among others, as one file or a folder of three."""
+    root.mkdir()
+    _land_responses(spark, str(root), "other.parquet", [("OTHER3", rows[0][1], None)])
+    landed = spark.createDataFrame([(t, T(2024, 1, 15, 12), p, e) for t, p, e in rows], LANDED)
+    folder = str(root / (f"_{name}" if single_file else f"{name}.parquet"))
+    landed.repartition(1 if single_file else 3).write.parquet(folder)
+    if single_file:
+        shutil.copy(glob.glob(f"{folder}/part-*")[0], str(root / f"{name}.parquet"))
+
+
+@pytest.mark.parametrize("single_file", [True, False])
+def test_news_stream_reads_tables_of_one_or_many_files(spark, tmp_path, single_file):
+    rows = [(f"T{k}", _news_doc([(f"n{k}", "2024-01-12T00:00:00Z")]), None) for k in range(9)]
+    _landed_as(spark, tmp_path / "tables", "news_payloads", rows, single_file)
+    got = warehouse.stream_decode_news(spark, str(tmp_path / "tables"))
+    assert sorted((r.ticker, r.id) for r in got.collect()) == [(f"T{k}", f"n{k}") for k in range(9)]
+
+
 def test_news_mark_advances_between_batches(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     landing = os.path.join(work, "landing")
