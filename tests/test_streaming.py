@@ -108,6 +108,21 @@ def test_news_stream_reads_tables_of_one_or_many_files(spark, tmp_path, single_f
     assert sorted((r.ticker, r.id) for r in got.collect()) == [(f"T{k}", f"n{k}") for k in range(9)]
 
 
+@pytest.mark.parametrize("single_file", [True, False])
+def test_quote_stream_reads_tables_of_one_or_many_files(spark, tmp_path, single_file):
+    rows = [(f"T{k}", _quote_doc([1704373200, 1704459600]), None) for k in range(9)]
+    _landed_as(spark, tmp_path / "tables", "quote_payloads", rows, single_file)
+    got = warehouse.stream_decode_quotes(spark, str(tmp_path / "tables"))
+    assert sorted(r.ticker for r in got.collect()) == [f"T{k}" for k in range(9) for _ in range(2)]
+
+
+def test_holdings_stream_reads_a_table_of_many_files(spark, tmp_path):
+    trades = [(dt.date(2024, 1, k + 1), "AAAA3", k, Decimal(2)) for k in range(9)]
+    spark.createDataFrame(trades, TRANSAC).repartition(3).write.parquet(str(tmp_path / "transac.parquet"))
+    got = warehouse.streaming_holdings(spark, str(tmp_path))
+    assert [tuple(r) for r in got.collect()] == [("AAAA3", 36, Decimal(72), 9)]
+
+
 def test_news_mark_advances_between_batches(spark):
     work = tempfile.mkdtemp(prefix="stream-")
     landing = os.path.join(work, "landing")
