@@ -41,15 +41,12 @@ def time_weighted_returns(transac: DataFrame, quotes: DataFrame) -> DataFrame:
     a new close, so nothing grows with tickers times days.
     """
     market = quotes.where("date IS NOT NULL").select(truncate_to_day("date").alias("dt")).distinct()
-    trades = (
-        transac.where("transac_date IS NOT NULL AND ticker IS NOT NULL")
-        .groupBy("ticker", F.col("transac_date").alias("day"))
-        .agg(F.sum("quantity").alias("shares"))
-    )
+    dated = transac.where("transac_date IS NOT NULL AND ticker IS NOT NULL").withColumnRenamed("transac_date", "day")
+    trades = dated.groupBy("ticker", "day").agg(F.sum("quantity").alias("shares"))
     # A trade counts from the first market day on or after its own; one row per calendar day.
     ahead = Window.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counts_from = (
-        trades.select("day", F.lit(None).cast("date").alias("dt"))
+        dated.select("day", F.lit(None).cast("date").alias("dt"))
         .unionByName(market.select(F.col("dt").alias("day"), "dt"))
         .groupBy("day")
         .agg(F.max("dt").alias("dt"))
@@ -60,17 +57,21 @@ def time_weighted_returns(transac: DataFrame, quotes: DataFrame) -> DataFrame:
         trades.join(F.broadcast(counts_from), "day")
         .select("ticker", "dt", "shares", F.lit(None).cast("decimal(18,6)").alias("close"))
         .unionByName(closing_prices(quotes).select("ticker", "dt", F.lit(0).cast("long").alias("shares"), "close"))
-        .groupBy("ticker", "dt")
-        .agg(F.sum("shares").alias("shares"), F.max("close").alias("close"))
     )
     by_day = Window.partitionBy("ticker").orderBy("dt")
     upto = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    held = events.select(
-        "ticker",
-        "dt",
-        F.greatest(F.sum("shares").over(upto), F.lit(0)).alias("shares"),
-        F.last("close", ignorenulls=True).over(upto).alias("close"),
-    ).withColumn("value", F.coalesce((F.col("shares") * F.col("close")).cast(AMOUNT), F.lit(0).cast(AMOUNT)))
+    # The last of a day's events has seen all of them; the others go.
+    held = (
+        events.select(
+            "ticker",
+            "dt",
+            F.greatest(F.sum("shares").over(upto), F.lit(0)).alias("shares"),
+            F.last("close", ignorenulls=True).over(upto).alias("close"),
+            F.lead("dt").over(by_day).alias("next_dt"),
+        )
+        .where("next_dt IS NULL OR next_dt > dt")
+        .withColumn("value", F.coalesce((F.col("shares") * F.col("close")).cast(AMOUNT), F.lit(0).cast(AMOUNT)))
+    )
     before = lambda name: F.lag(name).over(by_day)
     is_held = lambda shares, close: F.coalesce(((shares > 0) & close.isNotNull()).cast("long"), F.lit(0))
     changes = held.select(
