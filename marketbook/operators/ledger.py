@@ -143,15 +143,18 @@ def balance_segments(transac: DataFrame, quotes: DataFrame) -> DataFrame:
     kept here; callers filter.  No rows when there is no quote.
     """
     last_day = last_quote_day(quotes)
-    totals = daily_trade_totals(transac.where(F.col("transac_date").isNotNull()))
-    by_day = Window.partitionBy("ticker").orderBy("transac_date")
+    # Renamed first, so that later windows over ``start_dt`` find the rows sorted.
+    totals = daily_trade_totals(transac.where(F.col("transac_date").isNotNull())).withColumnRenamed(
+        "transac_date", "start_dt"
+    )
+    by_day = Window.partitionBy("ticker").orderBy("start_dt")
     running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     segments = totals.select(
         "ticker",
-        F.col("transac_date").alias("start_dt"),
+        "start_dt",
         F.sum("total_position").over(running).cast(AMOUNT).alias("total_position"),
         F.sum("total_quantity").over(running).cast(T.LongType()).alias("total_quantity"),
-        F.lead("transac_date").over(by_day).alias("next_dt"),
+        F.lead("start_dt").over(by_day).alias("next_dt"),
     )
     end_dt = F.when(
         F.col("next_dt").isNull(), last_day
@@ -290,26 +293,26 @@ def position_runs(segments: DataFrame) -> DataFrame:
     total_quantity, pm``.
     """
     w = Window.partitionBy("ticker").orderBy("start_dt")
+    before = lambda name: F.lag(name).over(w)
     continues = (
-        (F.lag("end_dt").over(w) == F.date_sub("start_dt", 1))
-        & F.lag("total_quantity").over(w).eqNullSafe(F.col("total_quantity"))
-        & F.lag("total_position").over(w).eqNullSafe(F.col("total_position"))
-    )
-    flagged = segments.withColumn(
-        "_new", F.when(F.coalesce(continues, F.lit(False)), 0).otherwise(1)
-    ).withColumn(
-        "_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    runs = flagged.groupBy("ticker", "_run").agg(
-        F.min("start_dt").alias("start_dt"),
-        F.max("end_dt").alias("end_dt"),
-        F.first("total_position").alias("total_position"),
-        F.first("total_quantity").alias("total_quantity"),
+        (before("end_dt") == F.date_sub("start_dt", 1))
+        & before("total_quantity").eqNullSafe(F.col("total_quantity"))
+        & before("total_position").eqNullSafe(F.col("total_position"))
     )
-    return runs.select(
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # A run ends where the segment before the next run does, so its first segment is all
+    # that has to be kept: no grouping, and one sort serves every window.
+    first = segments.withColumns(
+        {
+            "_continues": F.coalesce(continues, F.lit(False)),
+            "_end_before": before("end_dt"),
+            "_last_end": F.last("end_dt").over(whole),
+        }
+    ).where(~F.col("_continues"))
+    return first.select(
         "ticker",
         "start_dt",
-        "end_dt",
+        F.coalesce(F.lead("_end_before").over(w), "_last_end").alias("end_dt"),
         "total_position",
         "total_quantity",
         average_price("total_position", "total_quantity").alias("pm"),
