@@ -53,14 +53,17 @@ def landing_stream(
     """A file stream over the Parquet files landed in ``folder``.
 
     ``name_glob`` restricts it to matching entries (for a folder shared by several
-    feeds), each a single file or a folder of files; ``files_per_trigger`` bounds each
-    micro-batch.
+    feeds), each a single file or a folder of files, partitioned or not;
+    ``files_per_trigger`` bounds each micro-batch.
     """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
+    if not name_glob:
+        return reader.parquet(folder)
     # Braces make even a plain name a pattern: a path without one has to be a folder.
-    return reader.parquet(f"{folder.rstrip('/')}/{{{name_glob}}}" if name_glob else folder)
+    # Below a pattern, partition folders give their columns only with a base path.
+    return reader.option("basePath", folder).parquet(f"{folder.rstrip('/')}/{{{name_glob}}}")
 
 
 def _run(writer, trigger_once: bool) -> StreamingQuery:

@@ -11,6 +11,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, rows_of
 from marketbook import sinks, streaming
@@ -116,6 +117,16 @@ def test_quote_stream_reads_tables_of_one_or_many_files(spark, tmp_path, single_
     assert sorted(r.ticker for r in got.collect()) == [f"T{k}" for k in range(9) for _ in range(2)]
 
 
+def test_quote_stream_reads_partitioned_tables(spark, tmp_path):
+    days = [T(2024, 1, 15, 12), T(2024, 1, 16, 12)]
+    rows = [(f"T{k}", days[k % 2], _quote_doc([1704373200, 1704459600]), None) for k in range(4)]
+    landed = spark.createDataFrame(rows, LANDED).withColumn("day", F.to_date("requested_at"))
+    landed.write.partitionBy("day").parquet(str(tmp_path / "quote_payloads.parquet"))
+    got = warehouse.stream_decode_quotes(spark, str(tmp_path))
+    assert_same_rows(rows_of(got), rows_of(warehouse.decode_quote_history(spark, str(tmp_path))))
+    assert sorted(r.ticker for r in got.collect()) == [f"T{k}" for k in range(4) for _ in range(2)]
+
+
 def test_holdings_stream_reads_a_table_of_many_files(spark, tmp_path):
     trades = [(dt.date(2024, 1, k + 1), "AAAA3", k, Decimal(2)) for k in range(9)]
     spark.createDataFrame(trades, TRANSAC).repartition(3).write.parquet(str(tmp_path / "transac.parquet"))
